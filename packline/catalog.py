@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
-from packline.plans import reception
+from packline.plans import dumping, reception
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
+    "reception_pallet_composition": reception.reception_pallet_composition,
+    "reception_detail": reception.reception_detail,
+    "weight_factors": reception.weight_factors,
+    "supplier_week_receptions": reception.supplier_week_receptions,
+    "reception_to_dump_lag": reception.reception_to_dump_lag,
+    "reception_movements": reception.reception_movements,
+    "dump_detail": dumping.dump_detail,
+    "dump_totals": dumping.dump_totals,
+    "hourly_dump_throughput": dumping.hourly_dump_throughput,
+    "dump_queue_backlog": dumping.dump_queue_backlog,
+    "approx_dump_duration_quantiles": dumping.approx_dump_duration_quantiles,
 }

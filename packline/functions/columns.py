@@ -97,12 +97,12 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 def parse_harvest_date(text: Column | str) -> Column:
     """A harvest date written M/d/yyyy, else yyyy-MM-dd, else NULL."""
     text = _c(text)
-    return F.coalesce(F.try_to_date(text, F.lit("M/d/yyyy")), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.coalesce(F.try_to_date(text, "M/d/yyyy"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_form_date(text: Column | str) -> Column:
     """A form date written M/d/yyyy, else NULL."""
-    return F.try_to_date(_c(text), F.lit("M/d/yyyy"))
+    return F.try_to_date(_c(text), "M/d/yyyy")
 
 
 def text_after(col: Column | str, delim: str = "-") -> Column:

@@ -35,3 +35,20 @@ def sorted_distinct_list(col: Column | str, sep: str) -> Column:
     """Aggregate: distinct non-NULL values, sorted in binary order and joined; NULL when none."""
     values = F.array_sort(F.collect_set(F.col(col) if isinstance(col, str) else col))
     return F.when(F.size(values) > 0, F.array_join(values, sep))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (a NULL plant is a group of its own).
+
+    The key columns appear once, taken from whichever side has them.
+    """
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        test = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = test if cond is None else cond & test
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return joined
+    others = [c for c in joined.columns if c not in keys and not c.startswith("_r_")]
+    return joined.select(*[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys], *others)
