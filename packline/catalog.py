@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import dumping, reception
+from packline.plans import catalogue, dumping, packing, reception, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -17,4 +17,26 @@ JOBS = {
     "hourly_dump_throughput": dumping.hourly_dump_throughput,
     "dump_queue_backlog": dumping.dump_queue_backlog,
     "approx_dump_duration_quantiles": dumping.approx_dump_duration_quantiles,
+    "family_levels": catalogue.family_levels,
+    "scope_batches": catalogue.scope_batches,
+    "batch_attributes": catalogue.batch_attributes,
+    "article_grades": catalogue.article_grades,
+    "batch_process_day": packing.batch_process_day,
+    "produced_pallets": packing.produced_pallets,
+    "pallet_bases": packing.pallet_bases,
+    "product_box_weights": packing.product_box_weights,
+    "latest_quantities": packing.latest_quantities,
+    "hourly_packing_throughput": packing.hourly_packing_throughput,
+    "packed_detail": packing.packed_detail,
+    "plant_day_yield": packing.plant_day_yield,
+    "batch_lot_labels": traceability.batch_lot_labels,
+    "batch_suppliers": traceability.batch_suppliers,
+    "rework_sources": traceability.rework_sources,
+    "origin_batches": traceability.origin_batches,
+    "entry_warehouses": traceability.entry_warehouses,
+    "match_transfers": traceability.match_transfers,
+    "allocate_origins": traceability.allocate_origins,
+    "pallet_lineage_closure": traceability.pallet_lineage_closure,
+    "lot_recall": traceability.lot_recall,
+    "pallet_trace": traceability.pallet_trace,
 }
