@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import catalogue, dumping, packing, reception, traceability
+from packline.plans import catalogue, dumping, ledger, packing, reception, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -39,4 +39,11 @@ JOBS = {
     "pallet_lineage_closure": traceability.pallet_lineage_closure,
     "lot_recall": traceability.lot_recall,
     "pallet_trace": traceability.pallet_trace,
+    "pallet_on_hand": ledger.pallet_on_hand,
+    "pallet_move_history": ledger.pallet_move_history,
+    "daily_warehouse_stock": ledger.daily_warehouse_stock,
+    "late_moves_report": ledger.late_moves_report,
+    "top_moved_batches": ledger.top_moved_batches,
+    "approx_daily_pallets": ledger.approx_daily_pallets,
+    "production_ledger_check": ledger.production_ledger_check,
 }
