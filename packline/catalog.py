@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import catalogue, dumping, ledger, packing, reception, traceability
+from packline.plans import catalogue, dumping, ledger, packing, reception, sales, stock, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -46,4 +46,15 @@ JOBS = {
     "top_moved_batches": ledger.top_moved_batches,
     "approx_daily_pallets": ledger.approx_daily_pallets,
     "production_ledger_check": ledger.production_ledger_check,
+    "order_attributes": sales.order_attributes,
+    "order_fill_status": sales.order_fill_status,
+    "pallet_reservations": sales.pallet_reservations,
+    "pallet_shipments": sales.pallet_shipments,
+    "load_equivalents": sales.load_equivalents,
+    "reassign_warehouse": sales.reassign_warehouse,
+    "stock_window": stock.stock_window,
+    "storage_zones": stock.storage_zones,
+    "exportable_stock": stock.exportable_stock,
+    "stock_aging": stock.stock_aging,
+    "room_occupancy": stock.room_occupancy,
 }
