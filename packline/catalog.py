@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import catalogue, dumping, ledger, packing, reception, sales, stock, traceability
+from packline.plans import catalogue, dumping, forecast, ledger, packing, reception, sales, stock, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -57,4 +57,10 @@ JOBS = {
     "exportable_stock": stock.exportable_stock,
     "stock_aging": stock.stock_aging,
     "room_occupancy": stock.room_occupancy,
+    "forecast_form_answers": forecast.forecast_form_answers,
+    "form_records": forecast.form_records,
+    "resolve_plots": forecast.resolve_plots,
+    "harvest_forecast": forecast.harvest_forecast,
+    "confirmed_forecast": forecast.confirmed_forecast,
+    "forecast_vs_actual": forecast.forecast_vs_actual,
 }
