@@ -29,6 +29,7 @@ def hourly_throughput(
     span_start: str,
     span_end: str,
     null_plant_rate: int | None = None,
+    box_rates: bool = False,
 ) -> DataFrame:
     """One row per (plant, day, *keys, hour) with kilos, boxes, span_minutes, kg_hour and rate_kg.
 
@@ -36,7 +37,8 @@ def hourly_throughput(
     is the minute part of max(span_end) - min(span_start). kg_hour is the mean
     of the rounded kilos of every group (all plants) in the same day and hour.
     rate_kg is the plant-day's total kilos over its number of distinct active
-    hours; for a NULL plant it is ``null_plant_rate``.
+    hours; for a NULL plant it is ``null_plant_rate``. With ``box_rates``,
+    boxes_hour and rate_boxes are added the same way for boxes.
     """
     group = [plant, day, *keys]
     sums = rows.groupBy(*group, floor_hour(ts).alias("hour")).agg(
@@ -48,7 +50,7 @@ def hourly_throughput(
     plant_day = (
         sums.filter(F.col(plant).isNotNull())
         .groupBy(plant, day)
-        .agg(F.sum("_kg").alias("_day_kg"), F.count_distinct("hour").alias("_hours"))
+        .agg(F.sum("_kg").alias("_day_kg"), F.sum("_bx").alias("_day_bx"), F.count_distinct("hour").alias("_hours"))
     )
     by_hour = Window.partitionBy(day, "hour")
     out = (
@@ -59,8 +61,13 @@ def hourly_throughput(
         .join(plant_day, [plant, day], "left")
         .withColumn("rate_kg", whole(ratio("_day_kg", "_hours")))
     )
-    if null_plant_rate is not None:
-        out = out.withColumn(
-            "rate_kg", F.when(F.col(plant).isNull(), F.lit(null_plant_rate).cast("decimal(18,0)")).otherwise(F.col("rate_kg"))
+    extra = []
+    if box_rates:
+        out = out.withColumn("boxes_hour", whole(F.avg("boxes").over(by_hour))).withColumn(
+            "rate_boxes", whole(ratio("_day_bx", "_hours"))
         )
-    return out.select(*group, "hour", "kilos", "boxes", "span_minutes", "kg_hour", "rate_kg")
+        extra = ["boxes_hour", "rate_boxes"]
+    if null_plant_rate is not None:
+        for c in ["rate_kg", *extra[1:]]:
+            out = out.withColumn(c, F.when(F.col(plant).isNull(), F.lit(null_plant_rate).cast("decimal(18,0)")).otherwise(F.col(c)))
+    return out.select(*group, "hour", "kilos", "boxes", "span_minutes", "kg_hour", "rate_kg", *extra)
