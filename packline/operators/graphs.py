@@ -29,10 +29,13 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
         rounds += 1
         if rounds > max_rounds:
             raise ValueError("closure did not converge")
+        # Both sides are renamed so the join never pairs columns that share
+        # an attribute id (the checkpointed frames all descend from ``e``).
+        ends = frontier.select(F.col("a").alias("_fa"), F.col("b").alias("_fb"))
+        hops = e.select(F.col("a").alias("_ea"), F.col("b").alias("_eb"))
         step = (
-            frontier.alias("f")
-            .join(e.alias("e"), F.col("f.b") == F.col("e.a"))
-            .select(F.col("f.a").alias("a"), F.col("e.b").alias("b"))
+            ends.join(hops, F.col("_fb") == F.col("_ea"))
+            .select(F.col("_fa").alias("a"), F.col("_eb").alias("b"))
             .filter("a != b")
             .distinct()
         )
