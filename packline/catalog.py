@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import catalogue, dumping, forecast, ledger, packing, production, reception, sales, stock, traceability
+from packline.plans import catalogue, dumping, forecast, ledger, packing, pallets, production, reception, sales, stock, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -66,4 +66,7 @@ JOBS = {
     "stage_time_windows": production.stage_time_windows,
     "daily_stage_totals": production.daily_stage_totals,
     "production_report": production.production_report,
+    "transferred_pallets": pallets.transferred_pallets,
+    "pallet_ledger": pallets.pallet_ledger,
+    "cold_room_stock": stock.cold_room_stock,
 }
