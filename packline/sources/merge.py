@@ -1,7 +1,8 @@
 """Keeping a keyed table current by merging daily arrivals (upserts).
 
-The table is stored as snapshot versions ``<table_dir>/day=<yyyy-mm-dd>``,
-each the full table after merging every arrival day up to that one; the
+The table is stored as snapshot versions ``<table_dir>/day=<yyyy-mm-dd>.<run>``,
+each the full table after merging every arrival day up to that one (a new
+folder per run, so nothing stored is ever overwritten or removed); the
 newest version's day is the last merged day, so a restarted run resumes
 after it and a rerun of a merged day changes nothing. Pending days are
 merged in one job: ordering by arrival day (then by the caller's order
@@ -12,6 +13,7 @@ the days one by one, at the cost of one pass instead of one per day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +28,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def merged_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
-    """Arrival days that have a complete snapshot version, oldest first."""
+def merged_days(spark: SparkSession, table_dir: str) -> list[tuple[dt.date, str]]:
+    """(arrival day, folder) of every complete snapshot version, oldest first."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
@@ -35,18 +37,18 @@ def merged_days(spark: SparkSession, table_dir: str) -> list[dt.date]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("day=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            days.append(dt.date.fromisoformat(name[4:]))
+            days.append((dt.date.fromisoformat(name[4:14]), status.getPath().toString()))
     return sorted(days)
 
 
 def last_merged_day(spark: SparkSession, table_dir: str) -> dt.date | None:
     days = merged_days(spark, table_dir)
-    return days[-1] if days else None
+    return days[-1][0] if days else None
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    last = last_merged_day(spark, table_dir)
-    return None if last is None else spark.read.parquet(f"{table_dir.rstrip('/')}/day={last.isoformat()}")
+    days = merged_days(spark, table_dir)
+    return spark.read.parquet(days[-1][1]) if days else None
 
 
 def merge_arrivals(
@@ -85,6 +87,28 @@ def merge_arrivals(
     both = incoming if stored is None else stored.unionByName(incoming)
     rest = [c for c in columns if c not in key and c not in order]
     merged = latest_per_key(both, list(key), [*order, "_day", *rest]).select(*columns)
-    target = f"{table_dir.rstrip('/')}/day={newest.isoformat()}"
-    merged.write.mode("overwrite").parquet(target)
+    target = f"{table_dir.rstrip('/')}/day={newest.isoformat()}.{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def merge_stock_move_days(
+    spark: SparkSession, arrivals: DataFrame, table_dir: str, day_col: str = "arrival_day", through: dt.date | None = None
+) -> DataFrame:
+    """Merges daily arrivals of movement lines into the movement table, keyed by line id.
+
+    A re-sent line replaces the stored copy when its ``logged_at`` is later
+    or equal, so the table holds, per line id, the copy logged last.
+    """
+    return merge_arrivals(spark, arrivals, table_dir, ["move_line_id"], day_col, order=["logged_at"], through=through)
+
+
+def merge_reservation_days(
+    spark: SparkSession, arrivals: DataFrame, table_dir: str, day_col: str = "arrival_day", through: dt.date | None = None
+) -> DataFrame:
+    """Merges daily reservation changes into the reservation table, keyed by reservation id.
+
+    A change that arrives on a later day replaces the stored row: a
+    reservation is made on one day and gets its shipment on a later one.
+    """
+    return merge_arrivals(spark, arrivals, table_dir, ["reservation_id"], day_col, through=through)
