@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from packline.plans import catalogue, dumping, forecast, ledger, packing, pallets, production, reception, sales, stock, traceability
+from packline.plans import catalogue, dumping, forecast, forecast_model, ledger, packing, pallets, production, reception, sales, stock, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -63,6 +63,7 @@ JOBS = {
     "harvest_forecast": forecast.harvest_forecast,
     "confirmed_forecast": forecast.confirmed_forecast,
     "forecast_vs_actual": forecast.forecast_vs_actual,
+    "harvest_kilos_model": forecast_model.harvest_kilos_model,
     "stage_time_windows": production.stage_time_windows,
     "daily_stage_totals": production.daily_stage_totals,
     "production_report": production.production_report,
