@@ -10,6 +10,7 @@ date filters prune whole folders.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,19 +70,37 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple
     return (name, read, repeated, quarantined_n, read - repeated - quarantined_n)
 
 
-def load_packhouse_tables(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def load_packhouse_tables(spark: SparkSession, root: str, out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Reads the twelve raw tables with declared schemas and writes clean and quarantined copies.
 
-    Returns one row of counts per table (also written under ``out_dir``/counts).
+    The tables are independent, so up to ``parallel`` of them are loaded at
+    once as concurrent Spark jobs. Returns one row of counts per table (also
+    written under ``out_dir``/counts).
     """
     out_dir = out_dir or new_job_dir(spark, "load_packhouse_tables")
-    counts = [load_table(spark, root, name, out_dir) for name in TABLES]
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        counts = list(pool.map(lambda name: load_table(spark, root, name, out_dir), TABLES))
     result = spark.createDataFrame(counts, COUNT_SCHEMA)
     result.write.mode("errorifexists").parquet(os.path.join(out_dir, "counts"))
     return spark.read.parquet(os.path.join(out_dir, "counts"))
 
 
-def invalid_reason(df: DataFrame):
+def _load_counts_sql(name: str) -> str:
+    key = TABLES[name].fieldNames()[0]
+    return (
+        f"SELECT '{name}' AS table_name, n AS rows_read, n - d AS rows_repeated, q AS rows_quarantined, d - q AS rows_written\n"
+        f"FROM (SELECT (SELECT count(*) FROM {name}) AS n,\n"
+        f"             (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS d,\n"
+        f"             (SELECT count(*) FROM (SELECT DISTINCT * FROM {name} WHERE {key} IS NULL)) AS q)"
+    )
+
+
+# The load counts per table in plain SQL: rows, exact repeats, distinct rows
+# without a first-column value, and distinct rows written.
+LOAD_PACKHOUSE_TABLES_SQL = "\nUNION ALL\n".join(_load_counts_sql(name) for name in TABLES)
+
+
+def invalid_reason():
     """Reason code of the first rule a movement line breaks, NULL when it is valid."""
     reason = None
     rules = [(F.col(c).isNull(), f"missing_{c}") for c in ("move_line_id", "batch_id", "article_id", "moved_at", "quantity")]
@@ -102,36 +121,65 @@ def validate_moves(stock_moves: DataFrame) -> tuple[DataFrame, DataFrame]:
     differ, the latest logged_at wins, then the largest quantity, then the
     remaining columns, so the choice does not depend on input order.
     """
+    grouped = distinct_with_reason(stock_moves)
+    return clean_lines(grouped, stock_moves.columns), grouped.filter(F.col("reason").isNotNull())
+
+
+def distinct_with_reason(stock_moves: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with how many copies it had and the rule it breaks (NULL when valid)."""
     cols = stock_moves.columns
-    tagged = stock_moves.withColumn("reason", invalid_reason(stock_moves))
-    bad = tagged.filter(F.col("reason").isNotNull())
-    valid = tagged.filter(F.col("reason").isNull()).select(*cols).distinct()
+    return stock_moves.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", invalid_reason())
+
+
+def clean_lines(grouped: DataFrame, cols) -> DataFrame:
+    valid = grouped.filter(F.col("reason").isNull()).select(*cols)
     order = ["logged_at", "quantity", *[c for c in cols if c not in ("move_line_id", "logged_at", "quantity")]]
-    clean = latest_per_key(valid, ["move_line_id"], order).select(*cols)
-    return clean, bad
+    return latest_per_key(valid, ["move_line_id"], order).select(*cols)
 
 
 def clean_stock_moves(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validates raw movement lines and publishes a clean movement table, day-partitioned.
 
-    Quarantined lines are written with their reason, and the counts of lines
-    read, repeated, invalid, superseded and written go to ``out_dir``/counts.
+    The raw table is read once: its distinct rows, with their number of
+    copies and reason, are kept on the executors, and the quarantine, the
+    clean table and the counts (lines read, repeated, invalid, superseded
+    and written, under ``out_dir``/counts) are all derived from them.
     """
     out_dir = out_dir or new_job_dir(spark, "clean_stock_moves")
     raw = read_table(spark, root, "stock_moves")
-    clean, bad = validate_moves(raw)
-    clean_path = os.path.join(out_dir, "stock_moves")
-    clean.withColumn("move_day", F.to_date("moved_at")).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
-    bad.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-    published = spark.read.parquet(clean_path).select(*raw.columns)
-    c = raw.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(invalid_reason(raw).isNotNull(), 1)).alias("invalid"),
-    ).first()
-    distinct_valid = raw.filter(invalid_reason(raw).isNull()).distinct().count()
-    written = published.count()
-    valid_rows = int(c["read"]) - int(c["invalid"])
-    counts = [("read", int(c["read"])), ("repeated", valid_rows - distinct_valid), ("invalid", int(c["invalid"])),
-              ("superseded", distinct_valid - written), ("written", written)]
-    spark.createDataFrame(counts, "count_name string, lines bigint").write.mode("errorifexists").parquet(os.path.join(out_dir, "counts"))
-    return published
+    grouped = distinct_with_reason(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        grouped.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+        clean_path = os.path.join(out_dir, "stock_moves")
+        clean = clean_lines(grouped, raw.columns)
+        clean.withColumn("move_day", F.to_date("moved_at")).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
+        valid = F.col("reason").isNull()
+        c = grouped.agg(
+            F.sum("copies").alias("read"),
+            F.sum(F.when(valid, F.col("copies") - 1).otherwise(0)).alias("repeated"),
+            F.sum(F.when(~valid, F.col("copies")).otherwise(0)).alias("invalid"),
+            F.count(F.when(valid, 1)).alias("distinct_valid"),
+            F.count_distinct(F.when(valid, F.col("move_line_id"))).alias("written"),
+        ).first()
+    finally:
+        grouped.unpersist()
+    counts = [("read", c["read"]), ("repeated", c["repeated"]), ("invalid", c["invalid"]),
+              ("superseded", c["distinct_valid"] - c["written"]), ("written", c["written"])]
+    spark.createDataFrame([(k, int(v or 0)) for k, v in counts], "count_name string, lines bigint").write.mode(
+        "errorifexists"
+    ).parquet(os.path.join(out_dir, "counts"))
+    return spark.read.parquet(clean_path).select(*raw.columns)
+
+
+# The clean movement table in plain SQL: valid lines, each distinct row once,
+# the copy logged last (then the largest quantity) per line id.
+CLEAN_STOCK_MOVES_SQL = """
+WITH v AS (
+  SELECT DISTINCT * FROM stock_moves
+  WHERE move_line_id IS NOT NULL AND batch_id IS NOT NULL AND article_id IS NOT NULL
+    AND moved_at IS NOT NULL AND quantity IS NOT NULL
+    AND direction IN (0, 1) AND doc_type IN (0, 2, 5, 9, 17) AND quantity >= 0
+)
+SELECT * FROM v
+QUALIFY row_number() OVER (PARTITION BY move_line_id ORDER BY logged_at DESC, quantity DESC) = 1
+"""
