@@ -41,6 +41,16 @@ def check_schema(spark: SparkSession, root: str, name: str) -> None:
         raise SchemaMismatch(f"{name}: file has {shape(found)}, declared {shape(declared)}")
 
 
+def by_day(moves: DataFrame) -> DataFrame:
+    """Movement lines with their day, range-partitioned on the movement time before a day-partitioned write.
+
+    Each task then holds a contiguous stretch of time and writes into one or
+    two day folders, instead of every task writing a small file into every
+    day; a busy day is still split over several tasks by the range sampling.
+    """
+    return moves.repartitionByRange("moved_at").withColumn("move_day", F.to_date("moved_at"))
+
+
 def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple:
     """Writes the clean and quarantined rows of one table and returns its counts."""
     check_schema(spark, root, name)
@@ -52,8 +62,7 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple
         clean = grouped.filter(F.col(key).isNotNull()).select(*cols)
         writer = clean.write.mode("errorifexists")
         if name == "stock_moves":
-            clean = clean.withColumn("move_day", F.to_date("moved_at"))
-            writer = clean.write.mode("errorifexists").partitionBy("move_day")
+            writer = by_day(clean).write.mode("errorifexists").partitionBy("move_day")
         writer.parquet(os.path.join(out_dir, "clean", name))
         quarantined = grouped.filter(F.col(key).isNull()).select(
             *cols, F.lit(f"missing_{key}").alias("reason"), "_copies"
@@ -152,7 +161,7 @@ def clean_stock_moves(spark: SparkSession, root: str, out_dir: str | None = None
         grouped.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
         clean_path = os.path.join(out_dir, "stock_moves")
         clean = clean_lines(grouped, raw.columns)
-        clean.withColumn("move_day", F.to_date("moved_at")).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
+        by_day(clean).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
         valid = F.col("reason").isNull()
         c = grouped.agg(
             F.sum("copies").alias("read"),
