@@ -1,6 +1,6 @@
 -- Pallets and containers per reservation of a product item, and the box presentation.
 WITH box AS (
-  SELECT i.pallet_id, i.batch_id, arg_max(a.name, i.item_id) AS box_name
+  SELECT i.pallet_id, i.batch_id, arg_max({'v': a.name}, i.item_id).v AS box_name
   FROM pallet_items i JOIN articles a ON a.article_id = i.article_id WHERE a.article_type = 1
   GROUP BY i.pallet_id, i.batch_id
 ), x AS (

@@ -2,7 +2,7 @@
 WITH oh AS (
   SELECT pallet_id, batch_id, article_id,
          sum(CASE direction WHEN 0 THEN quantity WHEN 1 THEN -quantity ELSE 0 END) AS on_hand,
-         arg_max(location_id, (moved_at, move_line_id)) AS location_id
+         arg_max({'v': location_id}, (moved_at, move_line_id)).v AS location_id
   FROM (SELECT DISTINCT ON (move_line_id) * FROM stock_moves WHERE pallet_id IS NOT NULL)
   GROUP BY pallet_id, batch_id, article_id
   HAVING sum(CASE direction WHEN 0 THEN quantity WHEN 1 THEN -quantity ELSE 0 END) > 0
