@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packline.session import work_dir
+from packline.session import materialize
 
 
-def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: int = 10_000) -> DataFrame:
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_round: int = 8, max_rounds: int = 1_000) -> DataFrame:
     """Depth and root-to-node path of every node of a parent-pointer tree.
 
-    A root is a node whose parent is NULL or not a node. Each round moves the
-    unfinished rows one parent up, so the number of rounds is the depth of
-    the tree, whatever it is; lineage is cut every few rounds with a
-    checkpoint in the shared work folder.
+    A root is a node whose parent is NULL or not a node. Each round moves
+    every unfinished row up to ``hops_per_round`` parents in one plan (a
+    chain of equi-joins to the parent list), then one check decides whether
+    another round is needed; trees no deeper than that take a single round.
+    Between rounds the rows are written to the shared work folder, so the
+    plan does not grow with the depth of the tree.
 
     Returns (``id_col``, depth int, path array<long>) with the path from the
     root down to the node.
@@ -25,24 +27,15 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, max_rounds: i
         .join(known, F.col("_pp") == F.col("_kid"), "left")
         .select("_pid", F.when(F.col("_kid").isNotNull(), F.col("_pp")).alias("_pparent"))
     )
-    start = parents.select(
-        F.col("_pid").alias(id_col), F.col("_pparent").alias("_up"), F.array(F.col("_pid")).alias("path")
-    )
-    done = start.filter(F.col("_up").isNull())
-    todo = start.filter(F.col("_up").isNotNull())
-    rounds = 0
-    while not todo.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise ValueError("the tree has a cycle or is deeper than max_rounds")
-        stepped = todo.join(parents, F.col("_up") == F.col("_pid"), "left").select(
-            id_col,
-            F.col("_pparent").alias("_up"),
-            F.concat(F.array(F.col("_up")), F.col("path")).alias("path"),
-        )
-        if rounds % 8 == 0:
-            work_dir(stepped.sparkSession)
-            stepped = stepped.checkpoint(eager=True)
-        done = done.unionByName(stepped.filter(F.col("_up").isNull()))
-        todo = stepped.filter(F.col("_up").isNotNull())
-    return done.select(id_col, F.size("path").cast("int").alias("depth"), "path")
+    rows = parents.select(F.col("_pid").alias(id_col), F.col("_pparent").alias("_up"), F.array(F.col("_pid")).alias("path"))
+    for rounds in range(1, max_rounds + 1):
+        for _ in range(hops_per_round):
+            rows = rows.join(parents, F.col("_up") == F.col("_pid"), "left").select(
+                id_col,
+                F.col("_pparent").alias("_up"),
+                F.when(F.col("_up").isNotNull(), F.concat(F.array(F.col("_up")), F.col("path"))).otherwise(F.col("path")).alias("path"),
+            )
+        if rows.filter(F.col("_up").isNotNull()).isEmpty():
+            return rows.select(id_col, F.size("path").cast("int").alias("depth"), "path")
+        rows = materialize(rows)
+    raise ValueError("the tree has a cycle or is deeper than max_rounds * hops_per_round")

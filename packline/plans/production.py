@@ -25,6 +25,7 @@ from packline.plans.packing import packed_products
 from packline.plans.reception import received_lines
 from packline.plans.throughput import hourly_throughput
 from packline.plans.traceability import lot_labels
+from packline.session import materialize
 from packline.sources import Tables
 
 STAGE_COLUMNS = ["stage", "plant", "day", "first_at", "last_at"]
@@ -150,6 +151,8 @@ def report(t: Tables, start: dt.date, end: dt.date, crop: str, season_start: dt.
             "net_kg", "boxes", "created_at",
         )
     )
+    # Each stage detail feeds a daily and an hourly section, so it is computed once.
+    rec = materialize(rec)
     keys = ["harvest_date", "variety", "lot", "plot_lot", "family_name"]
     rec_daily = rec.groupBy("plant", "process_day", *keys).agg(whole(F.sum("boxes")).alias("boxes"), whole(F.sum("net_kg")).alias("kilos"))
 
@@ -166,6 +169,7 @@ def report(t: Tables, start: dt.date, end: dt.date, crop: str, season_start: dt.
             "quantity", "boxes", "started_at", "ended_at",
         )
     )
+    dump = materialize(dump)
     dump_daily = dump.groupBy("plant", "process_day", *keys).agg(whole(F.sum("boxes")).alias("boxes"), whole(F.sum("quantity")).alias("kilos"))
 
     crop_items = t.pallet_items.join(crop_arts, "article_id", "left_semi")
@@ -180,6 +184,7 @@ def report(t: Tables, start: dt.date, end: dt.date, crop: str, season_start: dt.
         .select("plant", F.lit(None).cast("date").alias("harvest_date"), "process_day", "variety", "lot", "plot_lot",
                 "category", "size", "family_name", "quantity", "boxes", "built_at")
     )
+    pack = materialize(pack)
     pkeys = [*keys, "category", "size"]
     pack_daily = pack.groupBy("plant", "process_day", *pkeys).agg(
         whole(F.sum("quantity") / F.lit(Decimal(KG_PER_BOX))).alias("boxes"), whole(F.sum("quantity")).alias("kilos")

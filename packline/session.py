@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of the package should run with. Adaptive execution
 # re-plans joins and coalesces shuffle partitions at runtime; skew-join
@@ -68,3 +68,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of a job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns it read back, with its lineage cut.
+
+    Used where one intermediate feeds several parts of a plan (so it is
+    computed once) or where a plan would otherwise grow with the data, and
+    where a lost executor must not force recomputing everything before it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
