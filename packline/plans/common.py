@@ -17,9 +17,29 @@ from packline.config import ATTR_GUIDE_NO, ATTR_HARVEST_DATE
 from packline.functions import parse_harvest_date, text_after
 
 
-def dim(df: DataFrame) -> DataFrame:
-    """Marks a reference (catalogue) table for broadcast."""
-    return F.broadcast(df)
+# Largest estimated size of a reference table that is broadcast to every join.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame (no job is run); None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def dim(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Marks a reference (catalogue) table for broadcast when its estimated size is within ``limit``.
+
+    Catalogue tables are bounded by the packhouse's catalogue, not by the
+    volume of operations; the check keeps a catalogue that is larger than
+    expected from being copied to every task. Beyond the limit the join is
+    left to the planner and adaptive execution (a shuffle join, or a
+    broadcast chosen from runtime sizes).
+    """
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= limit else df
 
 
 def period(col: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
