@@ -22,6 +22,7 @@ def test_no_python_or_cartesian_operators(spark, tiny, name):
 
 
 def test_ledger_scan_reads_only_needed_columns(spark, tiny):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = _plan(pallet_on_hand(spark, tiny))
     scans = [line for line in plan.splitlines() if "stock_moves.parquet" in line and "ReadSchema" in line]
     assert scans
