@@ -8,6 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+# Crop code of a season, from a word in the season's name (checked in this
+# order, case-insensitively): grape, avocado, blueberry.
+SEASON_NAME_CROPS = (("UVA", "2"), ("PALTA", "3"), ("ARANDANO", "4"))
+
 # Default reporting period (one production day) and crop code.
 DEFAULT_START = dt.date(2026, 1, 21)
 DEFAULT_END = dt.date(2026, 1, 21)

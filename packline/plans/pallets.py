@@ -188,21 +188,22 @@ def ledger(
     start: dt.date | None = None,
     end: dt.date | None = None,
     crop: str | None = None,
+    include_transfers: bool = True,
 ) -> DataFrame:
     """The wide pallet table: packed and transferred rows built in the period, with stock, order and shipment.
 
     ``start``/``end`` bound the build time of the packed product (whole
-    days; None is open) and ``crop`` keeps one crop's products. The on-hand
+    days; None is open), ``crop`` keeps one crop's products and
+    ``include_transfers`` adds the rows of goods moved onto other pallets. The on-hand
     quantity belongs to the (pallet, batch, article) key, so rows that share
     that key through several source pallets each show it; ``quantity`` is
     the row's own packed or moved kilos.
     """
     latest = latest_products(pallet_items, articles)
-    rows = (
-        made_rows(latest)
-        .unionByName(moved_rows(stock_moves, pallet_items, latest))
-        .filter(period("built_at", start, end))
-    )
+    rows = made_rows(latest)
+    if include_transfers:
+        rows = rows.unionByName(moved_rows(stock_moves, pallet_items, latest))
+    rows = rows.filter(period("built_at", start, end))
     if crop is not None:
         rows = rows.join(dim(crop_articles(articles, families, crop)), "article_id", "left_semi")
     stock = on_hand(stock_moves).select(*ITEM_KEY, "on_hand", "warehouse_id", "location_id")
@@ -243,8 +244,16 @@ def ledger(
 
 
 def pallet_ledger(
-    spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None, crop: str | None = None
+    spark: SparkSession,
+    root: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    crop: str | None = None,
+    include_transfers: bool = True,
 ) -> DataFrame:
     """The wide per-pallet, per-batch, per-source table shared by the production and stock reports."""
     t = Tables(spark, root)
-    return ledger(t.pallet_items, t.stock_moves, t.reservations, t.order_lines, t.batches, t.articles, t.families, start, end, crop)
+    return ledger(
+        t.pallet_items, t.stock_moves, t.reservations, t.order_lines, t.batches, t.articles, t.families, start, end, crop,
+        include_transfers,
+    )

@@ -115,3 +115,20 @@ def test_cold_room_stock_does_not_depend_on_partitioning(spark, sf001):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_season_names_give_crops(spark):
+    assert stock.season_crop("Campaña UVA 2025-2026") == "2"
+    assert stock.season_crop("palta hass 2026") == "3"
+    assert stock.season_crop("ARANDANO 25/26") == "4"
+    assert stock.season_crop("MANGO 2026") is None
+    # Made-up season names, one without a crop word.
+    seasons = spark.createDataFrame([(1, "UVA 2025"), (2, "Arandano 2026"), (3, "otro")], "season_id int, name string")
+    assert [r.crop_code for r in stock.season_crops(seasons).orderBy("season_id").collect()] == ["2", "4", None]
+
+
+def test_stock_by_season_and_without_transfers(spark, sf001):
+    grapes = stock.cold_room_stock(spark, sf001, season="UVA 2025-2026")
+    assert grapes.count() == stock.cold_room_stock(spark, sf001, crop="2").count()
+    assert stock.cold_room_stock(spark, sf001, season="MANGO").count() == 0
+    assert stock.cold_room_stock(spark, sf001, include_transfers=False).filter(F.col("origin_kind") == "TRASPASO").isEmpty()
