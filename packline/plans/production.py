@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.config import DEFAULT_CROP, DEFAULT_END, DEFAULT_START, KG_PER_BOX, LINE_PLANT_ORDER, SEASON_END, SEASON_START
+from packline.config import DEFAULT_CROP, DEFAULT_END, DEFAULT_START, FORECAST_TEMPLATE, KG_PER_BOX, LINE_PLANT_ORDER, SEASON_END, SEASON_START
 from packline.functions import plant_of, process_day, whole
 from packline.plans.catalogue import grades
 from packline.plans.common import batch_attributes_of, crop_articles, date_period, dim, period
@@ -131,7 +131,16 @@ def _with_windows(daily: DataFrame, windows: DataFrame, stage: str) -> DataFrame
     return daily.join(w, ["plant", "process_day"], "left")
 
 
-def report(t: Tables, start: dt.date, end: dt.date, crop: str, season_start: dt.date, season_end: dt.date, site: int | None) -> DataFrame:
+def report(
+    t: Tables,
+    start: dt.date,
+    end: dt.date,
+    crop: str,
+    season_start: dt.date,
+    season_end: dt.date,
+    site: int | None,
+    template: str = FORECAST_TEMPLATE,
+) -> DataFrame:
     """The seven sections of the production report for one period and crop."""
     crop_arts = dim(crop_articles(t.articles, t.families, crop))
     harvest = batch_attributes_of(t.batches.select("batch_id", "attrs")).select("batch_id", "harvest_date")
@@ -190,7 +199,7 @@ def report(t: Tables, start: dt.date, end: dt.date, crop: str, season_start: dt.
         whole(F.sum("quantity") / F.lit(Decimal(KG_PER_BOX))).alias("boxes"), whole(F.sum("quantity")).alias("kilos")
     )
 
-    forecast = confirmed(forecast_lines(t.form_answers, t.plots, season_start=season_start, season_end=season_end, site=site), start, end)
+    forecast = confirmed(forecast_lines(t.form_answers, t.plots, template, season_start, season_end, site), start, end)
     prev = forecast.select(
         "plant", "harvest_date", "variety", F.col("variety").alias("family_name"),
         whole("crates").alias("boxes"), whole("equivalent_boxes").alias("kilos"),
@@ -227,12 +236,16 @@ def production_report(
     season_end: dt.date = SEASON_END,
     site: int | None = None,
     plant: str | None = None,
+    template: str = FORECAST_TEMPLATE,
 ) -> DataFrame:
     """Daily and hourly packhouse indicators for one period and crop, in seven stacked sections.
 
-    Sorted by process day, plant and section; ``plant`` optionally keeps one plant.
+    Sorted by process day, plant and section; ``plant`` optionally keeps one
+    plant; ``template`` is the forecast form template and ``site`` keeps the
+    forecast of one site. Packed kilos count each packed item once, so goods
+    later moved to another pallet are not counted as packed again.
     """
-    out = report(Tables(spark, root), start, end, crop, season_start, season_end, site)
+    out = report(Tables(spark, root), start, end, crop, season_start, season_end, site, template)
     if plant is not None:
         out = out.filter(F.col("plant") == F.lit(plant))
     return out.orderBy(F.asc_nulls_first("process_day"), F.asc_nulls_first("plant"), "section", F.asc_nulls_first("hour"))
