@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from packline.sources import load
-from packline.plans import catalogue, dumping, forecast, forecast_model, ledger, packing, pallets, production, reception, sales, stock, traceability
+from packline.plans import catalogue, dumping, forecast, forecast_model, growers, ledger, packing, pallets, production, reception, sales, stock, traceability
 
 JOBS = {
     "hourly_reception_throughput": reception.hourly_reception_throughput,
@@ -40,6 +40,7 @@ JOBS = {
     "pallet_lineage_closure": traceability.pallet_lineage_closure,
     "lot_recall": traceability.lot_recall,
     "pallet_trace": traceability.pallet_trace,
+    "supplier_packout": growers.supplier_packout,
     "pallet_on_hand": ledger.pallet_on_hand,
     "pallet_move_history": ledger.pallet_move_history,
     "daily_warehouse_stock": ledger.daily_warehouse_stock,
