@@ -14,33 +14,37 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round by one edge, and keeps those not already known. The
     frontier is joined to the edges on its end node, a hash join whose
-    shuffle is keyed by node; the known set is checkpointed to the shared
-    work folder every round so the plan does not grow with the number of
-    rounds. A node is never paired with itself, even on a cycle.
+    shuffle is keyed by node. Each round's new pairs are written once to the
+    shared work folder and the known set is the union of those writes, so
+    the plan does not grow with the number of rounds and nothing is
+    rewritten. A node is never paired with itself, even on a cycle.
     """
     spark = edges.sparkSession
     work_dir(spark)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a != b").distinct()
-    e = e.checkpoint(eager=True)
-    known = e.select("a", "b", F.lit(1).alias("hops")).checkpoint(eager=True)
-    frontier = known
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a != b").distinct().checkpoint(eager=True)
+    hops = e.select(F.col("a").alias("_ea"), F.col("b").alias("_eb"))
+    parts = [e.select("a", "b", F.lit(1).alias("hops"))]
+    frontier = parts[0]
     rounds = 1
     while not frontier.isEmpty():
         rounds += 1
         if rounds > max_rounds:
             raise ValueError("closure did not converge")
-        # Both sides are renamed so the join never pairs columns that share
-        # an attribute id (the checkpointed frames all descend from ``e``).
+        # The frontier is renamed so the join never pairs columns that share
+        # an attribute id (every part descends from ``e``).
         ends = frontier.select(F.col("a").alias("_fa"), F.col("b").alias("_fb"))
-        hops = e.select(F.col("a").alias("_ea"), F.col("b").alias("_eb"))
         step = (
             ends.join(hops, F.col("_fb") == F.col("_ea"))
             .select(F.col("_fa").alias("a"), F.col("_eb").alias("b"))
             .filter("a != b")
             .distinct()
         )
-        fresh = step.join(known.select("a", "b"), ["a", "b"], "left_anti").withColumn("hops", F.lit(rounds))
-        fresh = fresh.checkpoint(eager=True)
-        known = known.unionByName(fresh).checkpoint(eager=True)
-        frontier = fresh
-    return known.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
+        known = parts[0].select("a", "b")
+        for part in parts[1:]:
+            known = known.unionByName(part.select("a", "b"))
+        frontier = step.join(known, ["a", "b"], "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
+        parts.append(frontier)
+    closure = parts[0]
+    for part in parts[1:]:
+        closure = closure.unionByName(part)
+    return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
