@@ -30,6 +30,7 @@ JOBS = {
     "hourly_packing_throughput": packing.hourly_packing_throughput,
     "packed_detail": packing.packed_detail,
     "plant_day_yield": packing.plant_day_yield,
+    "palletizer_productivity": packing.palletizer_productivity,
     "batch_lot_labels": traceability.batch_lot_labels,
     "batch_suppliers": traceability.batch_suppliers,
     "rework_sources": traceability.rework_sources,
@@ -54,6 +55,7 @@ JOBS = {
     "pallet_shipments": sales.pallet_shipments,
     "load_equivalents": sales.load_equivalents,
     "reassign_warehouse": sales.reassign_warehouse,
+    "container_loads": sales.container_loads,
     "stock_window": stock.stock_window,
     "storage_zones": stock.storage_zones,
     "exportable_stock": stock.exportable_stock,

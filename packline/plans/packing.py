@@ -239,3 +239,39 @@ def plant_day_yield(spark: SparkSession, root: str) -> DataFrame:
     """Packing yield per plant and day: kilos packed against kilos tipped onto the lines."""
     t = Tables(spark, root)
     return yield_by_plant_day(t.dump_queue, t.pallet_items, t.articles)
+
+
+def palletizer_output(pallet_items: DataFrame, articles: DataFrame, cutoff=DAY_CUTOFF) -> DataFrame:
+    """Pallets, kilos and boxes built per palletizer, plant and process day, with the active span and hourly rate.
+
+    Built from the latest recorded product items, so corrected rows count
+    once. Distinct pallets and active hours are exact distinct counts, which
+    Spark plans as a partial aggregate over (group, pallet) and (group, hour)
+    before the group shuffle, so a busy palletizer does not gather its rows
+    in one task.
+    """
+    products = typed(pallet_items, articles).filter(F.col("article_type") == ARTICLE_PRODUCT).drop("article_type")
+    rows = latest_items(products).select(
+        "palletizer",
+        plant_of("line_code", LINE_PLANT_ORDER).alias("plant"),
+        process_day("built_at", cutoff).alias("process_day"),
+        "pallet_id",
+        "quantity",
+        "boxes",
+        "built_at",
+    )
+    agg = rows.groupBy("palletizer", "plant", "process_day").agg(
+        F.count_distinct("pallet_id").alias("pallets"),
+        F.sum("quantity").cast("decimal(23,3)").alias("kilos"),
+        F.sum("boxes").cast("decimal(23,3)").alias("boxes"),
+        F.min("built_at").alias("first_at"),
+        F.max("built_at").alias("last_at"),
+        F.count_distinct(F.date_trunc("hour", "built_at")).alias("active_hours"),
+    )
+    return agg.select("*", round_to(F.col("kilos") / F.col("active_hours"), 3, 23).alias("kg_per_active_hour"))
+
+
+def palletizer_productivity(spark: SparkSession, root: str) -> DataFrame:
+    """Pallets and kilos built per palletizer, plant and process day, with kilos per active hour."""
+    t = Tables(spark, root)
+    return palletizer_output(t.pallet_items, t.articles)
