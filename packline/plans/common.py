@@ -42,14 +42,19 @@ def dim(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     return F.broadcast(df) if size is not None and size <= limit else df
 
 
+def ntz_midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as a zone-less timestamp literal, whatever the session and process time zones."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def period(col: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
     """Whole days from ``start`` to ``end`` inclusive on a timestamp; a NULL bound is open."""
     col = F.col(col) if isinstance(col, str) else col
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (col >= F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (col >= ntz_midnight(start))
     if end is not None:
-        cond = cond & (col < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz"))
+        cond = cond & (col < ntz_midnight(end + dt.timedelta(days=1)))
     return cond
 
 
