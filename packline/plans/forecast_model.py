@@ -83,28 +83,34 @@ def training_frame(form_answers, receptions, batches, plots, season_start: dt.da
 REG_PARAMS = (0.01, 0.1, 1.0, 10.0)
 
 
-def kilos_pipeline() -> tuple[Pipeline, LinearRegression]:
+def feature_pipeline() -> Pipeline:
     index = StringIndexer(inputCols=["variety", "season_week"], outputCols=["_variety_ix", "_week_ix"], handleInvalid="keep")
     encode = OneHotEncoder(inputCols=["_variety_ix", "_week_ix"], outputCols=["_variety_vec", "_week_vec"], handleInvalid="keep")
     assemble = VectorAssembler(
         inputCols=["crates", "has_forecast", "season_day", "_variety_vec", "_week_vec"], outputCol="features"
     )
-    model = LinearRegression(featuresCol="features", labelCol="received_kg", elasticNetParam=0.0)
-    return Pipeline(stages=[index, encode, assemble, model]), model
+    return Pipeline(stages=[index, encode, assemble])
 
 
-def fit_kilos_model(frame: DataFrame, reg_params=REG_PARAMS, seed: int = 7) -> PipelineModel:
-    """Fits the pipeline on the training rows, choosing the ridge penalty on a validation share of them."""
-    pipeline, regression = kilos_pipeline()
+def fit_kilos_model(frame: DataFrame, reg_params=REG_PARAMS, seed: int = 7, parallelism: int = 4) -> PipelineModel:
+    """Fits the feature stages once on the training rows, then a ridge regression whose penalty is chosen
+    on a validation share of them (the candidate fits run in parallel)."""
+    train = frame.filter(F.col("split") == "train")
+    features = feature_pipeline().fit(train)
+    prepared = features.transform(train).select("features", "received_kg").cache()
+    regression = LinearRegression(featuresCol="features", labelCol="received_kg", elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(regression.regParam, list(reg_params)).build()
     search = TrainValidationSplit(
-        estimator=pipeline,
+        estimator=regression,
         estimatorParamMaps=grid,
         evaluator=RegressionEvaluator(labelCol="received_kg", metricName="rmse"),
         trainRatio=0.8,
         seed=seed,
+        parallelism=parallelism,
     )
-    return search.fit(frame.filter(F.col("split") == "train")).bestModel
+    best = search.fit(prepared).bestModel
+    prepared.unpersist()
+    return PipelineModel(stages=[*features.stages, best])
 
 
 def predict_kilos(model: PipelineModel, frame: DataFrame) -> DataFrame:
