@@ -63,7 +63,7 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple
         writer = clean.write.mode("errorifexists")
         if name == "stock_moves":
             writer = by_day(clean).write.mode("errorifexists").partitionBy("move_day")
-        writer.parquet(os.path.join(out_dir, "clean", name))
+        writer.parquet(table_path(os.path.join(out_dir, "clean"), name))
         quarantined = grouped.filter(F.col(key).isNull()).select(
             *cols, F.lit(f"missing_{key}").alias("reason"), "_copies"
         )
@@ -82,7 +82,8 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple
 def load_packhouse_tables(spark: SparkSession, root: str, out_dir: str | None = None, parallel: int = 4) -> DataFrame:
     """Reads the twelve raw tables with declared schemas and writes clean and quarantined copies.
 
-    The tables are independent, so up to ``parallel`` of them are loaded at
+    The clean tables go to ``out_dir``/clean/<table>.parquet, so that folder
+    can be given to every job as its tables folder. The tables are independent, so up to ``parallel`` of them are loaded at
     once as concurrent Spark jobs. Returns one row of counts per table (also
     written under ``out_dir``/counts).
     """

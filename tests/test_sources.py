@@ -46,3 +46,18 @@ def test_schema_mismatch_is_rejected(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "family_id bigint, parent_id string").write.parquet(str(tmp_path / "families.parquet"))
     with pytest.raises(load.SchemaMismatch):
         load.check_schema(spark, str(tmp_path), "families")
+
+
+def test_clean_tables_serve_as_a_tables_folder(spark, tiny, tmp_path):
+    from packline.plans.ledger import pallet_on_hand
+    from packline.plans.packing import produced_pallets
+
+    out = str(tmp_path / "load")
+    load.load_packhouse_tables(spark, tiny, out)
+    clean = f"{out}/clean"
+    for job in (pallet_on_hand, produced_pallets):
+        a = sorted(map(tuple, job(spark, tiny).collect()), key=str)
+        b = sorted(map(tuple, job(spark, clean).collect()), key=str)
+        assert a and a == b
+    moves = read_table(spark, clean, "stock_moves")
+    assert moves.count() == read_table(spark, tiny, "stock_moves").distinct().count()
