@@ -22,15 +22,23 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of a DataFrame (no job is run); None when unavailable."""
+    """Total size of the relations a DataFrame reads (no job is run); None when unavailable.
+
+    A reference frame is a key lookup built from catalogue tables (filters,
+    projections, key joins among them), so its size is bounded by what it
+    reads; the optimizer's own estimate of a join without column statistics
+    multiplies its inputs and would be useless here. A relation of unknown
+    size (such as a checkpointed frame) counts as too large.
+    """
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return None
 
 
 def dim(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Marks a reference (catalogue) table for broadcast when its estimated size is within ``limit``.
+    """Marks a reference (catalogue) frame for broadcast when what it reads is within ``limit`` bytes.
 
     Catalogue tables are bounded by the packhouse's catalogue, not by the
     volume of operations; the check keeps a catalogue that is larger than
