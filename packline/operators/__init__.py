@@ -2,6 +2,6 @@
 
 from packline.operators.rows import first_per_key, latest_per_key, sorted_distinct_list
 from packline.operators.trees import ancestor_paths
-from packline.operators.graphs import transitive_closure
+from packline.operators.graphs import reachable_from, transitive_closure
 
-__all__ = ["first_per_key", "latest_per_key", "sorted_distinct_list", "ancestor_paths", "transitive_closure"]
+__all__ = ["first_per_key", "latest_per_key", "sorted_distinct_list", "ancestor_paths", "transitive_closure", "reachable_from"]

@@ -48,3 +48,36 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     for part in parts[1:]:
         closure = closure.unionByName(part)
     return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
+
+
+def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst",
+                   max_rounds: int = 10_000) -> DataFrame:
+    """Every node reachable from a seed node along the edges, with the fewest edges from any seed (seeds at 0).
+
+    A breadth-first search over the whole seed set at once: each round joins
+    only the newly reached nodes to the edges, keyed by node, and keeps the
+    ones not reached before; its work grows with what is reached, not with
+    the whole graph. Each round's new nodes are written once to the shared
+    work folder, so the plan does not grow with the number of rounds.
+    """
+    spark = seeds.sparkSession
+    work_dir(spark)
+    e = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).filter("_a != _b").distinct().checkpoint(eager=True)
+    parts = [seeds.select(F.col(node).alias("n")).filter(F.col("n").isNotNull()).distinct()
+             .withColumn("hops", F.lit(0)).checkpoint(eager=True)]
+    frontier = parts[0]
+    rounds = 0
+    while not frontier.isEmpty():
+        rounds += 1
+        if rounds > max_rounds:
+            raise ValueError("search did not converge")
+        step = frontier.select(F.col("n").alias("_f")).join(e, F.col("_f") == F.col("_a")).select(F.col("_b").alias("n")).distinct()
+        seen = parts[0].select("n")
+        for part in parts[1:]:
+            seen = seen.unionByName(part.select("n"))
+        frontier = step.join(seen, "n", "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
+        parts.append(frontier)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(F.col("n").alias(node), F.col("hops").cast("int"))

@@ -27,7 +27,7 @@ from packline.config import (
     RESERVATION_SALE,
 )
 from packline.functions import round_to
-from packline.operators import sorted_distinct_list, transitive_closure
+from packline.operators import reachable_from, sorted_distinct_list, transitive_closure
 from packline.operators.rows import latest_per_key
 from packline.plans.common import batch_attributes_of, dim, period, warehouses
 from packline.sources import Tables
@@ -257,17 +257,16 @@ def pallet_lineage_closure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recall(batches, plots, pallet_items, stock_moves, reservations, order_lines, estate_code: str = RECALL_ESTATE) -> DataFrame:
-    """All pallets holding fruit of one estate, directly or through rework and transfers, with their orders."""
+    """All pallets holding fruit of one estate, directly or through rework and transfers, with their orders.
+
+    The search starts from the pallets packed with the estate's field
+    batches and follows lineage edges forward, so it touches only what the
+    recall reaches, not every ancestor pair of the whole ledger.
+    """
     estate_plots = plots.filter(F.col("estate_code") == F.lit(estate_code)).select("plot_id")
     field = batches.join(dim(estate_plots), "plot_id", "left_semi").select(F.col("batch_id").alias("origin_batch_id"))
     direct = origin_links(pallet_items).join(field, "origin_batch_id", "left_semi").select("pallet_id").distinct()
-    closure = lineage_closure(pallet_items, stock_moves)
-    later = (
-        closure.join(direct.withColumnRenamed("pallet_id", "ancestor_pallet_id"), "ancestor_pallet_id", "left_semi")
-        .groupBy("pallet_id")
-        .agg(F.min("hops").alias("hops"))
-    )
-    reached = direct.select("pallet_id", F.lit(0).alias("hops")).unionByName(later).groupBy("pallet_id").agg(F.min("hops").cast("int").alias("hops"))
+    reached = reachable_from(direct, lineage_edges(pallet_items, stock_moves), node="pallet_id")
     res = reservations.join(order_lines.select("order_line_id", "order_id"), "order_line_id", "left")
     per_pallet = res.groupBy("pallet_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("kind") == RESERVATION_SALE, F.col("order_id")))).alias("_orders"),

@@ -88,3 +88,13 @@ def test_recall_matches_forward_search(spark, sf001):
     got = {r.pallet_id: r.hops for r in tr.lot_recall(spark, sf001).collect()}
     assert len(want) > 0
     assert got == want
+
+
+def test_reachable_from_seeds(spark):
+    from packline.operators import reachable_from
+
+    # Made-up graph: 1 -> 2 -> 3, 1 -> 3, 5 -> 6 -> 5 (a cycle), 7 isolated; seeds 1, 5 and a NULL.
+    edges = spark.createDataFrame([(1, 2), (2, 3), (1, 3), (5, 6), (6, 5), (3, 3)], "src bigint, dst bigint")
+    seeds = spark.createDataFrame([(1,), (5,), (None,)], "node bigint")
+    got = {r.node: r.hops for r in reachable_from(seeds, edges).collect()}
+    assert got == {1: 0, 2: 1, 3: 1, 5: 0, 6: 1}
