@@ -15,6 +15,7 @@ from packline.config import DIRECTION_IN, DIRECTION_OUT, DOC_PRODUCTION
 from packline.functions import hours_between
 from packline.operators import latest_per_key
 from packline.operators.rows import join_null_safe
+from packline.session import materialize
 from packline.sources import Tables
 
 KEY = ["pallet_id", "batch_id", "article_id"]
@@ -123,11 +124,13 @@ def busiest_batches(stock_moves: DataFrame, top: int = 10) -> DataFrame:
     """The batches with the most distinct movement lines, and their share of all lines.
 
     The ranking is a top-k (each task keeps its k best, the driver merges
-    k rows per task); the total is a one-row aggregate brought back as a number.
+    k rows per task). Each line belongs to one batch, so the total number of
+    lines is the sum of the per-batch counts: those are written once to the
+    shared folder and serve both, instead of a second pass over the ledger.
     """
     lines = stock_moves.select("batch_id", "move_line_id").distinct()
-    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = stock_moves.agg(F.count_distinct("move_line_id")).first()[0]
+    counts = materialize(lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines")))
+    total = counts.agg(F.sum("lines")).first()[0]
     best = counts.orderBy(F.desc("lines"), F.asc("batch_id")).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("batch_id"))).cast("int"))
     return ranked.select("rank", "batch_id", "lines", (F.col("lines") / F.lit(total)).cast("double").alias("share"))
