@@ -110,7 +110,12 @@ def moved_rows(stock_moves: DataFrame, pallet_items: DataFrame, latest: DataFram
         "base_article_id",
     )
     serials = pallet_items.groupBy("pallet_id").agg(F.min("serial").alias("serial"))
-    share = F.try_divide(F.col("quantity"), F.when(F.col("_src_qty") != 0, F.col("_src_qty")))
+
+    def scaled(col: str, precision: int):
+        # multiplied before dividing, with enough scale that rounding to thousandths is exact
+        moved_part = (F.col(col) * F.col("quantity")).cast("decimal(30,6)")
+        return round_to(F.try_divide(moved_part, F.when(F.col("_src_qty") != 0, F.col("_src_qty"))), 3, precision)
+
     return (
         moved.join(source, ["source_pallet_id", "batch_id", "article_id"], "left")
         .join(serials, "pallet_id", "left")
@@ -125,10 +130,10 @@ def moved_rows(stock_moves: DataFrame, pallet_items: DataFrame, latest: DataFram
             "palletizer",
             "built_at",
             "moved_at",
-            round_to(F.col("_src_boxes") * share, 3, 13).alias("boxes"),
+            scaled("_src_boxes", 13).alias("boxes"),
             F.col("quantity").cast("decimal(13,3)").alias("quantity"),
-            round_to(F.col("_src_net") * share, 3, 12).alias("net_kg"),
-            round_to(F.col("_src_gross") * share, 3, 12).alias("gross_kg"),
+            scaled("_src_net", 12).alias("net_kg"),
+            scaled("_src_gross", 12).alias("gross_kg"),
             "origin_batches",
             "base_article_id",
         )
