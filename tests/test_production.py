@@ -54,3 +54,17 @@ def test_does_not_depend_on_partitioning(spark, sf001, week):
         assert other.exceptAll(week).isEmpty() and week.exceptAll(other).isEmpty()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_week_matches_sql(sf001, week):
+    from packline.plans import reference_sql
+
+    from compare import assert_same_rows
+
+    sql = (
+        reference_sql("production_report")
+        .replace("= DATE '2026-01-21'", "BETWEEN DATE '2026-01-19' AND DATE '2026-01-25'")
+        .replace("TIMESTAMP '2026-01-21'", "TIMESTAMP '2026-01-19'")
+        .replace("TIMESTAMP '2026-01-22'", "TIMESTAMP '2026-01-26'")
+    )
+    assert_same_rows(week, sql, sf001, min_rows=100)
