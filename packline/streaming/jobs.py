@@ -92,7 +92,9 @@ def reception_plant_day(receptions: DataFrame, locations: DataFrame) -> DataFram
 
 def _start(updates: DataFrame, checkpoint_dir: str, log_dir: str, name: str, available_now: bool) -> StreamingQuery:
     spark = updates.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB:
+    # RocksDB keeps the state on local disk instead of executor memory; a
+    # provider the session already names is left as it is.
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     writer = (
         updates.writeStream.queryName(name)
