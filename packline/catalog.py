@@ -61,6 +61,7 @@ JOBS = {
     "exportable_stock": stock.exportable_stock,
     "stock_aging": stock.stock_aging,
     "room_occupancy": stock.room_occupancy,
+    "cold_room_dwell": stock.cold_room_dwell,
     "forecast_form_answers": forecast.forecast_form_answers,
     "form_records": forecast.form_records,
     "resolve_plots": forecast.resolve_plots,
