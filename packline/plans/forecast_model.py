@@ -33,6 +33,7 @@ from packline.operators import latest_per_key
 from packline.operators.rows import join_null_safe
 from packline.plans.common import batch_attributes_of, dim
 from packline.plans.forecast import answer_slots, newest_template_rows, records
+from packline.session import materialize
 from packline.sources import Tables
 
 KEY = ["plot_id", "harvest_date"]
@@ -129,7 +130,8 @@ def predict_kilos(model: PipelineModel, frame: DataFrame) -> DataFrame:
 def harvest_kilos_model(spark: SparkSession, root: str, reg_params=REG_PARAMS) -> DataFrame:
     """Kilos per plot and harvest day, received and predicted from forecast crates, variety and season timing."""
     t = Tables(spark, root)
-    frame = training_frame(t.form_answers, t.receptions, t.batches, t.plots).cache()
+    # Written once to the shared folder: the features, the search and the predictions all read it.
+    frame = materialize(training_frame(t.form_answers, t.receptions, t.batches, t.plots))
     model = fit_kilos_model(frame, reg_params)
     return predict_kilos(model, frame)
 
