@@ -31,7 +31,7 @@ def estimated_bytes(df: DataFrame) -> int | None:
     size (such as a checkpointed frame) counts as too large.
     """
     try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves = df._jdf.queryExecution().analyzed().collectLeaves()
         return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return None
