@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.config import DEFAULT_CROP, DEFAULT_END, DEFAULT_START, WAREHOUSE_PLANT_ORDER
-from packline.functions import plant_of
-from packline.plans.common import dim, period, warehouses
+from packline.config import DEFAULT_CROP, DEFAULT_END, DEFAULT_START, DIRECTION_IN, DOC_RECEPTION, WAREHOUSE_PLANT_ORDER
+from packline.functions import hours_between, plant_of
+from packline.plans.common import article_crops, batch_attributes_of, dim, family_ancestors, period, warehouses
 from packline.plans.throughput import hourly_throughput
 from packline.sources import Tables
 
@@ -85,7 +85,6 @@ def reception_lines_detail(
     receptions, locations, plots, batches, articles, families, start, end, crop: str = DEFAULT_CROP
 ) -> DataFrame:
     """Weighed field pallets of the period with plant, supplier, lot, plot, variety and harvest date."""
-    from packline.plans.common import article_crops, batch_attributes_of
 
     lines = received_lines(receptions, locations, start, end)
     crops = article_crops(articles, families).join(dim(articles.select("article_id", "name")), "article_id")
@@ -160,7 +159,6 @@ def supplier_week_receptions(spark: SparkSession, root: str) -> DataFrame:
 
 def pallet_dump_lag(receptions: DataFrame, dump_queue: DataFrame) -> DataFrame:
     """Hours between the first weighing and the first tipping of each received pallet."""
-    from packline.functions import hours_between
 
     weighed = (
         receptions.filter(F.col("pallet_id").isNotNull()).groupBy("pallet_id").agg(F.min("created_at").alias("weighed_at"))
@@ -183,8 +181,6 @@ def reception_to_dump_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def reception_entries(stock_moves, batches, articles, families, start, end) -> DataFrame:
     """Reception entries (doc type 2, inbound) of the period's batches with three upper family levels."""
-    from packline.config import DIRECTION_IN, DOC_RECEPTION
-    from packline.plans.common import family_ancestors
 
     scope = batches.filter(period("batch_date", start, end)).select("batch_id", F.col("article_id").alias("batch_article_id"))
     levels = dim(

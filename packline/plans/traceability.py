@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.config import (
-    ARTICLE_PRODUCT,
     DEFAULT_END,
     DEFAULT_START,
     DIRECTION_IN,

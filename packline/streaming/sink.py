@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packline.operators import latest_per_key
 from packline.sources.merge import _fs
