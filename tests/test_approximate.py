@@ -44,3 +44,12 @@ def test_duration_quantiles_within_one_percent_of_rank(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-9)]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_estimates_and_model_run_on_odd_rows(spark, odd):
+    from packline.plans import forecast_model
+
+    assert ledger.approx_daily_pallets(spark, odd).count() > 0
+    assert dumping.approx_dump_duration_quantiles(spark, odd).count() > 0
+    out = forecast_model.harvest_kilos_model(spark, odd)
+    assert out.count() > 0 and out.filter(F.col("predicted_kg").isNull()).isEmpty()
