@@ -9,6 +9,9 @@ losing or double-counting rows.
 """
 
 from packline.streaming.jobs import (
+    compact_dump_hourly,
+    compact_reception_plant_day,
+    compact_stock_on_hand,
     dump_hourly,
     read_dump_hourly,
     read_reception_plant_day,
@@ -21,6 +24,9 @@ from packline.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_dump_hourly",
+    "compact_reception_plant_day",
+    "compact_stock_on_hand",
     "dump_hourly",
     "read_dump_hourly",
     "read_reception_plant_day",

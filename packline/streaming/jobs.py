@@ -21,7 +21,7 @@ from packline.config import DIRECTION_IN, DIRECTION_OUT, LINE_PLANT_ORDER, WAREH
 from packline.functions import floor_hour, plant_of
 from packline.plans.common import dim, warehouses
 from packline.sources.tables import TABLES
-from packline.streaming.sink import batch_writer, read_log
+from packline.streaming.sink import batch_writer, compact_log, read_log
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -137,3 +137,15 @@ def read_reception_plant_day(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
+
+
+def compact_dump_hourly(spark: SparkSession, log_dir: str) -> int | None:
+    return compact_log(spark, log_dir, DUMP_KEYS, _schema(spark, DUMP_SCHEMA))
+
+
+def compact_stock_on_hand(spark: SparkSession, log_dir: str) -> int | None:
+    return compact_log(spark, log_dir, STOCK_KEYS, _schema(spark, STOCK_SCHEMA))
+
+
+def compact_reception_plant_day(spark: SparkSession, log_dir: str) -> int | None:
+    return compact_log(spark, log_dir, RECEPTION_KEYS, _schema(spark, RECEPTION_SCHEMA))

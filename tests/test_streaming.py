@@ -4,7 +4,13 @@ import os
 import tempfile
 from decimal import Decimal
 
-from packline.streaming import read_dump_hourly, read_stock_on_hand, start_dump_hourly, start_stock_on_hand
+from packline.streaming import (
+    compact_dump_hourly,
+    read_dump_hourly,
+    read_stock_on_hand,
+    start_dump_hourly,
+    start_stock_on_hand,
+)
 
 from frames import table, ts
 
@@ -27,6 +33,9 @@ def test_dump_stream_restart_repeat_and_late_row(spark):
     start_dump_hourly(spark, landing, ckpt, log).awaitTermination()
     first = {(r.plant, r.hour.hour): (r.kilos, r.entries) for r in read_dump_hourly(spark, log).collect()}
     assert first == {("P1", 8): (Decimal("150.000"), 2), ("P2", 9): (Decimal("70.000"), 1)}
+    # Compacting keeps the state; later batches are read on top of it.
+    assert compact_dump_hourly(spark, log) is not None
+    assert {(r.plant, r.hour.hour): (r.kilos, r.entries) for r in read_dump_hourly(spark, log).collect()} == first
     # A repeat of entry 2, a late entry for the 08:00 hour, a return, and one still queued.
     queued = dict(_entry(6, None, 9.0), queued_at=ts("2026-01-21 11:00:00"))
     _queue(spark, [_entry(2, ts("2026-01-21 08:50:00"), 50.0), _entry(4, ts("2026-01-21 08:30:00"), 25.0),
