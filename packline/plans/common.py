@@ -66,6 +66,17 @@ def period(col: Column | str, start: dt.date | None, end: dt.date | None) -> Col
     return cond
 
 
+def built_for_days(col: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
+    """A filter on build time that keeps every row whose process day can fall in [start, end].
+
+    The process day is the build date or the day before, so the build date
+    lies in [start, end + 1]. Unlike a filter on the computed process day,
+    this one reaches the Parquet scan and skips row groups by their time
+    statistics; the exact process-day filter is applied after it.
+    """
+    return period(col, start, None if end is None else end + dt.timedelta(days=1))
+
+
 def date_period(col: Column | str, start: dt.date | None, end: dt.date | None) -> Column:
     """Inclusive range on a date column; a NULL bound is open."""
     col = F.col(col) if isinstance(col, str) else col

@@ -21,9 +21,9 @@ from packline.config import (
 from packline.functions import plant_of, process_day, round_to
 from packline.operators import latest_per_key
 from packline.operators.rows import join_null_safe
-from packline.plans.common import crop_articles, date_period, dim, period
+from packline.plans.common import built_for_days, crop_articles, date_period, dim, period
 from packline.plans.throughput import hourly_throughput
-from packline.plans.traceability import lot_labels
+from packline.plans.traceability import lot_labels_for
 from packline.sources import Tables
 
 ITEM_KEY = ["pallet_id", "batch_id", "article_id"]
@@ -166,7 +166,8 @@ def packed_products(pallet_items, reservations, articles, families, cutoff=DAY_C
 
 
 def packing_hours(pallet_items, reservations, articles, families, start, end) -> DataFrame:
-    rows = packed_products(pallet_items, reservations, articles, families).filter(date_period("process_day", start, end))
+    items = pallet_items.filter(built_for_days("built_at", start, end))
+    rows = packed_products(items, reservations, articles, families).filter(date_period("process_day", start, end))
     return hourly_throughput(
         rows,
         plant="plant",
@@ -191,9 +192,11 @@ def hourly_packing_throughput(
 def packed_crop_detail(pallet_items, reservations, articles, families, plots, batches, start, end, crop=DEFAULT_CROP) -> DataFrame:
     """Reserved product of one crop packed in the period, with the field lots and varieties behind its batch."""
 
-    crop_items = pallet_items.join(dim(crop_articles(articles, families, crop)), "article_id", "left_semi")
+    crop_items = pallet_items.filter(built_for_days("built_at", start, end)).join(
+        dim(crop_articles(articles, families, crop)), "article_id", "left_semi"
+    )
     rows = packed_products(crop_items, reservations, articles, families).filter(date_period("process_day", start, end))
-    labels = lot_labels(pallet_items, batches, plots).select("batch_id", "lot_codes", "varieties")
+    labels = lot_labels_for(rows, pallet_items, batches, plots).select("batch_id", "lot_codes", "varieties")
     return rows.join(labels, "batch_id", "left").select(
         "item_id",
         "pallet_id",

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from packline.config import DEFAULT_CROP, DEFAULT_END, DEFAULT_START, FORECAST_TEMPLATE, KG_PER_BOX, LINE_PLANT_ORDER, SEASON_END, SEASON_START
 from packline.functions import plant_of, process_day, whole
 from packline.plans.catalogue import grades
-from packline.plans.common import batch_attributes_of, crop_articles, date_period, dim, period
+from packline.plans.common import batch_attributes_of, built_for_days, crop_articles, date_period, dim, period
 from packline.plans.dumping import tipped_rows
 from packline.plans.forecast import confirmed, forecast_lines
 from packline.plans.packing import packed_products
 from packline.plans.reception import received_lines
 from packline.plans.throughput import hourly_throughput
-from packline.plans.traceability import lot_labels
+from packline.plans.traceability import lot_labels_for
 from packline.session import materialize
 from packline.sources import Tables
 
@@ -46,7 +46,8 @@ def time_windows(receptions, locations, dump_queue, pallet_items, start, end) ->
         .withColumn("_day", F.to_date("started_at"))
     )
     pack = (
-        pallet_items.withColumn("_day", process_day("built_at"))
+        pallet_items.filter(built_for_days("built_at", start, end))
+        .withColumn("_day", process_day("built_at"))
         .filter(date_period("_day", start, end))
         .withColumn("plant", plant_of("line_code", LINE_PLANT_ORDER))
     )
@@ -74,7 +75,8 @@ def stage_totals(receptions, locations, dump_queue, pallet_items, reservations,
     """Daily kilos and boxes per plant for reception, dumping and packing, with first and last activity."""
     rec = received_lines(receptions, locations, start, end).withColumn("_day", F.to_date("doc_date"))
     dump = tipped_rows(dump_queue, start, end).withColumn("_day", F.to_date("started_at"))
-    pack = packed_products(pallet_items, reservations, articles, families).filter(date_period("process_day", start, end))
+    items = pallet_items.filter(built_for_days("built_at", start, end))
+    pack = packed_products(items, reservations, articles, families).filter(date_period("process_day", start, end))
     pack = pack.withColumn("_eqv", F.col("quantity") / F.lit(Decimal(KG_PER_BOX)))
     return (
         _totals(rec, "RECEPCION", "_day", "net_kg", "boxes", "created_at", "created_at")
@@ -181,13 +183,13 @@ def report(
     dump = materialize(dump)
     dump_daily = dump.groupBy("plant", "process_day", *keys).agg(whole(F.sum("boxes")).alias("boxes"), whole(F.sum("quantity")).alias("kilos"))
 
-    crop_items = t.pallet_items.join(crop_arts, "article_id", "left_semi")
-    labels = lot_labels(t.pallet_items, t.batches, t.plots).select(
+    crop_items = t.pallet_items.filter(built_for_days("built_at", start, end)).join(crop_arts, "article_id", "left_semi")
+    packed = packed_products(crop_items, t.reservations, t.articles, t.families).filter(date_period("process_day", start, end))
+    labels = lot_labels_for(packed, t.pallet_items, t.batches, t.plots).select(
         "batch_id", F.col("varieties").alias("variety"), F.col("lot_codes").alias("lot"), F.col("plot_codes").alias("plot_lot")
     )
     pack = (
-        packed_products(crop_items, t.reservations, t.articles, t.families)
-        .filter(date_period("process_day", start, end))
+        packed
         .join(labels, "batch_id", "left")
         .join(dim(grades(t.articles)), "article_id", "left")
         .select("plant", F.lit(None).cast("date").alias("harvest_date"), "process_day", "variety", "lot", "plot_lot",

@@ -70,6 +70,12 @@ def lot_labels(pallet_items: DataFrame, batches: DataFrame, plots: DataFrame) ->
     )
 
 
+def lot_labels_for(wanted: DataFrame, pallet_items: DataFrame, batches: DataFrame, plots: DataFrame) -> DataFrame:
+    """The lot labels of the batches in ``wanted`` only (from all the items of those batches)."""
+    items = pallet_items.join(wanted.select("batch_id").distinct(), "batch_id", "left_semi")
+    return lot_labels(items, batches, plots)
+
+
 def batch_lot_labels(spark: SparkSession, root: str) -> DataFrame:
     """Per produced batch, the field lots, names, descriptions, plots and varieties of its product."""
     t = Tables(spark, root)

@@ -43,3 +43,12 @@ def test_date_filters_reach_the_scan(spark, tiny):
     plan = _plan(reception_detail(spark, tiny))
     scans = [line for line in plan.splitlines() if "receptions.parquet" in line and "PushedFilters" in line]
     assert scans and all("GreaterThanOrEqual(doc_date" in line[line.index("PushedFilters"):] for line in scans)
+
+
+def test_process_day_reports_bound_the_item_scan(spark, tiny):
+    from packline.plans.production import stage_time_windows
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = _plan(stage_time_windows(spark, tiny))
+    scans = [line for line in plan.splitlines() if "pallet_items.parquet" in line and "PushedFilters" in line]
+    assert scans and all("GreaterThanOrEqual(built_at" in line and "LessThan(built_at" in line for line in scans)
