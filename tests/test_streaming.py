@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from packline.streaming import (
     compact_dump_hourly,
+    compact_stock_on_hand,
     read_dump_hourly,
     read_stock_on_hand,
     start_dump_hourly,
@@ -60,6 +61,7 @@ def test_stock_stream_drops_keys_back_to_zero(spark):
     # Made-up movements: pallet 10 in and out again, pallet 11 in twice (one line re-sent).
     table(spark, "stock_moves", [line(1, 10, 0, 8.0), line(2, 11, 0, 3.0)]).write.parquet(landing, mode="append")
     start_stock_on_hand(spark, landing, ckpt, log).awaitTermination()
+    assert compact_stock_on_hand(spark, log) is not None
     table(spark, "stock_moves", [line(2, 11, 0, 3.0), line(3, 10, 1, 8.0), line(4, 11, 0, 1.0), line(5, None, 0, 1.0)]).write.parquet(
         landing, mode="append")
     start_stock_on_hand(spark, landing, ckpt, log).awaitTermination()
