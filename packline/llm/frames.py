@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,17 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+class Shared:
+    """A value that every task can read; its size must be bounded by the caller."""
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> object:
+        return cloudpickle.loads(self._sent.value)
+
+
 def map_batches(df: DataFrame, task: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Applies ``task`` to each Arrow batch of ``df``; it gives zero or more batches of ``schema``."""
 
@@ -34,4 +46,4 @@ def map_batches(df: DataFrame, task: Callable[[pa.RecordBatch], Iterator[pa.Reco
     return df.mapInArrow(run, schema)
 
 
-__all__ = ["map_batches", "materialize", "read"]
+__all__ = ["Shared", "map_batches", "materialize", "read"]
