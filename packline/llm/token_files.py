@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from packline.llm.storage import create, new_folder, open_file
 BLOCK = 4096
 PERCENTILE = 95
 END_ID = 2
+STOPS = ".,"
 # A task starts a new file after this many ids, which bounds its memory.
 FILE_IDS = 8 << 20
 # Words whose ids a task remembers; others are encoded again.
@@ -105,17 +107,50 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     For tokenizers that never join what white space separates and give white
-    space no ids; a text's ids are then those of its words in turn.
+    space no ids; a text's ids are then those of its words in turn. A word goes
+    through the tokenizer's own steps (normalizer, pre-tokenizer, model), and
+    the ids of the pieces are remembered, too. Most words are Latin letters
+    with a full stop or comma; if the tokenizer takes such letters one by one
+    into a single piece, which is tried out first, their pieces are looked up.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.steps = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        letters = [chr(i) for i in range(0x250) if chr(i).isalpha() and len(self._pieces(chr(i))) == 1]
+        self.letters = str.maketrans({c: self._pieces(c)[0] for c in letters})
+        if self._pieces("".join(letters) + STOPS) != ["".join(letters).translate(self.letters), STOPS]:
+            self.letters = {}
+        self.latin = {chr(i) for i in self.letters}
         self.clear()
 
     def clear(self) -> None:
+        self.pieces: dict[str, list[int]] = {}
         self.known: dict[str, int] = {}
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _pieces(self, word: str) -> list[str]:
+        normalize, split, _ = self.steps
+        return [piece for piece, _ in split(normalize(word))]
+
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of one word."""
+        if any(mark in word for mark in self.marks):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        bare = word.rstrip(STOPS)
+        if bare and self.latin.issuperset(bare):
+            pieces = [bare.translate(self.letters), word[len(bare) :]]
+        else:
+            pieces = self._pieces(word)
+        ids: list[int] = []
+        for piece in pieces:
+            found = self.pieces.get(piece)
+            if found is None:
+                found = self.pieces[piece] = [token.id for token in self.steps[2](piece)]
+            ids += found
+        return ids
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's end; a null text has none."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
@@ -123,13 +158,12 @@ class WordEncoder:
         words = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.clear()
-        fresh = [w for w in words if w not in self.known]
-        if fresh:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        if fresh := [w for w in words if w not in self.known]:
+            found = [self.encode_word(w) for w in fresh]
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.ids = np.concatenate([self.ids, *(np.array(sum(found[i : i + 64], []), np.uint32) for i in range(0, len(found), 64))])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found])])
-        places = np.array([self.known[w] for w in words], np.int64)[coded.indices.to_numpy()] if words else np.zeros(0, np.int64)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
+        places = np.fromiter(map(self.known.__getitem__, words), np.int64)[coded.indices.to_numpy()]
         sizes = self.bounds[places + 1] - self.bounds[places]
         ends = np.concatenate(([0], np.cumsum(sizes)))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.bounds[places] - ends[:-1], sizes)]
