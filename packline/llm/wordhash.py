@@ -22,13 +22,15 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = 0x20
 
 
-def _byte_table(separators: set[int]) -> bytes:
-    lowered = [b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)]
+def _byte_table(separators: set[int], lower: bool = True) -> bytes:
+    lowered = [b + 32 if lower and 0x41 <= b <= 0x5A else b for b in range(256)]
     return bytes(_SPACE if b in separators else lowered[b] for b in range(256))
 
 
 # Lower-cases A-Z; words are what white space separates.
 SPACED = _byte_table({0x20, *range(0x09, 0x0E)})
+# The same with letters as they are.
+SPACED_CASED = _byte_table({0x20, *range(0x09, 0x0E)}, lower=False)
 # Lower-cases A-Z; words are runs of ASCII letters, digits and non-ASCII characters.
 ALNUM = _byte_table({b for b in range(128) if not chr(b).isalnum()})
 
