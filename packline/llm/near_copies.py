@@ -82,6 +82,11 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return values[source].astype(np.uint8)
 
 
+def _place() -> Column:
+    """Orders the documents of a group; those without an id come last."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+
+
 def signatures(documents: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``node`` (digest of the set), ``text_hash`` and ``registers`` (array of longs)."""
 
@@ -183,14 +188,15 @@ def near_copy_groups(documents: DataFrame, length: int = SHINGLE_WORDS, similari
 
     Returns one row for each row of ``documents`` with ``doc_id``,
     ``n_shingles`` (size of its set), ``component_id`` (smallest ``doc_id`` of
-    its group) and ``kept`` (whether it is that document). Null and empty texts
+    its group), ``kept`` (whether it is that document), ``text_hash`` and
+    ``is_first``, true for one ``doc_id`` and text of each group. Null and empty texts
     have no set and stay alone. Rows without a ``doc_id`` take part; a group of
     only such rows has a null ``component_id`` and keeps them all. Repeated
     rows are in one group. Other columns are not read.
     """
     found = materialize(signatures(documents, length))
     nodes = materialize(
-        found.filter("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("low"), F.min("n_shingles").alias("n"), F.min("registers").alias("registers"))
+        found.filter("node is not null").groupBy("node").agg(F.min(_place()).alias("first"), F.min("n_shingles").alias("n"), F.min("registers").alias("registers"))
     )
     marks = nodes.select("node", "n", "registers")
 
@@ -215,17 +221,34 @@ def near_copy_groups(documents: DataFrame, length: int = SHINGLE_WORDS, similari
     late = _apart_links(apart, _texts(documents, nodes, apart.select("node").distinct()), length, similarity)
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 
-    members = nodes.select("node", "low").join(groups, "node", "left").select("node", "low", F.coalesce("root", "node").alias("root"))
-    lowest = members.groupBy("root").agg(F.min("low").alias("component_id"))
-    labels = members.join(lowest, "root").select("node", "component_id")
+    members = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
+    heads = members.groupBy("root").agg(F.min("first").alias("head"))
+    labels = members.join(heads, "root").select("node", "head")
+    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id"))
     return found.join(labels, "node", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        F.col("doc_id").eqNullSafe(F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))).alias("kept"),
+        component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"),
+        "text_hash",
+        (F.col("node").isNull() | (_place() == F.col("head"))).alias("is_first"),
     )
 
 
+def without_near_copies(documents: DataFrame, length: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """One document of each group of near copies: that with the smallest id, and only once if its row is repeated.
+
+    Documents without words all stay. Columns stay as they are.
+    """
+    groups = near_copy_groups(documents, length, similarity).groupBy("doc_id", "text_hash").agg(F.min("is_first").alias("is_first"), F.count("*").alias("rows"), F.max("n_shingles").alias("n"))
+    marked = groups.filter(~F.col("is_first") | ((F.col("rows") > 1) & (F.col("n") > 0))).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "is_first")
+    marked = materialize(marked)
+    same = documents["doc_id"].cast("long").eqNullSafe(marked["id"]) & (F.xxhash64(documents["text"]) == marked["hash"])
+    once = documents.join(marked, same, "left_anti")
+    again = documents.join(marked.filter("is_first"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.union(again)
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of the whole ``documents`` table."""
     return near_copy_groups(read(spark, folder, "documents"))
