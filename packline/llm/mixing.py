@@ -150,19 +150,20 @@ def fit_rates(member: DataFrame, domains: list[str], targets: dict[str, float],
     return steps
 
 
-def with_rates(documents: DataFrame, labelled: DataFrame, domain: str, targets: dict[str, float], least: float = 0.0) -> tuple[DataFrame, list[str]]:
-    """Adds ``n_tokens``, ``memberships`` (in parts of ``PART``, in the order of the returned domains), ``rate`` and ``copies``.
+def classifier_of(labelled: DataFrame, domain: str) -> Classifier:
+    """Like ``fit_classifier``; without labelled texts there is one domain for all."""
+    classifier = fit_classifier(labelled, domain)
+    return classifier if classifier.domains else Classifier(["all"], np.zeros((BUCKETS, 1)))
+
 
-    ``copies`` is the rate rounded up or down by the hash of the document's id
-    and text, so that its mean is the rate. Without labelled texts, and for
-    an empty table, every rate is 1. Null and empty texts have no tokens and
-    belong to all domains alike.
+def with_rates(member: DataFrame, domains: list[str], targets: dict[str, float], least: float = 0.0) -> DataFrame:
+    """Adds ``rate`` and ``copies`` to what ``with_memberships`` returned; columns of these names are replaced.
+
+    ``copies`` is the rate rounded up or down by a hash of the document's id
+    and size, so that its mean is the rate. An empty table stays empty. Null
+    and empty texts have no tokens and belong to all domains alike.
     """
-    classifier = fit_classifier(labelled, domain)
-    if not classifier.domains:
-        classifier = Classifier(["all"], np.zeros((BUCKETS, 1)))
-    member = with_memberships(documents, classifier)
-    steps = fit_rates(member.select("n_tokens", "memberships"), classifier.domains, targets, least)
+    steps = fit_rates(member.select("n_tokens", "memberships"), domains, targets, least)
     rows = member.drop("rate", "copies")
     columns = rows.columns
 
@@ -171,20 +172,22 @@ def with_rates(documents: DataFrame, labelled: DataFrame, domain: str, targets:
         yield pa.record_batch([*batch.columns, rates], [*columns, "rate"])
 
     rated = map_batches(rows, task, StructType([*rows.schema.fields, StructField("rate", DoubleType())]))
-    draw = F.xxhash64(F.lit("copies"), "doc_id", "text") / 2.0**64 + 0.5
-    return rated.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).cast("int")), classifier.domains
+    draw = F.xxhash64(F.lit("copies"), "doc_id", "n_tokens", "memberships") / 2.0**64 + 0.5
+    return rated.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).cast("int"))
 
 
 def mixed_documents(documents: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """The documents repeated so that their languages come to ``targets``, each at least once; same columns."""
-    labelled = labelled_sample(documents, documents, "lang", SAMPLE)
-    rated, _ = with_rates(documents, labelled, "lang", targets, least=1.0)
-    return rated.withColumn("copies", F.explode(F.array_repeat("copies", F.col("copies")))).select(*documents.columns)
+    own = F.struct(*documents.columns).alias("document")
+    classifier = classifier_of(labelled_sample(documents, documents, "lang", SAMPLE), "lang")
+    rated = with_rates(with_memberships(documents.select("doc_id", "text", own), classifier), classifier.domains, targets, least=1.0)
+    return rated.withColumn("again", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Memberships and rates of the whole ``documents`` table for ``TARGETS``."""
     documents = read(spark, folder, "documents").select("doc_id", "text", "lang")
-    rated, domains = with_rates(documents.select("doc_id", "text"), labelled_sample(documents, documents, "lang", SAMPLE), "lang", TARGETS)
-    shares = [(F.col("memberships")[i] / PART).alias(f"share_{name}") for i, name in enumerate(domains)]
-    return rated.select("doc_id", "n_tokens", *shares, "rate", "copies")
+    classifier = classifier_of(labelled_sample(documents, documents, "lang", SAMPLE), "lang")
+    member = materialize(with_memberships(documents.select("doc_id", "text"), classifier).drop("text"))
+    shares = [(F.col("memberships")[i] / PART).alias(f"share_{name}") for i, name in enumerate(classifier.domains)]
+    return with_rates(member, classifier.domains, TARGETS).select("doc_id", "n_tokens", *shares, "rate", "copies")
