@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packline.session import work_dir
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 10_000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All (src, dst, hops) pairs where dst is reachable from src, with the fewest hops.
 
     Semi-naive evaluation: each round extends only the pairs found in the
@@ -16,8 +16,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     frontier is joined to the edges on its end node, a hash join whose
     shuffle is keyed by node. Each round's new pairs are written once to the
     shared work folder and the known set is the union of those writes, so
-    the plan does not grow with the number of rounds and nothing is
-    rewritten. A node is never paired with itself, even on a cycle.
+    nothing is rewritten; the plan gains one scan per round. A node is never paired with itself, even on a cycle.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -28,8 +27,6 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     rounds = 1
     while not frontier.isEmpty():
         rounds += 1
-        if rounds > max_rounds:
-            raise ValueError("closure did not converge")
         # The frontier is renamed so the join never pairs columns that share
         # an attribute id (every part descends from ``e``).
         ends = frontier.select(F.col("a").alias("_fa"), F.col("b").alias("_fb"))
@@ -50,8 +47,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
 
 
-def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst",
-                   max_rounds: int = 10_000) -> DataFrame:
+def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst") -> DataFrame:
     """Every node reachable from a seed node along the edges, with the fewest edges from any seed (seeds at 0).
 
     A breadth-first search over the whole seed set at once: each round joins
@@ -69,8 +65,6 @@ def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src:
     rounds = 0
     while not frontier.isEmpty():
         rounds += 1
-        if rounds > max_rounds:
-            raise ValueError("search did not converge")
         step = frontier.select(F.col("n").alias("_f")).join(e, F.col("_f") == F.col("_a")).select(F.col("_b").alias("n")).distinct()
         seen = parts[0].select("n")
         for part in parts[1:]:

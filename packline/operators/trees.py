@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from packline.session import materialize
 
 
-def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_round: int = 8, max_rounds: int = 1_000) -> DataFrame:
+def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_round: int = 8) -> DataFrame:
     """Depth and root-to-node path of every node of a parent-pointer tree.
 
     A root is a node whose parent is NULL or not a node. Each round moves
@@ -18,6 +18,9 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_roun
     Between rounds the rows are written to the shared work folder, so the
     plan does not grow with the depth of the tree.
 
+    A tree may be of any depth; a cycle, where a node is its own ancestor, is
+    an error.
+
     Returns (``id_col``, depth int, path array<long>) with the path from the
     root down to the node.
     """
@@ -28,7 +31,7 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_roun
         .select("_pid", F.when(F.col("_kid").isNotNull(), F.col("_pp")).alias("_pparent"))
     )
     rows = parents.select(F.col("_pid").alias(id_col), F.col("_pparent").alias("_up"), F.array(F.col("_pid")).alias("path"))
-    for rounds in range(1, max_rounds + 1):
+    while True:
         for _ in range(hops_per_round):
             rows = rows.join(parents, F.col("_up") == F.col("_pid"), "left").select(
                 id_col,
@@ -38,4 +41,5 @@ def ancestor_paths(nodes: DataFrame, id_col: str, parent_col: str, hops_per_roun
         if rows.filter(F.col("_up").isNotNull()).isEmpty():
             return rows.select(id_col, F.size("path").cast("int").alias("depth"), "path")
         rows = materialize(rows)
-    raise ValueError("the tree has a cycle or is deeper than max_rounds * hops_per_round")
+        if not rows.filter(F.array_contains("path", F.col("_up"))).isEmpty():
+            raise ValueError("the tree has a cycle")

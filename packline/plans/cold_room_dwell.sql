@@ -6,21 +6,23 @@ WITH zl AS (
   FROM (SELECT *, CASE WHEN lower(warehouse_name) LIKE '%p2%' THEN 'P2' WHEN lower(warehouse_name) LIKE '%p1%' THEN 'P1' WHEN lower(warehouse_name) LIKE '%p3%' THEN 'P3' END AS plant FROM locations)
 ), lines AS (
   SELECT DISTINCT ON (move_line_id) * FROM stock_moves WHERE pallet_id IS NOT NULL AND location_id IS NOT NULL
-), stays AS (
-  SELECT l.pallet_id, l.location_id,
-         min(CASE WHEN l.direction = 0 THEN l.moved_at END) AS entered_at,
-         max(CASE WHEN l.direction = 1 THEN l.moved_at END) AS left_at,
-         sum(CASE l.direction WHEN 0 THEN l.quantity WHEN 1 THEN -l.quantity ELSE 0 END) AS balance
+), running AS (
+  SELECT l.*, CASE l.direction WHEN 0 THEN l.quantity WHEN 1 THEN -l.quantity ELSE 0 END AS change,
+         sum(CASE l.direction WHEN 0 THEN l.quantity WHEN 1 THEN -l.quantity ELSE 0 END)
+           OVER (PARTITION BY l.pallet_id, l.location_id ORDER BY l.moved_at NULLS FIRST, l.direction NULLS FIRST, l.move_line_id ROWS UNBOUNDED PRECEDING) AS balance
   FROM lines l JOIN articles a ON a.article_id = l.article_id AND a.article_type = 2
-  GROUP BY l.pallet_id, l.location_id
-  HAVING min(CASE WHEN l.direction = 0 THEN l.moved_at END) IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN balance > 0 AND balance - change <= 0 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY pallet_id, location_id ORDER BY moved_at NULLS FIRST, direction NULLS FIRST, move_line_id ROWS UNBOUNDED PRECEDING) AS stay
+  FROM running
+), stays AS (
+  SELECT pallet_id, location_id, stay, min(moved_at) AS entered_at, min(CASE WHEN balance <= 0 THEN moved_at END) AS left_at
+  FROM numbered WHERE stay > 0 GROUP BY pallet_id, location_id, stay
 ), x AS (
-  SELECT s.*, z.zone,
-         CASE WHEN s.balance <= 0 AND s.left_at IS NOT NULL
-              THEN (epoch_us(s.left_at) - epoch_us(s.entered_at)) / 3600000000.0 END AS hours
+  SELECT s.*, z.zone, (epoch_us(s.left_at) - epoch_us(s.entered_at)) / 3600000000.0 AS hours
   FROM stays s JOIN zl z ON z.location_id = s.location_id
   WHERE z.zone LIKE 'CAMARA%'
 )
 SELECT zone, count(DISTINCT location_id) AS rooms, count(*) AS stays, count(DISTINCT pallet_id) AS pallets,
-       count(*) FILTER (WHERE balance > 0) AS open_stays, avg(hours) AS mean_dwell_hours, max(hours) AS max_dwell_hours
+       count(*) FILTER (WHERE left_at IS NULL) AS open_stays, avg(hours) AS mean_dwell_hours, max(hours) AS max_dwell_hours
 FROM x GROUP BY zone

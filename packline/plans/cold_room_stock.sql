@@ -133,6 +133,8 @@ SELECT r.*, bt.brand, p.product_name, p.family_name, p.level2_code, p.level2_nam
   LEFT JOIN grades gr ON gr.article_id = g.article_id
   WHERE g.in_stock AND g.reservation_id IS NOT NULL AND g.shipment_nos IS NULL
     AND (win.ws IS NULL OR (g.built_at >= win.ws AND g.built_at < win.we + 1))
+    AND g.article_id IN (SELECT a.article_id FROM articles a JOIN families f ON f.family_id = a.family_id
+                         JOIN families p ON p.family_id = f.parent_id JOIN families q ON q.family_id = p.parent_id WHERE q.code = '2')
     AND z.location_name IS NOT NULL
     AND NOT (lower(z.location_name) LIKE '%despacho%' OR lower(z.location_name) LIKE '%tunel%' OR lower(z.location_name) LIKE '%packing%')
     AND NOT coalesce(lower(g.product_name) LIKE '%mercado nacional%' OR lower(g.product_name) LIKE '%descarte%'

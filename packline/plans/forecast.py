@@ -9,6 +9,7 @@ size percentages.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,7 +147,7 @@ def forecast_lines(
     """Forecast lines of a season with plant, variety, equivalent boxes, version label and latest flag."""
     lines = records(answer_slots(newest_template_rows(form_answers, template))).withColumn("form_date", F.to_date("recorded_at"))
     lines = lines.filter(date_period("form_date", season_start, season_end))
-    plot = dim(plots.select("plot_id", "estate_code", "variety", "box_factor", "site_id"))
+    plot = dim(plots.select("plot_id", "lot_code", "plot_code", "estate_code", "variety", "box_factor", "site_id"))
     packing = dim(plots.select(F.col("plot_id").alias("packing_plot_id"), F.col("lot_code").alias("plant")))
     out = lines.join(plot, "plot_id").join(packing, "packing_plot_id")
     if site is not None:
@@ -166,7 +167,9 @@ def forecast_lines(
         "pct_cal1",
         "pct_cal2",
         version_label().alias("version_label"),
-        (F.col("harvest_date") == F.max("harvest_date").over(latest)).alias("is_latest"),
+        F.coalesce(F.col("harvest_date") == F.max("harvest_date").over(latest), F.lit(False)).alias("is_latest"),
+        "lot_code",
+        "plot_code",
     )
 
 
@@ -179,14 +182,14 @@ def harvest_forecast(
 ) -> DataFrame:
     """Harvest forecast lines of a season with plant, variety, crates, boxes, shares, version and latest flag."""
     t = Tables(spark, root)
-    return forecast_lines(t.form_answers, t.plots, FORECAST_TEMPLATE, season_start, season_end, site)
+    return forecast_lines(t.form_answers, t.plots, FORECAST_TEMPLATE, season_start, season_end, site).drop("lot_code", "plot_code")
 
 
-def confirmed(lines: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
-    """Confirmed lines summed per harvest day, plant and variety."""
+def confirmed(lines: DataFrame, start: dt.date | None, end: dt.date | None, more: Sequence[str] = ()) -> DataFrame:
+    """Confirmed lines summed per harvest day, plant, variety and the columns in ``more``."""
     return (
         lines.filter((F.col("version_label") == FORECAST_VERSION_LABELS[2]) & date_period("harvest_date", start, end))
-        .groupBy("harvest_date", "plant", "variety")
+        .groupBy("harvest_date", "plant", "variety", *more)
         .agg(
             F.sum("crates").cast("bigint").alias("crates"),
             F.sum("equivalent_boxes").cast("decimal(30,3)").alias("equivalent_boxes"),

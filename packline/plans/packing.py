@@ -60,8 +60,21 @@ def pallet_base_rows(pallet_items: DataFrame, articles: DataFrame) -> DataFrame:
     return typed(pallet_items, articles).filter((F.col("article_type") == ARTICLE_PALLET) & (F.col("quantity") > 0))
 
 
+def items_of_pallets_built(pallet_items: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """All items of the pallets that have an item built in the period, later corrections included.
+
+    The period reaches the scan that finds the pallets, so what follows (latest
+    rows, pallet bases) works on those pallets instead of the whole history.
+    """
+    if start is None and end is None:
+        return pallet_items
+    pallets = pallet_items.filter(period("built_at", start, end)).select(F.col("pallet_id").alias("_built")).distinct()
+    return pallet_items.join(pallets, F.col("pallet_id").eqNullSafe(F.col("_built")), "left_semi")
+
+
 def produced(pallet_items: DataFrame, articles: DataFrame, start, end) -> DataFrame:
     """Latest product row per pallet, batch and article built in the period, with plant and pallet base."""
+    pallet_items = items_of_pallets_built(pallet_items, start, end)
     products = typed(pallet_items, articles).filter(F.col("article_type") == ARTICLE_PRODUCT).drop("article_type")
     latest = latest_items(products).filter(period("built_at", start, end))
     bases = pallet_base_rows(pallet_items, articles).groupBy("pallet_id").agg(F.min("article_id").alias("base_article_id"))

@@ -25,7 +25,7 @@ from packline.operators import first_per_key, sorted_distinct_list
 from packline.plans.catalogue import family_tree_levels
 from packline.plans.common import crop_articles, dim, period
 from packline.plans.ledger import on_hand
-from packline.plans.packing import ITEM_KEY, latest_items, pallet_base_rows, typed
+from packline.plans.packing import ITEM_KEY, items_of_pallets_built, latest_items, pallet_base_rows, typed
 from packline.plans.traceability import matched_transfers
 from packline.sources import Tables
 
@@ -204,7 +204,7 @@ def ledger(
     that key through several source pallets each show it; ``quantity`` is
     the row's own packed or moved kilos.
     """
-    latest = latest_products(pallet_items, articles)
+    latest = latest_products(items_of_pallets_built(pallet_items, start, end), articles)
     rows = made_rows(latest)
     if include_transfers:
         rows = rows.unionByName(moved_rows(stock_moves, pallet_items, latest))

@@ -24,7 +24,7 @@ from packline.plans.forecast import confirmed, forecast_lines
 from packline.plans.packing import packed_products
 from packline.plans.reception import received_lines
 from packline.plans.throughput import hourly_throughput
-from packline.plans.traceability import lot_labels_for
+from packline.plans.traceability import lot_labels_for, origin_links
 from packline.session import materialize
 from packline.sources import Tables
 
@@ -64,9 +64,11 @@ def stage_time_windows(spark: SparkSession, root: str, start: dt.date = DEFAULT_
     return time_windows(t.receptions, t.locations, t.dump_queue, t.pallet_items, start, end)
 
 
-def _totals(rows: DataFrame, stage: str, day: str, kilos: str, boxes, first: str, last: str) -> DataFrame:
+def _totals(rows: DataFrame, stage: str, day: str, kilos: str, boxes: str | None, first: str, last: str) -> DataFrame:
+    """Sums per plant and day; without a boxes column, boxes are the kilos' equivalent."""
+    boxes_sum = F.sum(kilos) / F.lit(Decimal(KG_PER_BOX)) if boxes is None else F.sum(boxes)
     agg = rows.groupBy("plant", F.col(day).alias("day")).agg(
-        F.sum(kilos).alias("_kg"), F.sum(boxes).alias("_bx"), F.min(first).alias("first_at"), F.max(last).alias("last_at")
+        F.sum(kilos).alias("_kg"), boxes_sum.alias("_bx"), F.min(first).alias("first_at"), F.max(last).alias("last_at")
     )
     return agg.select(F.lit(stage).alias("stage"), "plant", "day", whole("_kg").alias("kilos"), whole("_bx").alias("boxes"), "first_at", "last_at")
 
@@ -77,11 +79,10 @@ def stage_totals(receptions, locations, dump_queue, pallet_items, reservations,
     dump = tipped_rows(dump_queue, start, end).withColumn("_day", F.to_date("started_at"))
     items = pallet_items.filter(built_for_days("built_at", start, end))
     pack = packed_products(items, reservations, articles, families).filter(date_period("process_day", start, end))
-    pack = pack.withColumn("_eqv", F.col("quantity") / F.lit(Decimal(KG_PER_BOX)))
     return (
         _totals(rec, "RECEPCION", "_day", "net_kg", "boxes", "created_at", "created_at")
         .unionByName(_totals(dump, "VOLCADO", "_day", "quantity", "boxes", "started_at", "ended_at"))
-        .unionByName(_totals(pack, "CONFECCION", "process_day", "quantity", "_eqv", "built_at", "built_at"))
+        .unionByName(_totals(pack, "CONFECCION", "process_day", "quantity", None, "built_at", "built_at"))
     )
 
 
@@ -128,9 +129,10 @@ def conform(df: DataFrame, section: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _with_windows(daily: DataFrame, windows: DataFrame, stage: str) -> DataFrame:
-    w = windows.filter(F.col("stage") == stage).select("plant", F.col("day").alias("process_day"), "first_at", "last_at")
-    return daily.join(w, ["plant", "process_day"], "left")
+def _with_span(daily: DataFrame, rows: DataFrame, first: str, last: str) -> DataFrame:
+    """Adds the first and last activity of each plant and day, taken from the section's own rows."""
+    span = rows.groupBy("plant", "process_day").agg(F.min(first).alias("first_at"), F.max(last).alias("last_at"))
+    return daily.join(span, ["plant", "process_day"], "left")
 
 
 def report(
@@ -148,7 +150,6 @@ def report(
     harvest = batch_attributes_of(t.batches.select("batch_id", "attrs")).select("batch_id", "harvest_date")
     plots = dim(t.plots.select("plot_id", "lot_code", "plot_code", "lot_description", "variety"))
     fam_names = dim(t.articles.select("article_id", "name", "family_id").join(dim(t.families.select("family_id", F.col("name").alias("family_name"))), "family_id", "left"))
-    windows = time_windows(t.receptions, t.locations, t.dump_queue, t.pallet_items, start, end)
 
     rec = (
         received_lines(t.receptions, t.locations, start, end)
@@ -188,11 +189,17 @@ def report(
     labels = lot_labels_for(packed, t.pallet_items, t.batches, t.plots).select(
         "batch_id", F.col("varieties").alias("variety"), F.col("lot_codes").alias("lot"), F.col("plot_codes").alias("plot_lot")
     )
+    harvested = origin_links(t.pallet_items.join(packed.select("batch_id").distinct(), "batch_id", "left_semi")).select("batch_id", "origin_batch_id")
+    harvested = (
+        harvested.distinct().join(harvest.withColumnRenamed("batch_id", "origin_batch_id"), "origin_batch_id")
+        .groupBy("batch_id").agg(F.min("harvest_date").alias("harvest_date"))
+    )
     pack = (
         packed
         .join(labels, "batch_id", "left")
+        .join(harvested, "batch_id", "left")
         .join(dim(grades(t.articles)), "article_id", "left")
-        .select("plant", F.lit(None).cast("date").alias("harvest_date"), "process_day", "variety", "lot", "plot_lot",
+        .select("plant", "harvest_date", "process_day", "variety", "lot", "plot_lot",
                 "category", "size", "family_name", "quantity", "boxes", "built_at")
     )
     pack = materialize(pack)
@@ -201,9 +208,10 @@ def report(
         whole(F.sum("quantity") / F.lit(Decimal(KG_PER_BOX))).alias("boxes"), whole(F.sum("quantity")).alias("kilos")
     )
 
-    forecast = confirmed(forecast_lines(t.form_answers, t.plots, template, season_start, season_end, site), start, end)
+    lines = forecast_lines(t.form_answers, t.plots, template, season_start, season_end, site)
+    forecast = confirmed(lines, start, end, ["lot_code", "plot_code"])
     prev = forecast.select(
-        "plant", "harvest_date", "variety", F.col("variety").alias("family_name"),
+        "plant", "harvest_date", "variety", F.col("lot_code").alias("lot"), F.col("plot_code").alias("plot_lot"), F.col("variety").alias("family_name"),
         whole("crates").alias("boxes"), whole("equivalent_boxes").alias("kilos"),
     )
 
@@ -214,9 +222,9 @@ def report(
         ).withColumn("first_at", F.lit(None).cast("timestamp_ntz"))
 
     sections = [
-        conform(_with_windows(rec_daily, windows, "RECEPCION").withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "RECEPCION"),
-        conform(_with_windows(dump_daily, windows, "VOLCADO").withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "VOLCADO"),
-        conform(_with_windows(pack_daily, windows, "CONFECCION"), "CONFECCION"),
+        conform(_with_span(rec_daily, rec, "created_at", "created_at").withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "RECEPCION"),
+        conform(_with_span(dump_daily, dump, "started_at", "ended_at").withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "VOLCADO"),
+        conform(_with_span(pack_daily, pack, "built_at", "built_at"), "CONFECCION"),
         conform(prev.withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "PREV_DIA"),
         conform(hourly(rec, "process_day", "created_at", "net_kg", "created_at", "created_at", None, keys).withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "HR_REP"),
         conform(hourly(dump, "process_day", "started_at", "quantity", "started_at", "ended_at", 0, keys).withColumn("category", F.lit("S/C")).withColumn("size", F.lit("S/C")), "HR_VOL"),

@@ -38,7 +38,7 @@ hdr AS (
 ),
 fl AS (
   SELECT r.record_id, r.group_code, r.slot, CAST(r.recorded_at AS DATE) AS form_date, r.harvest_date, k.lot_code AS plant,
-         p.estate_code, p.variety, r.crates, CAST(r.crates * p.box_factor AS DECIMAL(20,3)) AS equivalent_boxes,
+         p.estate_code, p.variety, p.lot_code, p.plot_code, r.crates, CAST(r.crates * p.box_factor AS DECIMAL(20,3)) AS equivalent_boxes,
          r.pct_cal1, r.pct_cal2, r.version,
          CASE r.version WHEN 1 THEN 'Proyeccion' WHEN 2 THEN 'Confirmacion' WHEN 3 THEN 'Actualizacion'
               ELSE CAST(r.version AS VARCHAR) END AS version_label
@@ -57,18 +57,6 @@ crop AS (
 ), wh AS (SELECT warehouse_id, min(warehouse_name) AS warehouse_name FROM locations GROUP BY warehouse_id
 ), fam AS (
   SELECT a.article_id, a.name, f.name AS family_name FROM articles a LEFT JOIN families f ON f.family_id = a.family_id
-), win AS (
-  SELECT 'RECEPCION' AS stage, CASE WHEN lower(w.warehouse_name) LIKE '%p2%' THEN 'P2' WHEN lower(w.warehouse_name) LIKE '%p1%' THEN 'P1' WHEN lower(w.warehouse_name) LIKE '%p3%' THEN 'P3' END AS plant, CAST(r.doc_date AS DATE) AS day,
-         min(r.created_at) AS first_at, max(r.created_at) AS last_at
-  FROM receptions r LEFT JOIN wh w ON w.warehouse_id = r.warehouse_id
-  WHERE r.doc_date >= TIMESTAMP '2026-01-21' AND r.doc_date < TIMESTAMP '2026-01-22' GROUP BY ALL
-  UNION ALL
-  SELECT 'VOLCADO', CASE WHEN lower(line_code) LIKE '%p1%' THEN 'P1' WHEN lower(line_code) LIKE '%p2%' THEN 'P2' WHEN lower(line_code) LIKE '%p3%' THEN 'P3' END, CAST(started_at AS DATE), min(started_at), max(ended_at)
-  FROM dump_queue WHERE started_at >= TIMESTAMP '2026-01-21' AND started_at < TIMESTAMP '2026-01-22' GROUP BY ALL
-  UNION ALL
-  SELECT 'CONFECCION', plant, day, min(built_at), max(built_at)
-  FROM (SELECT CASE WHEN lower(line_code) LIKE '%p1%' THEN 'P1' WHEN lower(line_code) LIKE '%p2%' THEN 'P2' WHEN lower(line_code) LIKE '%p3%' THEN 'P3' END AS plant, CASE WHEN CAST(built_at AS TIME) < TIME '06:00:00' THEN CAST(built_at AS DATE) - 1 ELSE CAST(built_at AS DATE) END AS day, built_at FROM pallet_items)
-  WHERE day = DATE '2026-01-21' GROUP BY ALL
 ), rec AS (
   SELECT CASE WHEN lower(w.warehouse_name) LIKE '%p2%' THEN 'P2' WHEN lower(w.warehouse_name) LIKE '%p1%' THEN 'P1' WHEN lower(w.warehouse_name) LIKE '%p3%' THEN 'P3' END AS plant, h.harvest_date, CAST(r.doc_date AS DATE) AS process_day,
          p.lot_description AS variety, p.lot_code AS lot, p.plot_code AS plot_lot, fa.name AS family_name,
@@ -99,22 +87,31 @@ crop AS (
          string_agg(DISTINCT pl.plot_code, ';' ORDER BY pl.plot_code) AS plot_lot
   FROM origin_pairs pr JOIN batches b ON b.batch_id = pr.origin_batch_id JOIN plots pl ON pl.plot_id = b.plot_id
   GROUP BY pr.batch_id
+), origin_harvest AS (
+  SELECT pr.batch_id, min(h.harvest_date) AS harvest_date FROM origin_pairs pr JOIN harvest h ON h.batch_id = pr.origin_batch_id GROUP BY pr.batch_id
 ), grades AS (
   SELECT article_id,
          CASE WHEN len(u) >= 1 THEN coalesce(u[1].value, '') END AS category,
          CASE WHEN len(u) >= 2 THEN coalesce(u[2].value, '') END AS size
   FROM (SELECT a.article_id, list_sort(list_filter(a.traits, lambda x: x.dated_at IS NULL)) AS u FROM articles a WHERE a.article_type = 2)
 ), pack AS (
-  SELECT CASE WHEN lower(i.line_code) LIKE '%p1%' THEN 'P1' WHEN lower(i.line_code) LIKE '%p2%' THEN 'P2' WHEN lower(i.line_code) LIKE '%p3%' THEN 'P3' END AS plant, CAST(NULL AS DATE) AS harvest_date, CASE WHEN CAST(i.built_at AS TIME) < TIME '06:00:00' THEN CAST(i.built_at AS DATE) - 1 ELSE CAST(i.built_at AS DATE) END AS process_day,
+  SELECT CASE WHEN lower(i.line_code) LIKE '%p1%' THEN 'P1' WHEN lower(i.line_code) LIKE '%p2%' THEN 'P2' WHEN lower(i.line_code) LIKE '%p3%' THEN 'P3' END AS plant, oh.harvest_date, CASE WHEN CAST(i.built_at AS TIME) < TIME '06:00:00' THEN CAST(i.built_at AS DATE) - 1 ELSE CAST(i.built_at AS DATE) END AS process_day,
          lb.variety, lb.lot, lb.plot_lot, gr.category, gr.size, fa.family_name, i.quantity, i.boxes, i.built_at
   FROM pallet_items i
   JOIN articles a ON a.article_id = i.article_id AND a.article_type = 2
   LEFT JOIN fam fa ON fa.article_id = i.article_id
   LEFT JOIN labels lb ON lb.batch_id = i.batch_id
+  LEFT JOIN origin_harvest oh ON oh.batch_id = i.batch_id
   LEFT JOIN grades gr ON gr.article_id = i.article_id
   WHERE i.article_id IN (SELECT article_id FROM crop)
     AND i.item_id IN (SELECT item_id FROM reservations WHERE kind = 1)
     AND CASE WHEN CAST(i.built_at AS TIME) < TIME '06:00:00' THEN CAST(i.built_at AS DATE) - 1 ELSE CAST(i.built_at AS DATE) END = DATE '2026-01-21'
+), win AS (
+  SELECT 'RECEPCION' AS stage, plant, process_day AS day, min(created_at) AS first_at, max(created_at) AS last_at FROM rec GROUP BY ALL
+  UNION ALL
+  SELECT 'VOLCADO', plant, process_day, min(started_at), max(ended_at) FROM dmp GROUP BY ALL
+  UNION ALL
+  SELECT 'CONFECCION', plant, process_day, min(built_at), max(built_at) FROM pack GROUP BY ALL
 ), rec_daily AS (
   SELECT plant, process_day, harvest_date, variety, lot, plot_lot, family_name, round(sum(boxes), 0) AS boxes, round(sum(net_kg), 0) AS kilos
   FROM rec GROUP BY ALL
@@ -126,10 +123,10 @@ crop AS (
          round(CAST(sum(quantity) AS DECIMAL(38,10)) / 8.2, 0) AS boxes, round(sum(quantity), 0) AS kilos
   FROM pack GROUP BY ALL
 ), prev AS (
-  SELECT plant, harvest_date, variety, variety AS family_name, round(sum(crates), 0) AS boxes,
+  SELECT plant, harvest_date, variety, lot_code, plot_code, variety AS family_name, round(sum(crates), 0) AS boxes,
          round(sum(equivalent_boxes), 0) AS kilos
   FROM fl WHERE version_label = 'Confirmacion' AND harvest_date = DATE '2026-01-21'
-  GROUP BY harvest_date, plant, variety
+  GROUP BY harvest_date, plant, variety, lot_code, plot_code
 ), hr_rep_g AS (
   SELECT plant, process_day, harvest_date, variety, lot, plot_lot, family_name, date_trunc('hour', created_at) AS hour, sum(net_kg) AS kg, sum(boxes) AS bx,
          min(created_at) AS t0, max(created_at) AS t1
@@ -187,7 +184,7 @@ SELECT 'VOLCADO' AS section, CAST(d.plant AS VARCHAR) AS plant, CAST(harvest_dat
 UNION ALL
 SELECT 'CONFECCION' AS section, CAST(d.plant AS VARCHAR) AS plant, CAST(harvest_date AS DATE) AS harvest_date, CAST(d.process_day AS DATE) AS process_day, CAST(variety AS VARCHAR) AS variety, CAST(lot AS VARCHAR) AS lot, CAST(plot_lot AS VARCHAR) AS plot_lot, CAST(category AS VARCHAR) AS category, CAST(size AS VARCHAR) AS size, CAST(family_name AS VARCHAR) AS family_name, CAST(boxes AS DECIMAL(18,0)) AS boxes, CAST(kilos AS DECIMAL(18,0)) AS kilos, CAST(first_at AS TIMESTAMP) AS first_at, CAST(last_at AS TIMESTAMP) AS last_at, CAST(NULL AS TIMESTAMP) AS hour, CAST(NULL AS INTEGER) AS span_minutes, CAST(NULL AS DECIMAL(18,0)) AS kg_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_kg, CAST(NULL AS DECIMAL(18,0)) AS boxes_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_boxes FROM pack_daily d LEFT JOIN win w ON w.stage = 'CONFECCION' AND w.plant = d.plant AND w.day = d.process_day
 UNION ALL
-SELECT 'PREV_DIA' AS section, CAST(plant AS VARCHAR) AS plant, CAST(harvest_date AS DATE) AS harvest_date, CAST(NULL AS DATE) AS process_day, CAST(variety AS VARCHAR) AS variety, CAST(NULL AS VARCHAR) AS lot, CAST(NULL AS VARCHAR) AS plot_lot, CAST('S/C' AS VARCHAR) AS category, CAST('S/C' AS VARCHAR) AS size, CAST(family_name AS VARCHAR) AS family_name, CAST(boxes AS DECIMAL(18,0)) AS boxes, CAST(kilos AS DECIMAL(18,0)) AS kilos, CAST(NULL AS TIMESTAMP) AS first_at, CAST(NULL AS TIMESTAMP) AS last_at, CAST(NULL AS TIMESTAMP) AS hour, CAST(NULL AS INTEGER) AS span_minutes, CAST(NULL AS DECIMAL(18,0)) AS kg_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_kg, CAST(NULL AS DECIMAL(18,0)) AS boxes_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_boxes FROM prev
+SELECT 'PREV_DIA' AS section, CAST(plant AS VARCHAR) AS plant, CAST(harvest_date AS DATE) AS harvest_date, CAST(NULL AS DATE) AS process_day, CAST(variety AS VARCHAR) AS variety, CAST(lot_code AS VARCHAR) AS lot, CAST(plot_code AS VARCHAR) AS plot_lot, CAST('S/C' AS VARCHAR) AS category, CAST('S/C' AS VARCHAR) AS size, CAST(family_name AS VARCHAR) AS family_name, CAST(boxes AS DECIMAL(18,0)) AS boxes, CAST(kilos AS DECIMAL(18,0)) AS kilos, CAST(NULL AS TIMESTAMP) AS first_at, CAST(NULL AS TIMESTAMP) AS last_at, CAST(NULL AS TIMESTAMP) AS hour, CAST(NULL AS INTEGER) AS span_minutes, CAST(NULL AS DECIMAL(18,0)) AS kg_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_kg, CAST(NULL AS DECIMAL(18,0)) AS boxes_hour, CAST(NULL AS DECIMAL(18,0)) AS rate_boxes FROM prev
 UNION ALL
 SELECT 'HR_REP' AS section, CAST(plant AS VARCHAR) AS plant, CAST(harvest_date AS DATE) AS harvest_date, CAST(process_day AS DATE) AS process_day, CAST(variety AS VARCHAR) AS variety, CAST(lot AS VARCHAR) AS lot, CAST(plot_lot AS VARCHAR) AS plot_lot, CAST('S/C' AS VARCHAR) AS category, CAST('S/C' AS VARCHAR) AS size, CAST(family_name AS VARCHAR) AS family_name, CAST(boxes AS DECIMAL(18,0)) AS boxes, CAST(kilos AS DECIMAL(18,0)) AS kilos, CAST(NULL AS TIMESTAMP) AS first_at, CAST(NULL AS TIMESTAMP) AS last_at, CAST(hour AS TIMESTAMP) AS hour, CAST(span_minutes AS INTEGER) AS span_minutes, CAST(kg_hour AS DECIMAL(18,0)) AS kg_hour, CAST(rate_kg AS DECIMAL(18,0)) AS rate_kg, CAST(boxes_hour AS DECIMAL(18,0)) AS boxes_hour, CAST(rate_boxes AS DECIMAL(18,0)) AS rate_boxes FROM hr_rep
 UNION ALL

@@ -1,13 +1,13 @@
 """Keeping a keyed table current by merging daily arrivals (upserts).
 
-The table is stored as snapshot versions ``<table_dir>/day=<yyyy-mm-dd>.<run>``,
-each the full table after merging every arrival day up to that one (a new
-folder per run, so nothing stored is ever overwritten or removed); the
-newest version's day is the last merged day, so a restarted run resumes
-after it and a rerun of a merged day changes nothing. Pending days are
-merged in one job: ordering by arrival day (then by the caller's order
-columns) and keeping the last row per key gives the same table as merging
-the days one by one, at the cost of one pass instead of one per day.
+The table is stored as snapshot versions
+``<table_dir>/day=<yyyy-mm-dd>.<version>.<run>``, each the full table after a
+merge (a new folder per run, so nothing stored is ever overwritten or
+removed). A version is named after the latest arrival day merged so far, from
+which a caller can resume; every delivered row is merged, whatever its day, so
+the second part of a day and late days count, and a repeated day changes
+nothing. Each stored row keeps its arrival day, which decides between rows
+that the caller's order columns leave equal.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from packline.operators import latest_per_key
 
+# The stored column that holds each row's arrival day.
+ARRIVED = "_arrived_on"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -48,7 +51,7 @@ def last_merged_day(spark: SparkSession, table_dir: str) -> dt.date | None:
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     days = merged_days(spark, table_dir)
-    return spark.read.parquet(days[-1][1]) if days else None
+    return spark.read.parquet(days[-1][1]).drop(ARRIVED) if days else None
 
 
 def merge_arrivals(
@@ -60,36 +63,31 @@ def merge_arrivals(
     order: Sequence[str] = (),
     through: dt.date | None = None,
 ) -> DataFrame:
-    """Upserts the arrival days after the last merged day (up to ``through``) and returns the table.
+    """Upserts all ``arrivals`` (up to the day ``through``) and returns the table.
 
     ``arrivals`` holds every arriving row with its arrival day in ``day_col``.
     Within the merge, a row replaces the stored row of its key when it is
     larger in ``order`` (for example a later ``logged_at``), or equal there
     and arrived on the same or a later day; with no ``order`` the latest
-    arrival wins.
+    arrival wins. ``last_merged_day`` tells from which day on a caller has to
+    deliver again after a restart.
     The new snapshot is written before it becomes the current version.
     """
     columns = [c for c in arrivals.columns if c != day_col]
-    last = last_merged_day(spark, table_dir)
-    pending = arrivals
-    if last is not None:
-        pending = pending.filter(F.col(day_col) > F.lit(last))
-    if through is not None:
-        pending = pending.filter(F.col(day_col) <= F.lit(through))
+    versions = merged_days(spark, table_dir)
+    pending = arrivals if through is None else arrivals.filter(F.col(day_col) <= F.lit(through))
     newest = pending.agg(F.max(day_col)).first()[0]
-    current = current_table(spark, table_dir)
     if newest is None:
-        if current is None:
-            return spark.createDataFrame([], arrivals.select(*columns).schema)
-        return current
-    stored = None if current is None else current.select(*columns).withColumn("_day", F.lit(last))
-    incoming = pending.select(*columns, F.col(day_col).cast("date").alias("_day"))
-    both = incoming if stored is None else stored.unionByName(incoming)
+        return spark.createDataFrame([], arrivals.select(*columns).schema) if not versions else current_table(spark, table_dir)
+    both = pending.select(*columns, F.col(day_col).cast("date").alias(ARRIVED))
+    if versions:
+        both = spark.read.parquet(versions[-1][1]).select(*columns, ARRIVED).unionByName(both)
+        newest = max(newest, versions[-1][0])
     rest = [c for c in columns if c not in key and c not in order]
-    merged = latest_per_key(both, list(key), [*order, "_day", *rest]).select(*columns)
-    target = f"{table_dir.rstrip('/')}/day={newest.isoformat()}.{uuid.uuid4().hex[:12]}"
+    merged = latest_per_key(both, list(key), [*order, ARRIVED, *rest]).select(*columns, ARRIVED)
+    target = f"{table_dir.rstrip('/')}/day={newest.isoformat()}.{len(versions):06d}.{uuid.uuid4().hex[:12]}"
     merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return current_table(spark, table_dir)
 
 
 def merge_stock_move_days(

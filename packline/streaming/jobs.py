@@ -8,11 +8,7 @@ and a ``read_*`` function that returns the current result from the log.
 Repeats are removed with ``dropDuplicates`` on the line id across the whole
 stream, so the state holds every id seen; that state is spread over the
 shuffle partitions and kept in RocksDB on disk, not in executor memory.
-No watermark is set by default, because late rows must still change their
-group. Where copies are known to arrive within a bounded delay, passing
-``dedupe_within`` (for example ``"14 days"``) de-duplicates within a
-watermark on the arrival-time column instead, which bounds that state; rows
-later than the horizon are then dropped.
+No watermark is set, because late rows must still change their group.
 """
 
 from __future__ import annotations
@@ -48,18 +44,9 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     return reader.parquet(source_dir)
 
 
-def _once(rows: DataFrame, key: str, event_col: str, dedupe_within: str | None) -> DataFrame:
-    """Each ``key`` once: over the whole stream, or within a watermark of ``dedupe_within`` on ``event_col``."""
-    if dedupe_within is None:
-        return rows.dropDuplicates([key])
-    # Watermarks need a zoned timestamp; only the relative delay matters here.
-    timed = rows.withColumn("_event", F.col(event_col).cast("timestamp"))
-    return timed.withWatermark("_event", dedupe_within).dropDuplicatesWithinWatermark([key]).drop("_event")
-
-
-def dump_hourly(dump_queue: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def dump_hourly(dump_queue: DataFrame) -> DataFrame:
     """Kilos, distinct entries and boxes tipped per plant and clock hour; each queue id once."""
-    started = _once(dump_queue.filter(F.col("started_at").isNotNull()), "queue_id", "queued_at", dedupe_within)
+    started = dump_queue.filter(F.col("started_at").isNotNull()).dropDuplicates(["queue_id"])
     return started.groupBy(
         plant_of("line_code", LINE_PLANT_ORDER).alias("plant"), floor_hour("started_at").alias("hour")
     ).agg(
@@ -69,9 +56,9 @@ def dump_hourly(dump_queue: DataFrame, dedupe_within: str | None = None) -> Data
     )
 
 
-def stock_on_hand(stock_moves: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def stock_on_hand(stock_moves: DataFrame) -> DataFrame:
     """Running balance and last movement time per pallet, batch and article; each line id once."""
-    lines = _once(stock_moves.filter(F.col("pallet_id").isNotNull()), "move_line_id", "logged_at", dedupe_within)
+    lines = stock_moves.filter(F.col("pallet_id").isNotNull()).dropDuplicates(["move_line_id"])
     signed = (
         F.when(F.col("direction") == DIRECTION_IN, F.col("quantity"))
         .when(F.col("direction") == DIRECTION_OUT, -F.col("quantity"))
@@ -82,7 +69,7 @@ def stock_on_hand(stock_moves: DataFrame, dedupe_within: str | None = None) -> D
     )
 
 
-def reception_plant_day(receptions: DataFrame, locations: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def reception_plant_day(receptions: DataFrame, locations: DataFrame) -> DataFrame:
     """Fruit received per plant and day; each reception line once.
 
     The plant comes from the warehouse name, through a broadcast of the
@@ -92,7 +79,7 @@ def reception_plant_day(receptions: DataFrame, locations: DataFrame, dedupe_with
     plants = dim(
         warehouses(locations).select("warehouse_id", plant_of("warehouse_name", WAREHOUSE_PLANT_ORDER).alias("plant"))
     )
-    lines = _once(receptions, "reception_line_id", "created_at", dedupe_within).join(plants, "warehouse_id", "left")
+    lines = receptions.dropDuplicates(["reception_line_id"]).join(plants, "warehouse_id", "left")
     return lines.groupBy("plant", F.to_date("doc_date").alias("day")).agg(
         F.sum("net_kg").cast("decimal(22,3)").alias("net_kg"),
         F.sum("boxes").cast("bigint").alias("boxes"),
@@ -119,21 +106,21 @@ def _start(updates: DataFrame, checkpoint_dir: str, log_dir: str, name: str, ava
     return writer.start()
 
 
-def start_dump_hourly(spark, source_dir, checkpoint_dir, log_dir, files_per_batch=None, available_now=True, dedupe_within=None) -> StreamingQuery:
+def start_dump_hourly(spark, source_dir, checkpoint_dir, log_dir, files_per_batch=None, available_now=True) -> StreamingQuery:
     """Runs the tipped-kilos stream over the dump queue files in ``source_dir``."""
-    updates = dump_hourly(read_stream(spark, source_dir, "dump_queue", files_per_batch), dedupe_within)
+    updates = dump_hourly(read_stream(spark, source_dir, "dump_queue", files_per_batch))
     return _start(updates, checkpoint_dir, log_dir, "dump_hourly", available_now)
 
 
-def start_stock_on_hand(spark, source_dir, checkpoint_dir, log_dir, files_per_batch=None, available_now=True, dedupe_within=None) -> StreamingQuery:
+def start_stock_on_hand(spark, source_dir, checkpoint_dir, log_dir, files_per_batch=None, available_now=True) -> StreamingQuery:
     """Runs the running-stock stream over the movement line files in ``source_dir``."""
-    updates = stock_on_hand(read_stream(spark, source_dir, "stock_moves", files_per_batch), dedupe_within)
+    updates = stock_on_hand(read_stream(spark, source_dir, "stock_moves", files_per_batch))
     return _start(updates, checkpoint_dir, log_dir, "stock_on_hand", available_now)
 
 
-def start_reception_plant_day(spark, source_dir, locations: DataFrame, checkpoint_dir, log_dir, files_per_batch=None, available_now=True, dedupe_within=None) -> StreamingQuery:
+def start_reception_plant_day(spark, source_dir, locations: DataFrame, checkpoint_dir, log_dir, files_per_batch=None, available_now=True) -> StreamingQuery:
     """Runs the receptions stream over the reception line files in ``source_dir``."""
-    updates = reception_plant_day(read_stream(spark, source_dir, "receptions", files_per_batch), locations, dedupe_within)
+    updates = reception_plant_day(read_stream(spark, source_dir, "receptions", files_per_batch), locations)
     return _start(updates, checkpoint_dir, log_dir, "reception_plant_day", available_now)
 
 

@@ -67,16 +67,3 @@ def test_stock_stream_drops_keys_back_to_zero(spark):
     start_stock_on_hand(spark, landing, ckpt, log).awaitTermination()
     got = [(r.pallet_id, r.balance) for r in read_stock_on_hand(spark, log).collect()]
     assert got == [(11, Decimal("4.000"))]
-
-
-def test_bounded_dedupe_counts_copies_once(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
-    landing, ckpt, log = (os.path.join(base, p) for p in ("in", "ckpt", "log"))
-    # Made-up queue entries: entry 1 is re-sent a day later, well within the horizon.
-    _queue(spark, [_entry(1, ts("2026-01-21 08:10:00"), 100.0), _entry(2, ts("2026-01-21 08:20:00"), 40.0)]).write.parquet(
-        landing, mode="append")
-    start_dump_hourly(spark, landing, ckpt, log, dedupe_within="14 days").awaitTermination()
-    _queue(spark, [dict(_entry(1, ts("2026-01-21 08:10:00"), 100.0))]).write.parquet(landing, mode="append")
-    start_dump_hourly(spark, landing, ckpt, log, dedupe_within="14 days").awaitTermination()
-    got = {(r.plant, r.hour.hour): (r.kilos, r.entries) for r in read_dump_hourly(spark, log).collect()}
-    assert got == {("P1", 8): (Decimal("140.000"), 2)}
