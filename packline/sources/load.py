@@ -3,8 +3,8 @@
 Each raw table is read with its declared schema (a file whose columns or
 types differ is rejected before any row is read), exact repeats are
 collapsed, and rows without a key are set aside with a reason. Clean tables
-are written as Parquet; the movement ledger is partitioned by day so that
-date filters prune whole folders.
+are written as Parquet; the movement ledger is partitioned by day, so a reader
+that filters on ``move_day`` skips whole folders.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packline.config import VALID_DOC_TYPES
 from packline.operators import latest_per_key
-from packline.session import new_job_dir
+from packline.session import materialize, new_job_dir
 from packline.sources.tables import TABLES, read_table, table_path
 
 COUNT_SCHEMA = "table_name string, rows_read bigint, rows_repeated bigint, rows_quarantined bigint, rows_written bigint"
@@ -57,24 +56,21 @@ def load_table(spark: SparkSession, root: str, name: str, out_dir: str) -> tuple
     df = read_table(spark, root, name)
     cols = df.columns
     key = cols[0]
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = grouped.filter(F.col(key).isNotNull()).select(*cols)
-        writer = clean.write.mode("errorifexists")
-        if name == "stock_moves":
-            writer = by_day(clean).write.mode("errorifexists").partitionBy("move_day")
-        writer.parquet(table_path(os.path.join(out_dir, "clean"), name))
-        quarantined = grouped.filter(F.col(key).isNull()).select(
-            *cols, F.lit(f"missing_{key}").alias("reason"), "_copies"
-        )
-        quarantined.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine", name))
-        c = grouped.agg(
-            F.sum("_copies").alias("read"),
-            F.sum(F.col("_copies") - 1).alias("repeated"),
-            F.count(F.when(F.col(key).isNull(), 1)).alias("quarantined"),
-        ).first()
-    finally:
-        grouped.unpersist()
+    grouped = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    clean = grouped.filter(F.col(key).isNotNull()).select(*cols)
+    writer = clean.write.mode("errorifexists")
+    if name == "stock_moves":
+        writer = by_day(clean).write.mode("errorifexists").partitionBy("move_day")
+    writer.parquet(table_path(os.path.join(out_dir, "clean"), name))
+    quarantined = grouped.filter(F.col(key).isNull()).select(
+        *cols, F.lit(f"missing_{key}").alias("reason"), "_copies"
+    )
+    quarantined.write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine", name))
+    c = grouped.agg(
+        F.sum("_copies").alias("read"),
+        F.sum(F.col("_copies") - 1).alias("repeated"),
+        F.count(F.when(F.col(key).isNull(), 1)).alias("quarantined"),
+    ).first()
     read, repeated, quarantined_n = int(c["read"] or 0), int(c["repeated"] or 0), int(c["quarantined"] or 0)
     return (name, read, repeated, quarantined_n, read - repeated - quarantined_n)
 
@@ -151,28 +147,25 @@ def clean_stock_moves(spark: SparkSession, root: str, out_dir: str | None = None
     """Validates raw movement lines and publishes a clean movement table, day-partitioned.
 
     The raw table is read once: its distinct rows, with their number of
-    copies and reason, are kept on the executors, and the quarantine, the
+    copies and reason, are written once to the shared folder, and the quarantine, the
     clean table and the counts (lines read, repeated, invalid, superseded
     and written, under ``out_dir``/counts) are all derived from them.
     """
     out_dir = out_dir or new_job_dir(spark, "clean_stock_moves")
     raw = read_table(spark, root, "stock_moves")
-    grouped = distinct_with_reason(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        grouped.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
-        clean_path = os.path.join(out_dir, "stock_moves")
-        clean = clean_lines(grouped, raw.columns)
-        by_day(clean).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
-        valid = F.col("reason").isNull()
-        c = grouped.agg(
-            F.sum("copies").alias("read"),
-            F.sum(F.when(valid, F.col("copies") - 1).otherwise(0)).alias("repeated"),
-            F.sum(F.when(~valid, F.col("copies")).otherwise(0)).alias("invalid"),
-            F.count(F.when(valid, 1)).alias("distinct_valid"),
-            F.count_distinct(F.when(valid, F.col("move_line_id"))).alias("written"),
-        ).first()
-    finally:
-        grouped.unpersist()
+    grouped = materialize(distinct_with_reason(raw))
+    grouped.filter(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    clean_path = os.path.join(out_dir, "stock_moves")
+    clean = clean_lines(grouped, raw.columns)
+    by_day(clean).write.mode("errorifexists").partitionBy("move_day").parquet(clean_path)
+    valid = F.col("reason").isNull()
+    c = grouped.agg(
+        F.sum("copies").alias("read"),
+        F.sum(F.when(valid, F.col("copies") - 1).otherwise(0)).alias("repeated"),
+        F.sum(F.when(~valid, F.col("copies")).otherwise(0)).alias("invalid"),
+        F.count(F.when(valid, 1)).alias("distinct_valid"),
+        F.count_distinct(F.when(valid, F.col("move_line_id"))).alias("written"),
+    ).first()
     counts = [("read", c["read"]), ("repeated", c["repeated"]), ("invalid", c["invalid"]),
               ("superseded", c["distinct_valid"] - c["written"]), ("written", c["written"])]
     spark.createDataFrame([(k, int(v or 0)) for k, v in counts], "count_name string, lines bigint").write.mode(

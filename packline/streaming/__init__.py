@@ -16,7 +16,7 @@ from packline.streaming.jobs import (
     read_dump_hourly,
     read_reception_plant_day,
     read_stock_on_hand,
-    reception_plant_day,
+    reception_pallets,
     start_dump_hourly,
     start_reception_plant_day,
     start_stock_on_hand,
@@ -31,7 +31,7 @@ __all__ = [
     "read_dump_hourly",
     "read_reception_plant_day",
     "read_stock_on_hand",
-    "reception_plant_day",
+    "reception_pallets",
     "start_dump_hourly",
     "start_reception_plant_day",
     "start_stock_on_hand",

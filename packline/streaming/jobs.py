@@ -29,9 +29,9 @@ DUMP_KEYS = ["plant", "hour"]
 DUMP_SCHEMA = "plant string, hour timestamp_ntz, kilos decimal(23,3), entries bigint, boxes bigint"
 STOCK_KEYS = ["pallet_id", "batch_id", "article_id"]
 STOCK_SCHEMA = "pallet_id bigint, batch_id bigint, article_id bigint, balance decimal(23,3), last_moved_at timestamp_ntz"
-RECEPTION_KEYS = ["plant", "day"]
+RECEPTION_KEYS = ["plant", "day", "pallet_id"]
 RECEPTION_SCHEMA = (
-    "plant string, day date, net_kg decimal(22,3), boxes bigint, lines bigint, pallets bigint, "
+    "plant string, day date, pallet_id bigint, net_kg decimal(22,3), boxes bigint, lines bigint, "
     "first_at timestamp_ntz, last_at timestamp_ntz"
 )
 
@@ -69,25 +69,25 @@ def stock_on_hand(stock_moves: DataFrame) -> DataFrame:
     )
 
 
-def reception_plant_day(receptions: DataFrame, locations: DataFrame) -> DataFrame:
-    """Fruit received per plant and day; each reception line once.
+def reception_pallets(receptions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Fruit received per plant, day and pallet; each reception line once.
 
     The plant comes from the warehouse name, through a broadcast of the
-    (static, small) warehouse list. Distinct pallets are kept as a set per
-    plant and day, which is bounded by one day's receptions.
+    (static, small) warehouse list. Each pallet has a state row of its own,
+    so no row grows with a day's receptions; ``read_reception_plant_day`` adds
+    the pallets up.
     """
     plants = dim(
         warehouses(locations).select("warehouse_id", plant_of("warehouse_name", WAREHOUSE_PLANT_ORDER).alias("plant"))
     )
     lines = receptions.dropDuplicates(["reception_line_id"]).join(plants, "warehouse_id", "left")
-    return lines.groupBy("plant", F.to_date("doc_date").alias("day")).agg(
+    return lines.groupBy("plant", F.to_date("doc_date").alias("day"), "pallet_id").agg(
         F.sum("net_kg").cast("decimal(22,3)").alias("net_kg"),
         F.sum("boxes").cast("bigint").alias("boxes"),
         F.count(F.lit(1)).alias("lines"),
-        F.collect_set("pallet_id").alias("_pallets"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
-    ).select("plant", "day", "net_kg", "boxes", "lines", F.size("_pallets").cast("bigint").alias("pallets"), "first_at", "last_at")
+    )
 
 
 def _start(updates: DataFrame, checkpoint_dir: str, log_dir: str, name: str, available_now: bool) -> StreamingQuery:
@@ -120,7 +120,7 @@ def start_stock_on_hand(spark, source_dir, checkpoint_dir, log_dir, files_per_ba
 
 def start_reception_plant_day(spark, source_dir, locations: DataFrame, checkpoint_dir, log_dir, files_per_batch=None, available_now=True) -> StreamingQuery:
     """Runs the receptions stream over the reception line files in ``source_dir``."""
-    updates = reception_plant_day(read_stream(spark, source_dir, "receptions", files_per_batch), locations)
+    updates = reception_pallets(read_stream(spark, source_dir, "receptions", files_per_batch), locations)
     return _start(updates, checkpoint_dir, log_dir, "reception_plant_day", available_now)
 
 
@@ -134,7 +134,16 @@ def read_stock_on_hand(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def read_reception_plant_day(spark: SparkSession, log_dir: str) -> DataFrame:
-    return read_log(spark, log_dir, RECEPTION_KEYS, _schema(spark, RECEPTION_SCHEMA))
+    """Fruit received per plant and day, with the number of pallets."""
+    pallets = read_log(spark, log_dir, RECEPTION_KEYS, _schema(spark, RECEPTION_SCHEMA))
+    return pallets.groupBy("plant", "day").agg(
+        F.sum("net_kg").cast("decimal(22,3)").alias("net_kg"),
+        F.sum("boxes").alias("boxes"),
+        F.sum("lines").alias("lines"),
+        F.count("pallet_id").alias("pallets"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
 
 
 def _schema(spark: SparkSession, ddl: str):

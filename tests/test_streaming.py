@@ -8,8 +8,10 @@ from packline.streaming import (
     compact_dump_hourly,
     compact_stock_on_hand,
     read_dump_hourly,
+    read_reception_plant_day,
     read_stock_on_hand,
     start_dump_hourly,
+    start_reception_plant_day,
     start_stock_on_hand,
 )
 
@@ -67,3 +69,22 @@ def test_stock_stream_drops_keys_back_to_zero(spark):
     start_stock_on_hand(spark, landing, ckpt, log).awaitTermination()
     got = [(r.pallet_id, r.balance) for r in read_stock_on_hand(spark, log).collect()]
     assert got == [(11, Decimal("4.000"))]
+
+
+def test_pallets_received_over_a_restart_count_once(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, ckpt, log = (os.path.join(base, p) for p in ("in", "ckpt", "log"))
+    # Made-up receptions: pallet 7 is weighed in two lines, the second after a restart together with a copy of the first.
+    places = table(spark, "locations", [{"location_id": 1, "warehouse_id": 1, "warehouse_name": "P1 RECEPCION"}])
+
+    def line(i, pallet, hour):
+        return {"reception_line_id": i, "pallet_id": pallet, "warehouse_id": 1, "doc_date": ts("2026-01-21 00:00:00"),
+                "created_at": ts(f"2026-01-21 {hour:02d}:00:00"), "boxes": 2, "net_kg": 10.0}
+
+    table(spark, "receptions", [line(1, 7, 8), line(2, None, 9)]).write.parquet(landing, mode="append")
+    start_reception_plant_day(spark, landing, places, ckpt, log).awaitTermination()
+    table(spark, "receptions", [line(1, 7, 8), line(3, 7, 10), line(4, 8, 7)]).write.parquet(landing, mode="append")
+    start_reception_plant_day(spark, landing, places, ckpt, log).awaitTermination()
+    row = read_reception_plant_day(spark, log).first()
+    assert (row.plant, row.net_kg, row.boxes, row.lines, row.pallets) == ("P1", Decimal("40.000"), 8, 4, 2)
+    assert (row.first_at.hour, row.last_at.hour) == (7, 10)
