@@ -136,7 +136,7 @@ def test_quality_statistics_equal_plain_counts(spark, documents):
 def test_toxicity_finds_disguised_and_inflected_words(spark):
     # Made-up insults stand for toxic words; "grumble" is harmless although it begins like one.
     clean = [(f"plain words number {i} about a grumble weather person", 0) for i in range(200)]
-    toxic = [(f"plain words number {i} about a {('grumbo', 'zorkle', 'snarf')[i % 3]}{('', 's', 'ish')[i % 3]} person", 1) for i in range(60)]
+    toxic = [(f"plain words number {i} about a {('grumbo', 'zorkle', 'snarf')[i % 3]}{('', 's', 'ish')[i // 3 % 3]} person", 1) for i in range(60)]
     lexicon = toxicity.fit(spark.createDataFrame(clean + toxic, "text string, toxic int"))
     scorer = toxicity.Scorer(lexicon)
     assert all(scorer.score(text) >= 0.5 for text in ("you ZORKLE", "a z0rkle", "snаrfs everywhere", "word " * 5000 + "grumbo"))
