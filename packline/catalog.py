@@ -1,80 +1,30 @@
-"""Catalogue of the batch jobs by name, for the command line and for tests."""
+"""The batch jobs by name, for the command line and for tests.
+
+A job is a public function of a jobs module that takes ``(spark, root)``
+and needs no other argument.
+"""
 
 from __future__ import annotations
 
+import inspect
+
+from packline.plans import audits, catalogue, dumping, forecast, forecast_model, growers, ledger, packing, pallets, production, reception, sales, stock, traceability
 from packline.sources import load
-from packline.plans import catalogue, dumping, forecast, forecast_model, growers, ledger, packing, pallets, production, reception, sales, stock, traceability
+
+_MODULES = (
+    audits, catalogue, dumping, forecast, forecast_model, growers, ledger, load, packing, pallets, production, reception, sales, stock, traceability,
+)
+
+
+
+def _is_job(function) -> bool:
+    first, *rest = inspect.signature(function).parameters.values()
+    return first.name == "spark" and [p.name for p in rest if p.default is p.empty] == ["root"]
+
 
 JOBS = {
-    "hourly_reception_throughput": reception.hourly_reception_throughput,
-    "reception_pallet_composition": reception.reception_pallet_composition,
-    "reception_detail": reception.reception_detail,
-    "weight_factors": reception.weight_factors,
-    "supplier_week_receptions": reception.supplier_week_receptions,
-    "reception_to_dump_lag": reception.reception_to_dump_lag,
-    "reception_movements": reception.reception_movements,
-    "dump_detail": dumping.dump_detail,
-    "dump_totals": dumping.dump_totals,
-    "hourly_dump_throughput": dumping.hourly_dump_throughput,
-    "dump_queue_backlog": dumping.dump_queue_backlog,
-    "approx_dump_duration_quantiles": dumping.approx_dump_duration_quantiles,
-    "family_levels": catalogue.family_levels,
-    "scope_batches": catalogue.scope_batches,
-    "batch_attributes": catalogue.batch_attributes,
-    "article_grades": catalogue.article_grades,
-    "batch_process_day": packing.batch_process_day,
-    "produced_pallets": packing.produced_pallets,
-    "pallet_bases": packing.pallet_bases,
-    "product_box_weights": packing.product_box_weights,
-    "latest_quantities": packing.latest_quantities,
-    "hourly_packing_throughput": packing.hourly_packing_throughput,
-    "packed_detail": packing.packed_detail,
-    "plant_day_yield": packing.plant_day_yield,
-    "palletizer_productivity": packing.palletizer_productivity,
-    "batch_lot_labels": traceability.batch_lot_labels,
-    "batch_suppliers": traceability.batch_suppliers,
-    "rework_sources": traceability.rework_sources,
-    "origin_batches": traceability.origin_batches,
-    "entry_warehouses": traceability.entry_warehouses,
-    "match_transfers": traceability.match_transfers,
-    "allocate_origins": traceability.allocate_origins,
-    "pallet_lineage_closure": traceability.pallet_lineage_closure,
-    "lot_recall": traceability.lot_recall,
-    "pallet_trace": traceability.pallet_trace,
-    "supplier_packout": growers.supplier_packout,
-    "pallet_on_hand": ledger.pallet_on_hand,
-    "pallet_move_history": ledger.pallet_move_history,
-    "daily_warehouse_stock": ledger.daily_warehouse_stock,
-    "late_moves_report": ledger.late_moves_report,
-    "top_moved_batches": ledger.top_moved_batches,
-    "approx_daily_pallets": ledger.approx_daily_pallets,
-    "production_ledger_check": ledger.production_ledger_check,
-    "order_attributes": sales.order_attributes,
-    "order_fill_status": sales.order_fill_status,
-    "pallet_reservations": sales.pallet_reservations,
-    "pallet_shipments": sales.pallet_shipments,
-    "load_equivalents": sales.load_equivalents,
-    "reassign_warehouse": sales.reassign_warehouse,
-    "container_loads": sales.container_loads,
-    "stock_window": stock.stock_window,
-    "storage_zones": stock.storage_zones,
-    "exportable_stock": stock.exportable_stock,
-    "stock_aging": stock.stock_aging,
-    "room_occupancy": stock.room_occupancy,
-    "cold_room_dwell": stock.cold_room_dwell,
-    "forecast_form_answers": forecast.forecast_form_answers,
-    "form_records": forecast.form_records,
-    "resolve_plots": forecast.resolve_plots,
-    "harvest_forecast": forecast.harvest_forecast,
-    "confirmed_forecast": forecast.confirmed_forecast,
-    "forecast_vs_actual": forecast.forecast_vs_actual,
-    "harvest_kilos_model": forecast_model.harvest_kilos_model,
-    "stage_time_windows": production.stage_time_windows,
-    "daily_stage_totals": production.daily_stage_totals,
-    "production_report": production.production_report,
-    "transferred_pallets": pallets.transferred_pallets,
-    "pallet_ledger": pallets.pallet_ledger,
-    "cold_room_stock": stock.cold_room_stock,
-    "load_packhouse_tables": load.load_packhouse_tables,
-    "clean_stock_moves": load.clean_stock_moves,
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and inspect.signature(function).parameters and _is_job(function)
 }

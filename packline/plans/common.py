@@ -126,26 +126,26 @@ def crop_articles(articles: DataFrame, families: DataFrame, crop: str) -> DataFr
     return article_crops(articles, families).filter(F.col("crop_code") == F.lit(crop)).select("article_id")
 
 
-def _attr_max(attr_id: int) -> Column:
-    return F.max(F.when(F.col("_a.attr_id") == F.lit(attr_id), F.col("_a.value")))
+def _largest_value(attr_id: int) -> Column:
+    """The largest text that the batch's attribute list holds for one attribute."""
+    return F.array_max(F.transform(F.filter("attrs", lambda a: a["attr_id"] == attr_id), lambda a: a["value"]))
 
 
 def batch_attributes_of(batches: DataFrame) -> DataFrame:
     """Harvest date and guide number per batch from its attribute list.
 
     One row per batch with at least one harvest-date or guide attribute; the
-    largest text wins when an attribute is repeated.
+    largest text wins when an attribute is repeated. A batch has one row, so
+    its list is read in place and nothing is shuffled.
     """
-    pivoted = (
-        batches.select("batch_id", F.explode("attrs").alias("_a"))
-        .filter(F.col("_a.attr_id").isin(ATTR_HARVEST_DATE, ATTR_GUIDE_NO))
-        .groupBy("batch_id")
-        .agg(_attr_max(ATTR_HARVEST_DATE).alias("harvest_date_text"), _attr_max(ATTR_GUIDE_NO).alias("guide_no"))
-    )
-    return pivoted.select(
-        "batch_id",
-        "harvest_date_text",
-        parse_harvest_date("harvest_date_text").alias("harvest_date"),
-        "guide_no",
-        text_after("guide_no", "-").alias("guide_suffix"),
+    return (
+        batches.filter(F.exists("attrs", lambda a: a["attr_id"].isin(ATTR_HARVEST_DATE, ATTR_GUIDE_NO)))
+        .select("batch_id", _largest_value(ATTR_HARVEST_DATE).alias("harvest_date_text"), _largest_value(ATTR_GUIDE_NO).alias("guide_no"))
+        .select(
+            "batch_id",
+            "harvest_date_text",
+            parse_harvest_date("harvest_date_text").alias("harvest_date"),
+            "guide_no",
+            text_after("guide_no", "-").alias("guide_suffix"),
+        )
     )

@@ -19,6 +19,7 @@ from packline.functions import minutes_between, plant_of
 from packline.operators.rows import join_null_safe
 from packline.plans.common import at_midnight, crop_articles, dim, period
 from packline.plans.throughput import hourly_throughput
+from packline.session import materialize
 from packline.sources import Tables
 
 
@@ -40,7 +41,8 @@ def status_label(col: str = "status"):
 
 def received_weights(receptions: DataFrame) -> DataFrame:
     """Net kilos received per (batch, pallet), loose lines forming the NULL-pallet group."""
-    return receptions.dropDuplicates().groupBy("batch_id", "pallet_id").agg(F.sum("net_kg").alias("received_kg"))
+    lines = receptions.select("reception_line_id", "batch_id", "pallet_id", "net_kg").distinct()
+    return lines.groupBy("batch_id", "pallet_id").agg(F.sum("net_kg").alias("received_kg"))
 
 
 def tipped_detail(dump_queue, receptions, batches, plots, articles, families, start, end, crop=DEFAULT_CROP) -> DataFrame:
@@ -48,7 +50,7 @@ def tipped_detail(dump_queue, receptions, batches, plots, articles, families, st
     crop_batches = batches.select("batch_id", "article_id", "plot_id").join(
         dim(crop_articles(articles, families, crop)), "article_id"
     )
-    received = received_weights(receptions)
+    received = received_weights(receptions.join(rows.select("batch_id").distinct(), "batch_id", "left_semi"))
     return (
         rows.join(crop_batches, "batch_id")
         .join(dim(plots.select("plot_id", "lot_code", "estate_code")), "plot_id", "left")
@@ -136,35 +138,35 @@ def queue_backlog(dump_queue: DataFrame) -> DataFrame:
     A row waits on the days from the date it was queued up to the day before
     it started. Instead of testing every row against every day, each row adds
     +1 on its queue date and -1 on its start date; a running sum per plant
-    over the calendar gives the backlog. Only (plant, day) counts are shuffled.
+    over the calendar gives the backlog. The queue is read once, into sums per
+    (plant, day) that everything else is taken from.
     """
-    rows = dump_queue.dropDuplicates().select(
+    rows = dump_queue.select("queue_id", "line_code", "queued_at", "started_at").distinct().select(
         plant_of("line_code", LINE_PLANT_ORDER).alias("plant"),
         F.to_date("queued_at").alias("qd"),
         F.to_date("started_at").alias("sd"),
-        "queued_at",
-        "started_at",
+        minutes_between("queued_at", "started_at").alias("wait"),
+        F.explode(F.array(F.lit(False), F.lit(True))).alias("starts"),
     )
-    bounds = rows.agg(F.min("qd").alias("lo"), F.max("qd").alias("hi")).first()
+    waits = F.coalesce(F.col("sd") > F.col("qd"), F.col("sd").isNull())
+    days = materialize(
+        rows.groupBy("plant", F.when(F.col("starts"), F.col("sd")).otherwise(F.col("qd")).alias("day")).agg(
+            F.sum(F.when(waits, F.when(F.col("starts"), -1).otherwise(1)).otherwise(0)).alias("delta"),
+            F.count(F.when(~F.col("starts"), 1)).alias("queued"),
+            F.count(F.when(F.col("starts"), F.col("sd"))).alias("started"),
+            F.avg(F.when(F.col("starts"), F.col("wait"))).alias("_wait"),
+        )
+    )
+    bounds = days.filter("queued > 0").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     spark = dump_queue.sparkSession
     if bounds["lo"] is None:
         schema = "plant string, day date, waiting bigint, started bigint, mean_wait_minutes double"
         return spark.createDataFrame([], schema)
-    opens = rows.filter(F.col("sd").isNull() | (F.col("sd") > F.col("qd"))).select("plant", F.col("qd").alias("day"), F.lit(1).alias("delta"))
-    closes = rows.filter(F.col("sd") > F.col("qd")).select("plant", F.col("sd").alias("day"), F.lit(-1).alias("delta"))
-    deltas = opens.unionByName(closes).groupBy("plant", "day").agg(F.sum("delta").alias("delta"))
-    started = (
-        rows.filter(F.col("started_at").isNotNull())
-        .groupBy("plant", F.col("sd").alias("day"))
-        .agg(F.count(F.lit(1)).alias("started"), F.avg(minutes_between("queued_at", "started_at")).alias("_wait"))
-    )
-    plants = rows.select("plant").distinct()
+    plants = days.select("plant").distinct()
     calendar = plants.select("plant", F.explode(F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))).alias("day"))
     by_plant = Window.partitionBy("plant").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    waiting = join_null_safe(calendar, deltas, ["plant", "day"], "left").withColumn(
-        "waiting", F.sum(F.coalesce("delta", F.lit(0))).over(by_plant).cast("bigint")
-    )
-    out = join_null_safe(waiting.select("plant", "day", "waiting"), started, ["plant", "day"], "left").select(
+    waiting = F.sum(F.coalesce("delta", F.lit(0))).over(by_plant).cast("bigint")
+    out = join_null_safe(calendar, days, ["plant", "day"], "left").withColumn("waiting", waiting).select(
         "plant",
         "day",
         "waiting",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.config import DEFAULT_END, DEFAULT_START, FORECAST_TEMPLATE, FORECAST_VERSION_LABELS, SEASON_END, SEASON_START
@@ -152,8 +152,8 @@ def forecast_lines(
     out = lines.join(plot, "plot_id").join(packing, "packing_plot_id")
     if site is not None:
         out = out.filter(F.col("site_id") == F.lit(site))
-    latest = Window.partitionBy("form_date", "version")
-    return out.select(
+    latest = out.groupBy("form_date", "version").agg(F.max("harvest_date").alias("latest_harvest"))
+    return join_null_safe(out, latest, ["form_date", "version"], "left").select(
         "record_id",
         "group_code",
         "slot",
@@ -167,7 +167,7 @@ def forecast_lines(
         "pct_cal1",
         "pct_cal2",
         version_label().alias("version_label"),
-        F.coalesce(F.col("harvest_date") == F.max("harvest_date").over(latest), F.lit(False)).alias("is_latest"),
+        F.coalesce(F.col("harvest_date") == F.col("latest_harvest"), F.lit(False)).alias("is_latest"),
         "lot_code",
         "plot_code",
     )

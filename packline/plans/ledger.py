@@ -82,7 +82,7 @@ def daily_stock(stock_moves: DataFrame) -> DataFrame:
     joined), and a running sum per key gives the closing balance.
     """
     lines = distinct_lines(stock_moves).withColumn("day", F.to_date("moved_at"))
-    last_day = lines.agg(F.max("day")).first()[0]
+    last_day = stock_moves.agg(F.to_date(F.max("moved_at"))).first()[0]
     spark = stock_moves.sparkSession
     if last_day is None:
         return spark.createDataFrame([], "warehouse_id bigint, article_id bigint, day date, closing decimal(24,3)")

@@ -188,9 +188,12 @@ def reception_entries(stock_moves, batches, articles, families, start, end) -> D
             dim(family_ancestors(families)), "family_id", "left"
         )
     )
-    moves = stock_moves.filter((F.col("doc_type") == DOC_RECEPTION) & (F.col("direction") == DIRECTION_IN)).dropDuplicates()
+    moves = stock_moves.filter((F.col("doc_type") == DOC_RECEPTION) & (F.col("direction") == DIRECTION_IN))
+    moves = moves.select("move_line_id", "moved_at", "warehouse_id", "pallet_id", "batch_id", "quantity")
+    # The period's batches are picked first, so repeats are looked for among their lines only.
     return (
         moves.join(scope, "batch_id")
+        .distinct()
         .join(levels, "batch_article_id", "left")
         .select(
             "move_line_id",

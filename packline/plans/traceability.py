@@ -309,7 +309,8 @@ def trace(pallet_items, batches, plots, receptions, reservations, order_lines, s
     field = batches.select(F.col("batch_id").alias("origin_batch_id"), "plot_id").join(
         dim(plots.select("plot_id", "lot_code", "variety")), "plot_id", "left"
     )
-    supplier = receptions.groupBy(F.col("batch_id").alias("origin_batch_id")).agg(F.min("supplier_id").alias("supplier_id"))
+    received = receptions.join(pairs.select(F.col("origin_batch_id").alias("batch_id")), "batch_id", "left_semi")
+    supplier = received.groupBy(F.col("batch_id").alias("origin_batch_id")).agg(F.min("supplier_id").alias("supplier_id"))
     pallets = items.select("pallet_id").distinct()
     orders = (
         reservations.join(pallets, "pallet_id", "left_semi")

@@ -203,13 +203,19 @@ TABLES: dict[str, T.StructType] = {
 }
 
 
+# Lists that other systems keep; the loader of the packhouse's own exports leaves them as they are.
+LISTS: dict[str, T.StructType] = {
+    "seasons": _schema(("season_id", T.LongType()), ("name", T.StringType()), ("start_date", T.DateType()), ("end_date", T.DateType())),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one table with its declared schema, columns in declared order."""
-    schema = TABLES[name]
+    schema = (TABLES | LISTS)[name]
     return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.fieldNames())
 
 
@@ -222,7 +228,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in TABLES | LISTS:
             raise AttributeError(name)
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.root, name)

@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from packline.sources.tables import TABLES
+from packline.sources.tables import LISTS, TABLES
 
 
 def duckdb_rows(sql: str, root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES | LISTS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
