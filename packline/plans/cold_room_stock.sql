@@ -70,7 +70,7 @@ SELECT x.pallet_id, x.batch_id, x.article_id, x.source_pallet_id, 'TRASPASO' AS
   SELECT r.pallet_id, r.batch_id, r.reservation_id, r.order_line_id, ol.order_id, ol.customer_id, ol.customer_name,
          ol.country, ol.pack_spec_code, ol.pack_spec_name, ol.boxes_per_pallet
   FROM reservations r LEFT JOIN order_lines ol ON ol.order_line_id = r.order_line_id
-  WHERE r.kind = 1
+  WHERE r.kind = 1 AND r.shipment_no IS NULL
   QUALIFY row_number() OVER (PARTITION BY r.pallet_id, r.batch_id ORDER BY r.reservation_id) = 1
 ), shipped AS (
   SELECT pallet_id, batch_id, string_agg(DISTINCT shipment_no, ',' ORDER BY shipment_no) AS shipment_nos,
@@ -131,7 +131,7 @@ SELECT r.*, bt.brand, p.product_name, p.family_name, p.level2_code, p.level2_nam
   FROM ledger g CROSS JOIN win
   LEFT JOIN zl z ON z.location_id = g.location_id
   LEFT JOIN grades gr ON gr.article_id = g.article_id
-  WHERE g.in_stock AND g.reservation_id IS NOT NULL AND g.shipment_nos IS NULL
+  WHERE g.in_stock AND g.reservation_id IS NOT NULL
     AND (win.ws IS NULL OR (g.built_at >= win.ws AND g.built_at < win.we + 1))
     AND g.article_id IN (SELECT a.article_id FROM articles a JOIN families f ON f.family_id = a.family_id
                          JOIN families p ON p.family_id = f.parent_id JOIN families q ON q.family_id = p.parent_id WHERE q.code = '2')
@@ -160,21 +160,33 @@ SELECT r.*, bt.brand, p.product_name, p.family_name, p.level2_code, p.level2_nam
   FROM origin_pairs pr JOIN batches b ON b.batch_id = pr.origin_batch_id JOIN plots pl ON pl.plot_id = b.plot_id
   GROUP BY pr.batch_id
 ), box AS (
-  SELECT i.pallet_id, i.batch_id, arg_max({'v': a.name}, i.item_id).v AS box_name
+  SELECT i.pallet_id, i.batch_id, arg_max({'v': a.name}, i.item_id).v AS box_name, arg_max(i.article_id, i.item_id) AS box_article_id
   FROM pallet_items i JOIN articles a ON a.article_id = i.article_id WHERE a.article_type = 1
   GROUP BY i.pallet_id, i.batch_id
+), entered AS (
+  SELECT m.pallet_id, m.batch_id, string_agg(DISTINCT w.name, ';' ORDER BY w.name) AS entry_warehouse
+  FROM stock_moves m JOIN (SELECT warehouse_id, min(warehouse_name) AS name FROM locations GROUP BY warehouse_id) w ON w.warehouse_id = m.warehouse_id
+  WHERE m.direction = 0 AND m.doc_type IN (2, 5) GROUP BY m.pallet_id, m.batch_id
+), harvest AS (
+  SELECT batch_id, max(x.value) AS t FROM (SELECT batch_id, unnest(attrs) AS x FROM batches) WHERE x.attr_id = 50000057 GROUP BY batch_id
+), field AS (
+  SELECT pr.batch_id, min(r.supplier_id) AS supplier_id,
+         min(coalesce(try_strptime(h.t, '%m/%d/%Y'), try_strptime(h.t, '%Y-%m-%d')))::DATE AS harvest_date
+  FROM origin_pairs pr LEFT JOIN receptions r ON r.batch_id = pr.origin_batch_id LEFT JOIN harvest h ON h.batch_id = pr.origin_batch_id
+  GROUP BY pr.batch_id
 )
-SELECT k.order_id, k.order_line_id, k.reservation_id, k.customer_name, k.country, oa.external_code, oa.exit_plant,
+SELECT k.order_id, coalesce(ol.order_series, '') || '/' || coalesce(CAST(ol.order_no AS VARCHAR), '') AS order_label, k.order_line_id,
+       k.reservation_id, ol.order_date, ol.ship_date, ol.delivery_date, k.customer_name, ol.ship_address, k.country, oa.external_code, oa.exit_plant,
        oa.container_no, oa.container_status, oa.port, k.pack_spec_code, k.pack_spec_name,
        k.pallet_id, k.serial, k.batch_id, k.article_id, k.source_pallet_id, k.origin_kind, k.product_name, k.family_name,
        k.level4_code, k.category, k.size, k.brand, k.plant, k.line_code, k.palletizer, k.built_at, k.process_day,
-       k.warehouse_id, k.location_id, k.location_name, k.zone, k.capacity, k.boxes, k.quantity, k.on_hand,
+       k.warehouse_id, k.location_id, k.location_name, k.zone, k.capacity, en.entry_warehouse, bx.box_article_id, k.boxes, k.quantity, k.on_hand,
        k.boxes_per_pallet,
        CASE WHEN k.boxes_per_pallet > 0 THEN CAST(k.boxes AS DOUBLE) / k.boxes_per_pallet END AS pallets,
        CASE WHEN k.boxes_per_pallet > 0 THEN CAST(k.boxes AS DOUBLE) / k.boxes_per_pallet / 20 END AS containers,
        CASE WHEN strpos(bx.box_name, '(') > 0 AND strpos(bx.box_name, ')') > strpos(bx.box_name, '(')
             THEN substr(bx.box_name, strpos(bx.box_name, '(') + 1, strpos(bx.box_name, ')') - strpos(bx.box_name, '(') - 1) END AS presentation,
-       lb.lot_codes, lb.lot_names, lb.plot_codes, lb.varieties,
+       lb.lot_codes, lb.lot_names, lb.plot_codes, lb.varieties, fi.supplier_id, fi.harvest_date,
        pp.pallet_first_day, pp.pallet_last_day, po.order_first_day, po.order_last_day,
        CAST(DATE '2026-03-22' - pp.pallet_first_day AS INTEGER) AS pallet_age_days,
        CAST(DATE '2026-03-22' - po.order_first_day AS INTEGER) AS order_age_days
@@ -183,5 +195,8 @@ LEFT JOIN per_pallet pp ON pp.pallet_id = k.pallet_id
 LEFT JOIN per_order po ON po.order_id = k.order_id
 LEFT JOIN attrs oa ON oa.order_id = k.order_id
 LEFT JOIN labels lb ON lb.batch_id = k.batch_id
+LEFT JOIN order_lines ol ON ol.order_line_id = k.order_line_id
+LEFT JOIN field fi ON fi.batch_id = k.batch_id
+LEFT JOIN entered en ON en.pallet_id = k.pallet_id AND en.batch_id = k.batch_id
 LEFT JOIN box bx ON bx.pallet_id = k.pallet_id AND bx.batch_id = k.batch_id
 WHERE NOT coalesce(lower(oa.container_status) LIKE '%despachado%', false)
