@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from packline.session import work_dir
 
+# Rounds whose rows are kept apart before they are written as one table.
+ROUNDS_APART = 8
+
+
+def _found(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all rounds so far; now and then they are written as one part, so plans stay small."""
+    if len(parts) > ROUNDS_APART:
+        parts[:] = [reduce(DataFrame.unionByName, parts).hint("rebalance").checkpoint(eager=True)]
+    return reduce(DataFrame.unionByName, parts)
+
 
 def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """All (src, dst, hops) pairs where dst is reachable from src, with the fewest hops.
@@ -14,9 +26,10 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
     Semi-naive evaluation: each round extends only the pairs found in the
     previous round by one edge, and keeps those not already known. The
     frontier is joined to the edges on its end node, a hash join whose
-    shuffle is keyed by node. Each round's new pairs are written once to the
-    shared work folder and the known set is the union of those writes, so
-    nothing is rewritten; the plan gains one scan per round. A node is never paired with itself, even on a cycle.
+    shuffle is keyed by node. Each round's new pairs are written to the shared
+    work folder, and joined into one table every ``ROUNDS_APART`` rounds, so
+    the plan's size does not depend on the longest path. A node is never
+    paired with itself, even on a cycle.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -36,15 +49,10 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") ->
             .filter("a != b")
             .distinct()
         )
-        known = parts[0].select("a", "b")
-        for part in parts[1:]:
-            known = known.unionByName(part.select("a", "b"))
+        known = _found(parts).select("a", "b")
         frontier = step.join(known, ["a", "b"], "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
         parts.append(frontier)
-    closure = parts[0]
-    for part in parts[1:]:
-        closure = closure.unionByName(part)
-    return closure.select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
+    return _found(parts).select(F.col("a").alias(src), F.col("b").alias(dst), F.col("hops").cast("int"))
 
 
 def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst") -> DataFrame:
@@ -53,8 +61,8 @@ def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src:
     A breadth-first search over the whole seed set at once: each round joins
     only the newly reached nodes to the edges, keyed by node, and keeps the
     ones not reached before; its work grows with what is reached, not with
-    the whole graph. Each round's new nodes are written once to the shared
-    work folder, so the plan does not grow with the number of rounds.
+    the whole graph. Each round's new nodes are written to the shared work
+    folder, and joined into one table every ``ROUNDS_APART`` rounds.
     """
     spark = seeds.sparkSession
     work_dir(spark)
@@ -66,12 +74,6 @@ def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src:
     while not frontier.isEmpty():
         rounds += 1
         step = frontier.select(F.col("n").alias("_f")).join(e, F.col("_f") == F.col("_a")).select(F.col("_b").alias("n")).distinct()
-        seen = parts[0].select("n")
-        for part in parts[1:]:
-            seen = seen.unionByName(part.select("n"))
-        frontier = step.join(seen, "n", "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
+        frontier = step.join(_found(parts).select("n"), "n", "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
         parts.append(frontier)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("n").alias(node), F.col("hops").cast("int"))
+    return _found(parts).select(F.col("n").alias(node), F.col("hops").cast("int"))

@@ -170,6 +170,7 @@ def forecast_lines(
         F.coalesce(F.col("harvest_date") == F.col("latest_harvest"), F.lit(False)).alias("is_latest"),
         "lot_code",
         "plot_code",
+        "plot_id",
     )
 
 
@@ -182,7 +183,7 @@ def harvest_forecast(
 ) -> DataFrame:
     """Harvest forecast lines of a season with plant, variety, crates, boxes, shares, version and latest flag."""
     t = Tables(spark, root)
-    return forecast_lines(t.form_answers, t.plots, FORECAST_TEMPLATE, season_start, season_end, site).drop("lot_code", "plot_code")
+    return forecast_lines(t.form_answers, t.plots, FORECAST_TEMPLATE, season_start, season_end, site).drop("lot_code", "plot_code", "plot_id")
 
 
 def confirmed(lines: DataFrame, start: dt.date | None, end: dt.date | None, more: Sequence[str] = ()) -> DataFrame:

@@ -1,19 +1,13 @@
 """A model of the kilos a plot delivers on a harvest day, to correct the harvest forecast.
 
-Labels are the net kilos actually received per (plot, harvest day): each
-reception line once, dated by the harvest date of its batch. Features are
-the crates of the newest forecast form for that plot and day (and whether
-there is one), the plot's variety, and the timing within the season (week
-of season as a category, day of season as a number). A linear model with a
-ridge penalty is fitted with Spark ML, whose training is a distributed
-aggregation over the partitions of the training set; the penalty is chosen
-on a validation share of the training rows.
-
-The rows are split by a hash of (plot, harvest day) into training and
-held-out rows, so the split is stable across runs and partitionings. Every
-(plot, harvest day) that has a forecast or a reception is returned with its
-prediction: received rows are marked ``train`` or ``test``, forecasts not
-yet received are marked ``forecast`` and are the ones the model corrects.
+Each plot and harvest day with a confirmed forecast is one row. Its label is
+the net kilos actually received of that plot's fruit with that harvest date;
+its features are the forecast crates, the plot's variety and the day of the
+season. A linear model with a ridge penalty is fitted with Spark ML, whose
+training is a distributed aggregation.
+
+Harvest days whose day of the month is divisible by five are held out: the
+model never sees their kilos, so they show how well it predicts.
 """
 
 from __future__ import annotations
@@ -22,31 +16,26 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.config import FORECAST_TEMPLATE, SEASON_START
-from packline.operators import latest_per_key
-from packline.operators.rows import join_null_safe
+from packline.config import FORECAST_VERSION_LABELS, SEASON_START
 from packline.plans.common import batch_attributes_of, dim
-from packline.plans.forecast import answer_slots, newest_template_rows, records
+from packline.plans.forecast import forecast_lines
 from packline.session import materialize
 from packline.sources import Tables
 
 KEY = ["plot_id", "harvest_date"]
-TEST_SHARE_PCT = 20
+HELD_OUT_EVERY = 5
+# The penalty weighs as much as this many rows, so it fades as rows are added.
+PRIOR_ROWS = 15
 
 
-def forecast_crates(form_answers: DataFrame, template: str = FORECAST_TEMPLATE) -> DataFrame:
-    """Crates per (plot, harvest day) from the newest form that forecasts it."""
-    lines = records(answer_slots(newest_template_rows(form_answers, template))).filter(
-        F.col("plot_id").isNotNull() & F.col("harvest_date").isNotNull()
-    )
-    per_form = lines.groupBy(*KEY, "record_id", "recorded_at").agg(F.sum("crates").alias("crates"))
-    return latest_per_key(per_form, KEY, ["recorded_at", "record_id"]).select(*KEY, F.col("crates").cast("double").alias("crates"))
+def forecast_crates(form_answers: DataFrame, plots: DataFrame) -> DataFrame:
+    """Confirmed forecast crates per plot and harvest day."""
+    lines = forecast_lines(form_answers, plots).filter((F.col("version_label") == FORECAST_VERSION_LABELS[2]) & F.col("harvest_date").isNotNull())
+    return lines.groupBy(*KEY).agg(F.sum("crates").cast("bigint").alias("forecast_crates"))
 
 
 def received_kilos(receptions: DataFrame, batches: DataFrame) -> DataFrame:
@@ -55,94 +44,64 @@ def received_kilos(receptions: DataFrame, batches: DataFrame) -> DataFrame:
     return (
         receptions.dropDuplicates(["reception_line_id"])
         .join(harvest.select("batch_id", "harvest_date"), "batch_id")
-        .filter(F.col("plot_id").isNotNull())
         .groupBy(*KEY)
-        .agg(F.sum("net_kg").cast("double").alias("received_kg"))
+        .agg(F.sum("net_kg").cast("decimal(22,3)").alias("received_kg"))
     )
 
 
-def training_frame(form_answers, receptions, batches, plots, season_start: dt.date = SEASON_START) -> DataFrame:
-    """One row per (plot, harvest day) with a forecast or a reception: features, label and split."""
-    both = join_null_safe(forecast_crates(form_answers), received_kilos(receptions, batches), KEY, "full")
-    day = F.datediff("harvest_date", F.lit(season_start))
-    bucket = F.pmod(F.xxhash64("plot_id", "harvest_date"), F.lit(100))
-    return both.join(dim(plots.select("plot_id", "variety")), "plot_id", "left").select(
-        *KEY,
-        F.coalesce("variety", F.lit("?")).alias("variety"),
-        F.coalesce("crates", F.lit(0.0)).alias("crates"),
-        F.col("crates").isNotNull().cast("double").alias("has_forecast"),
-        day.cast("double").alias("season_day"),
-        F.concat(F.lit("W"), F.floor(day / 7).cast("string")).alias("season_week"),
-        "received_kg",
-        F.when(F.col("received_kg").isNull(), F.lit("forecast"))
-        .when(bucket < TEST_SHARE_PCT, F.lit("test"))
-        .otherwise(F.lit("train"))
-        .alias("split"),
+def plot_days(form_answers, receptions, batches, plots, season_start: dt.date = SEASON_START) -> DataFrame:
+    """One row per plot and harvest day with a confirmed forecast: features, kilos received and whether it is held out."""
+    day = F.datediff("harvest_date", F.lit(season_start)).cast("double")
+    return (
+        forecast_crates(form_answers, plots)
+        .join(received_kilos(receptions, batches), KEY, "left")
+        .join(dim(plots.select("plot_id", "variety")), "plot_id", "left")
+        .select(
+            *KEY,
+            "forecast_crates",
+            "received_kg",
+            (F.dayofmonth("harvest_date") % HELD_OUT_EVERY == 0).alias("held_out"),
+            F.coalesce("variety", F.lit("?")).alias("variety"),
+            day.alias("season_day"),
+            (day * day).alias("season_day_squared"),
+        )
     )
 
 
-REG_PARAMS = (0.01, 0.1, 1.0, 10.0)
+def fit_kilos_model(frame: DataFrame) -> PipelineModel | None:
+    """Learns from the rows of ``plot_days`` that are not held out and have kilos; None if there are none."""
+    learn = frame.filter(~F.col("held_out") & F.col("received_kg").isNotNull()).withColumn("label", F.col("received_kg").cast("double"))
+    rows, spread = learn.agg(F.count(F.lit(1)), F.stddev_pop("label")).first()
+    if not rows:
+        return None
+    # Spark divides the penalty by the label's spread, so it is given in those units.
+    penalty = PRIOR_ROWS / rows * spread
+    index = StringIndexer(inputCol="variety", outputCol="variety_index", handleInvalid="keep")
+    encode = OneHotEncoder(inputCol="variety_index", outputCol="variety_vector", handleInvalid="keep")
+    assemble = VectorAssembler(inputCols=["forecast_crates", "season_day", "season_day_squared", "variety_vector"], outputCol="features")
+    return Pipeline(stages=[index, encode, assemble, LinearRegression(regParam=penalty)]).fit(learn)
 
 
-def feature_pipeline() -> Pipeline:
-    index = StringIndexer(inputCols=["variety", "season_week"], outputCols=["_variety_ix", "_week_ix"], handleInvalid="keep")
-    encode = OneHotEncoder(inputCols=["_variety_ix", "_week_ix"], outputCols=["_variety_vec", "_week_vec"], handleInvalid="keep")
-    assemble = VectorAssembler(
-        inputCols=["crates", "has_forecast", "season_day", "_variety_vec", "_week_vec"], outputCol="features"
-    )
-    return Pipeline(stages=[index, encode, assemble])
-
-
-def fit_kilos_model(frame: DataFrame, reg_params=REG_PARAMS, seed: int = 7, parallelism: int = 4) -> PipelineModel:
-    """Fits the feature stages once on the training rows, then a ridge regression whose penalty is chosen
-    on a validation share of them (the candidate fits run in parallel)."""
-    train = frame.filter(F.col("split") == "train")
-    features = feature_pipeline().fit(train)
-    prepared = features.transform(train).select("features", "received_kg").cache()
-    regression = LinearRegression(featuresCol="features", labelCol="received_kg", elasticNetParam=0.0)
-    grid = ParamGridBuilder().addGrid(regression.regParam, list(reg_params)).build()
-    search = TrainValidationSplit(
-        estimator=regression,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(labelCol="received_kg", metricName="rmse"),
-        trainRatio=0.8,
-        seed=seed,
-        parallelism=parallelism,
-    )
-    best = search.fit(prepared).bestModel
-    prepared.unpersist()
-    return PipelineModel(stages=[*features.stages, best])
-
-
-def predict_kilos(model: PipelineModel, frame: DataFrame) -> DataFrame:
-    return model.transform(frame).select(
-        *KEY,
-        "variety",
-        "season_week",
-        F.col("crates").cast("bigint").alias("crates"),
-        F.col("has_forecast").cast("boolean").alias("has_forecast"),
-        F.col("received_kg").cast("decimal(22,3)").alias("received_kg"),
-        F.round(F.greatest(F.col("prediction"), F.lit(0.0)), 3).cast("decimal(22,3)").alias("predicted_kg"),
-        "split",
-    )
+def predict_kilos(model: PipelineModel | None, frame: DataFrame) -> DataFrame:
+    """Adds ``predicted_kg``, never negative; null without a model."""
+    if model is None:
+        predicted = frame.withColumn("predicted_kg", F.lit(None).cast("double"))
+    else:
+        predicted = model.transform(frame).withColumn("predicted_kg", F.greatest("prediction", F.lit(0.0)))
+    return predicted.select(*KEY, "forecast_crates", "received_kg", "held_out", "predicted_kg")
 
 
-def harvest_kilos_model(spark: SparkSession, root: str, reg_params=REG_PARAMS) -> DataFrame:
-    """Kilos per plot and harvest day, received and predicted from forecast crates, variety and season timing."""
+def harvest_kilos_model(spark: SparkSession, root: str) -> DataFrame:
+    """Kilos received and predicted per plot and harvest day with a confirmed forecast."""
     t = Tables(spark, root)
-    # Written once to the shared folder: the features, the search and the predictions all read it.
-    frame = materialize(training_frame(t.form_answers, t.receptions, t.batches, t.plots))
-    model = fit_kilos_model(frame, reg_params)
-    return predict_kilos(model, frame)
-
-
-def held_out_error(predictions: DataFrame) -> dict:
-    """Root mean squared error on held-out rows, for the model and for the training-mean baseline."""
-    train_mean = predictions.filter(F.col("split") == "train").agg(F.avg("received_kg")).first()[0]
-    test = predictions.filter(F.col("split") == "test")
-    row = test.agg(
-        F.sqrt(F.avg(F.pow(F.col("predicted_kg") - F.col("received_kg"), 2))).alias("model"),
-        F.sqrt(F.avg(F.pow(F.lit(train_mean) - F.col("received_kg"), 2))).alias("baseline"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    return {"model_rmse": row["model"], "baseline_rmse": row["baseline"], "test_rows": row["rows"]}
+    # Written once to the shared folder: the fit and the predictions both read it.
+    frame = materialize(plot_days(t.form_answers, t.receptions, t.batches, t.plots))
+    return predict_kilos(fit_kilos_model(frame), frame)
+
+
+def held_out_error(predictions: DataFrame) -> tuple[float, float]:
+    """Root mean squared error on held-out rows: of the model, and of always predicting the learning rows' mean."""
+    known = predictions.filter(F.col("received_kg").isNotNull())
+    mean = known.filter(~F.col("held_out")).agg(F.avg(F.col("received_kg").cast("double"))).first()[0]
+    errors = [F.sqrt(F.avg(F.pow(guess - F.col("received_kg"), 2))) for guess in (F.col("predicted_kg"), F.lit(mean))]
+    return tuple(known.filter("held_out").agg(*errors).first())

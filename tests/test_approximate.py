@@ -51,5 +51,6 @@ def test_estimates_and_model_run_on_odd_rows(spark, odd):
 
     assert ledger.approx_daily_pallets(spark, odd).count() > 0
     assert dumping.approx_dump_duration_quantiles(spark, odd).count() > 0
-    out = forecast_model.harvest_kilos_model(spark, odd)
-    assert out.count() > 0 and out.filter(F.col("predicted_kg").isNull()).isEmpty()
+    rows = forecast_model.harvest_kilos_model(spark, odd).collect()
+    learnable = any(row.received_kg is not None and not row.held_out for row in rows)
+    assert rows and all((row.predicted_kg is not None) == learnable for row in rows)

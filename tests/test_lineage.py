@@ -98,3 +98,16 @@ def test_reachable_from_seeds(spark):
     seeds = spark.createDataFrame([(1,), (5,), (None,)], "node bigint")
     got = {r.node: r.hops for r in reachable_from(seeds, edges).collect()}
     assert got == {1: 0, 2: 1, 3: 1, 5: 0, 6: 1}
+
+
+def test_long_chain_keeps_the_plan_small(spark):
+    from packline.operators import reachable_from
+
+    # Made-up chain of 40 links, searched from its first node and closed over its last 20.
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src bigint, dst bigint")
+    reached = reachable_from(spark.createDataFrame([(0,)], "node bigint"), edges)
+    assert {r.node: r.hops for r in reached.collect()} == {i: i for i in range(41)}
+    closure = transitive_closure(edges.filter("src >= 20"))
+    assert {(r.src, r.dst): r.hops for r in closure.collect()} == {(i, j): j - i for i in range(20, 41) for j in range(i + 1, 41)}
+    for found in (reached, closure):
+        assert found._jdf.queryExecution().analyzed().collectLeaves().size() <= 9
