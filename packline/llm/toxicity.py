@@ -12,9 +12,9 @@ cancels the match. The summed weights are normalised by the text's length.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import ahocorasick
@@ -30,8 +30,8 @@ from packline.llm.frames import map_batches, materialize, read
 SAMPLE = 5000
 # Word beginnings that can become entries, in letters.
 SHORTEST, LONGEST = 4, 10
-# Candidates that are looked at closely.
-CANDIDATES = 5000
+# The log of how many times more often an entry occurs in toxic texts than in clean ones, at least.
+LEAST_WEIGHT = 2
 ENTRIES_A_TEXT = 3
 # A text of this many letters counts its matches at half their weight.
 HALF_LENGTH = 100_000
@@ -90,35 +90,40 @@ def _beginnings(text: str) -> set[str]:
     return {word[:n] for word in set(fold(text).split()) for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
-def _choose(candidates: dict[str, tuple[int, int]], held: list[tuple[int, list[str]]], toxic: int, clean: int) -> dict[str, float]:
-    """Takes the entry that most toxic texts still need, again and again.
+def _choose(weights: dict[str, float], held: list[list[str]], least: int) -> dict[str, float]:
+    """Takes the entry that most toxic texts still need, by weight, until none is needed by ``least`` texts.
 
-    A text needs ``ENTRIES_A_TEXT`` entries. So the lexicon holds the words that
-    toxic texts share, not every word of a few copied ones.
+    ``held`` has each toxic text's candidates. A text needs ``ENTRIES_A_TEXT``
+    entries. So the lexicon holds the words that toxic texts share, not every
+    word of a few copied ones.
     """
-
-    def weight(entry: str) -> float:
-        yes, no = candidates[entry]
-        return math.log((yes + 0.5) / (toxic + 1)) - math.log((no + 0.5) / (clean + 1))
-
-    left = Counter(entry for label, found in held if label for entry in found)
     texts: dict[str, list[int]] = {}
-    for i, (label, found) in enumerate(held):
-        for entry in found if label else ():
+    for i, found in enumerate(held):
+        for entry in found:
             texts.setdefault(entry, []).append(i)
+    left = {entry: len(own) for entry, own in texts.items()}
+    ranked = sorted(left, key=lambda entry: (len(entry), entry), reverse=True)
+    # Needs only fall, so an entry whose place in the queue is still right is the best one.
+    queue = [(-left[entry] * weights[entry], rank, left[entry]) for rank, entry in enumerate(ranked)]
+    heapify(queue)
     entries: dict[str, float] = {}
+    longer: set[str] = set()  # beginnings of the entries
     explained = Counter[int]()
-    least = max(2, toxic // 100)
-    while left:
-        best = max(left, key=lambda entry: (left[entry] * weight(entry), len(entry), entry))
-        if left[best] < least or weight(best) < 2:
-            break
-        entries[best] = weight(best)
+    while queue:
+        _, rank, n = heappop(queue)
+        best = ranked[rank]
+        if left[best] < least or any(best[:k] in entries for k in range(1, len(best))) or best in longer:
+            continue
+        if left[best] < n:
+            heappush(queue, (-left[best] * weights[best], rank, left[best]))
+            continue
+        entries[best] = weights[best]
+        longer.update(best[:k] for k in range(1, len(best)))
         for i in texts[best]:
             explained[i] += 1
             if explained[i] == ENTRIES_A_TEXT:
-                left.subtract(entry for entry in held[i][1] if entry in left)
-        left = Counter({entry: n for entry, n in left.items() if n > 0 and not (entry.startswith(best) or best.startswith(entry))})
+                for entry in held[i]:
+                    left[entry] -= 1
     return entries
 
 
@@ -141,24 +146,24 @@ def fit(labelled: DataFrame) -> Lexicon:
         yield pa.record_batch([terms + rest, [counts[1][t] for t in terms + rest], [counts[0][t] for t in terms + rest]], ["term", "yes", "no"])
 
     counted = materialize(map_batches(labelled, count, "term string, yes long, no long").groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
-    lift = F.col("yes") * F.log((F.col("yes") + 0.5) / (toxic + 1) / ((F.col("no") + 0.5) / (clean + 1)))
-    best = counted.filter("yes > 1").orderBy(lift.desc(), F.length("term").desc(), "term").limit(CANDIDATES).collect()
-    candidates = {row["term"]: (row["yes"], row["no"]) for row in best}
+    least = max(2, toxic // 100)
+    weight = F.log((F.col("yes") + 0.5) / (toxic + 1) / ((F.col("no") + 0.5) / (clean + 1)))
+    weights = {row["term"]: row["weight"] for row in counted.filter(F.col("yes") >= least).select("term", weight.alias("weight")).filter(F.col("weight") >= LEAST_WEIGHT).collect()}
 
     def hold(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found = [sorted(_beginnings(text) & candidates.keys()) for text in batch.column("text").to_pylist()]
-        yield pa.record_batch([batch.column("toxic"), pa.array(found, pa.list_(pa.string()))], ["toxic", "found"])
+        found = [sorted(_beginnings(text) & weights.keys()) for text in batch.column("text").to_pylist()]
+        yield pa.record_batch([pa.array(found, pa.list_(pa.string()))], ["found"])
 
-    held = [(row["toxic"], row["found"]) for row in map_batches(labelled, hold, "toxic int, found array<string>").filter("toxic = 1").collect()]
-    entries = _choose(candidates, held, toxic, clean)
+    held = [row["found"] for row in map_batches(labelled.filter("toxic = 1"), hold, "found array<string>").collect()]
+    entries = _choose(weights, held, least)
     if not entries:
         return Lexicon({}, [], 1.0)
 
-    starts = F.lit(False)
-    for entry in entries:
-        starts = starts | (F.col("term").startswith(entry) & (F.length("term") > len(entry)))
-    harmless = counted.filter(starts & (F.col("no") > 1) & (F.col("no") * toxic > 2 * F.col("yes") * clean)).orderBy(F.desc("no"), "term").limit(CANDIDATES)
-    lexicon = Lexicon(entries, [row["term"] for row in harmless.collect()], 1.0)
+    def within(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([[term for term in batch.column("term").to_pylist() if any(term[:n] in entries for n in range(1, len(term)))]], pa.schema([("term", pa.string())]))
+
+    harmless = counted.filter((F.col("no") > 1) & (F.col("no") * toxic > 2 * F.col("yes") * clean)).select("term")
+    lexicon = Lexicon(entries, sorted(row["term"] for row in map_batches(harmless, within, "term string").collect()), 1.0)
 
     def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(lexicon)

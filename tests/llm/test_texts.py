@@ -145,6 +145,15 @@ def test_toxicity_finds_disguised_and_inflected_words(spark):
     assert toxicity.Scorer(none).score("zorkle") == 0
 
 
+def test_toxicity_finds_rare_insults_beside_a_leaning_common_word(spark):
+    # Made-up insults stand for toxic words; "people" is common and only a little more frequent in toxic texts.
+    insults = [a + b for a in ("gru", "zor", "sna", "blo", "fli") for b in ("mbo", "kle", "rfy", "ggit", "xen", "dup")]
+    rows = [(f"some {'people' if i % 10 < 4 + 2 * toxic else 'animals'} walk {insults[i % 30] if toxic else 'home'}", toxic) for toxic in (0, 1) for i in range(1000)]
+    scorer = toxicity.Scorer(toxicity.fit(spark.createDataFrame(rows, "text string, toxic int")))
+    assert all(scorer.score(f"they walk {insult}") >= 0.5 for insult in insults)
+    assert scorer.score("some people walk home") < 0.5
+
+
 def test_language_model_beats_word_frequencies_on_new_texts(spark, documents):
     # Made-up languages: texts of two kinds that share no words.
     rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * i + k * k * (i + 3)) % 97}" for k in range(80))) for i in range(300)]
