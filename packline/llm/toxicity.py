@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters and digits written for
 letters become the letters they stand for, and what is no letter becomes a
-space. Lexicon entries are word beginnings, so that inflected forms match, and
-an Aho-Corasick automaton finds all of them in one pass over the text. An
+space. Lexicon entries are word beginnings, so that inflected forms match, or
+whole words of two or three letters, which end with a space; and an Aho-Corasick automaton finds all of them in one pass over the text. An
 exception is a longer beginning that contains an entry but is harmless; it
 cancels the match. The summed weights are normalised by the text's length.
 
@@ -28,8 +28,12 @@ from packline.llm.frames import map_batches, materialize, read
 
 # Labelled texts of each class that the lexicon is learnt from, about.
 SAMPLE = 5000
-# Word beginnings that can become entries, in letters.
+# Word beginnings that can become entries, in letters. Shorter words count as a whole.
 SHORTEST, LONGEST = 4, 10
+# Toxic texts that hold an entry, at least.
+LEAST_TEXTS = 3
+# The likelihood ratio statistic of an entry's counts, at least; one in ten thousand is higher by chance.
+SIGNIFICANT = 15.1
 # The log of how many times more often an entry occurs in toxic texts than in clean ones, at least.
 LEAST_WEIGHT = 2
 ENTRIES_A_TEXT = 3
@@ -53,8 +57,8 @@ class Lexicon(NamedTuple):
 
 
 def fold(text: str | None) -> str:
-    """The text's letters as they are meant, with a space before each word."""
-    return " " + (text or "").lower().translate(_FOLDED)
+    """The text's letters as they are meant, with a space before and after each word."""
+    return " " + (text or "").lower().translate(_FOLDED) + " "
 
 
 class Scorer:
@@ -87,43 +91,45 @@ class Scorer:
 
 
 def _beginnings(text: str) -> set[str]:
-    return {word[:n] for word in set(fold(text).split()) for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+    words = set(fold(text).split())
+    return {word[:n] for word in words for n in range(SHORTEST, min(len(word), LONGEST) + 1)} | {word + " " for word in words if 1 < len(word) < SHORTEST}
 
 
-def _choose(weights: dict[str, float], held: list[list[str]], least: int) -> dict[str, float]:
-    """Takes the entry that most toxic texts still need, by weight, until none is needed by ``least`` texts.
+def _choose(weights: dict[str, float], held: list[list[str]]) -> dict[str, float]:
+    """Takes the entry that most toxic texts still need, by weight, again and again.
 
-    ``held`` has each toxic text's candidates. A text needs ``ENTRIES_A_TEXT``
-    entries. So the lexicon holds the words that toxic texts share, not every
-    word of a few copied ones.
+    ``held`` has each toxic text's candidates. A text first needs
+    ``ENTRIES_A_TEXT`` of the words that a hundredth of the toxic texts share,
+    not every word of a few copied ones. Texts that hold none of them then need
+    one rarer entry, which ``LEAST_TEXTS`` of these texts share.
     """
     texts: dict[str, list[int]] = {}
     for i, found in enumerate(held):
         for entry in found:
             texts.setdefault(entry, []).append(i)
-    left = {entry: len(own) for entry, own in texts.items()}
-    ranked = sorted(left, key=lambda entry: (len(entry), entry), reverse=True)
-    # Needs only fall, so an entry whose place in the queue is still right is the best one.
-    queue = [(-left[entry] * weights[entry], rank, left[entry]) for rank, entry in enumerate(ranked)]
-    heapify(queue)
+    ranked = sorted(texts, key=lambda entry: (len(entry), entry), reverse=True)
     entries: dict[str, float] = {}
     longer: set[str] = set()  # beginnings of the entries
     explained = Counter[int]()
-    while queue:
-        _, rank, n = heappop(queue)
-        best = ranked[rank]
-        if left[best] < least or any(best[:k] in entries for k in range(1, len(best))) or best in longer:
-            continue
-        if left[best] < n:
-            heappush(queue, (-left[best] * weights[best], rank, left[best]))
-            continue
-        entries[best] = weights[best]
-        longer.update(best[:k] for k in range(1, len(best)))
-        for i in texts[best]:
-            explained[i] += 1
-            if explained[i] == ENTRIES_A_TEXT:
-                for entry in held[i]:
-                    left[entry] -= 1
+    for need, least in ((ENTRIES_A_TEXT, max(2, len(held) // 100)), (1, LEAST_TEXTS)):
+        left = Counter(entry for i, found in enumerate(held) if explained[i] < need for entry in found)
+        # Needs only fall, so an entry whose place in the queue is still right is the best one.
+        queue = [(-left[entry] * weights[entry], rank, left[entry]) for rank, entry in enumerate(ranked)]
+        heapify(queue)
+        while queue:
+            _, rank, n = heappop(queue)
+            best = ranked[rank]
+            if left[best] < least or best in longer or any(best[:k] in entries for k in range(1, len(best) + 1)):
+                continue
+            if left[best] < n:
+                heappush(queue, (-left[best] * weights[best], rank, left[best]))
+                continue
+            entries[best] = weights[best]
+            longer.update(best[:k] for k in range(1, len(best)))
+            for i in texts[best]:
+                explained[i] += 1
+                if explained[i] == need:
+                    left.subtract(held[i])
     return entries
 
 
@@ -146,16 +152,18 @@ def fit(labelled: DataFrame) -> Lexicon:
         yield pa.record_batch([terms + rest, [counts[1][t] for t in terms + rest], [counts[0][t] for t in terms + rest]], ["term", "yes", "no"])
 
     counted = materialize(map_batches(labelled, count, "term string, yes long, no long").groupBy("term").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
-    least = max(2, toxic // 100)
     weight = F.log((F.col("yes") + 0.5) / (toxic + 1) / ((F.col("no") + 0.5) / (clean + 1)))
-    weights = {row["term"]: row["weight"] for row in counted.filter(F.col("yes") >= least).select("term", weight.alias("weight")).filter(F.col("weight") >= LEAST_WEIGHT).collect()}
+    both = (F.col("yes") + F.col("no")) / max(toxic + clean, 1)
+    ratio = 2 * sum(F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (both * max(size, 1)))).otherwise(0.0) for n, size in (("yes", toxic), ("no", clean)))
+    leaning = counted.filter((F.col("yes") >= LEAST_TEXTS) & (weight >= LEAST_WEIGHT) & (ratio >= SIGNIFICANT))
+    weights = {row["term"]: row["weight"] for row in leaning.select("term", weight.alias("weight")).collect()}
 
     def hold(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         found = [sorted(_beginnings(text) & weights.keys()) for text in batch.column("text").to_pylist()]
         yield pa.record_batch([pa.array(found, pa.list_(pa.string()))], ["found"])
 
     held = [row["found"] for row in map_batches(labelled.filter("toxic = 1"), hold, "found array<string>").collect()]
-    entries = _choose(weights, held, least)
+    entries = _choose(weights, held)
     if not entries:
         return Lexicon({}, [], 1.0)
 

@@ -154,6 +154,15 @@ def test_toxicity_finds_rare_insults_beside_a_leaning_common_word(spark):
     assert scorer.score("some people walk home") < 0.5
 
 
+def test_toxicity_learns_few_and_short_insults(spark):
+    # Made-up insults stand for toxic words: "zorkle" in most toxic texts, "blomf" in a few, and "gix" of three letters.
+    insults = ["blomf"] * 16 + ["gix"] * 40 + ["zorkle"] * 1944
+    rows = [(f"number {i} walks {insult}", toxic) for toxic in (0, 1) for i, insult in enumerate(insults if toxic else ["home"] * 2000)]
+    scorer = toxicity.Scorer(toxicity.fit(spark.createDataFrame(rows, "text string, toxic int")))
+    assert all(scorer.score(text) >= 0.5 for text in ("a blomf", "a GIX", "gix, you", "the zorkles"))
+    assert scorer.score("gixen walks home") == 0
+
+
 def test_language_model_beats_word_frequencies_on_new_texts(spark, documents):
     # Made-up languages: texts of two kinds that share no words.
     rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * i + k * k * (i + 3)) % 97}" for k in range(80))) for i in range(300)]
