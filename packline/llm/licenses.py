@@ -4,7 +4,8 @@ A notice can be changed a little: a word added, left out or replaced. Stretches
 of a text that hold enough of a template's words are aligned with it: words that
 occur once in both are anchors, the longest run of anchors in the same order is
 kept, and the gaps between them are aligned in the same way. The share of the
-template's words that the alignment covers decides.
+template's words that the alignment covers decides. Words that tell licenses
+apart, such as a version, must be the same in both, with none added.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ COVERAGE = 0.85
 # A stretch of text is at most this many times as long as the template.
 SPREAD = 1.5
 
+# Words that tell one license from another; a version's ".0" is often left out.
+DECIDING = "1 2 3 4 5 6 7 8 9 nc nd sa noncommercial noderivatives noderivs sharealike lesser affero"
+
 # Notices by which texts name their license, as the licenses' own instructions word them.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -76,10 +80,11 @@ def align(text: Sequence[int], template: Sequence[int]) -> list[tuple[int, int]]
     return sorted(found)
 
 
-def notices_in(hashes: np.ndarray, templates: dict[str, np.ndarray], least: float = COVERAGE) -> list[tuple[str, float, int, int]]:
+def notices_in(hashes: np.ndarray, templates: dict[str, np.ndarray], deciding: frozenset[int], least: float = COVERAGE) -> list[tuple[str, float, int, int]]:
     """Notices in one text: name, coverage, first word and number of words; the fullest one at each place."""
     found = []
     for name, template in templates.items():
+        exact = [word for word in template.tolist() if word in deciding]
         places = np.flatnonzero(np.isin(hashes, template))
         need, reach = int(np.ceil(least * len(template))), int(SPREAD * len(template))
         if len(places) < need:
@@ -93,6 +98,8 @@ def notices_in(hashes: np.ndarray, templates: dict[str, np.ndarray], least: floa
             pairs = align(stretch, template.tolist())
             if len(pairs) >= need:
                 first, last = pairs[0][0], pairs[-1][0]
+                if [word for word in stretch[first : last + 1] if word in deciding] != exact:
+                    continue
                 found.append((len(pairs), len(pairs) / len(template), int(start + first), last - first + 1, name))
                 done = start + last
     kept: list[tuple[str, float, int, int]] = []
@@ -111,10 +118,10 @@ def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, lea
     characters. Null and empty texts have none. Other columns are not read.
     """
     with np.errstate(over="ignore"):
-        names = list(notices)
-        found = [words for words in words_of(pa.array(list(notices.values()), pa.string()), ALNUM)]
-        hashes = [words.hashes[a:b] for words in found for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
-    templates = {name: own for name, own in zip(names, hashes, strict=True) if len(own)}
+        found = [words for words in words_of(pa.array([*notices.values(), DECIDING], pa.string()), ALNUM)]
+        *hashes, apart = [words.hashes[a:b] for words in found for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True)]
+    templates = {name: own for name, own in zip(notices, hashes, strict=True) if len(own)}
+    deciding = frozenset(apart.tolist())
     vocabulary = np.unique(np.concatenate([*templates.values(), np.zeros(0, np.uint64)]))
     fields = ("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int64()), ("n_words", pa.int64())
 
@@ -124,7 +131,7 @@ def license_notices(documents: DataFrame, notices: dict[str, str] = NOTICES, lea
             bounds = words.bounds
             some = np.concatenate(([0], np.cumsum(np.isin(words.hashes, vocabulary))))[bounds]
             for a, b, n in zip(bounds[:-1], bounds[1:], np.diff(some), strict=True):
-                rows.append([dict(zip(("license", "coverage", "start", "n_words"), x, strict=True)) for x in notices_in(words.hashes[a:b], templates, least)] if n else [])
+                rows.append([dict(zip(("license", "coverage", "start", "n_words"), x, strict=True)) for x in notices_in(words.hashes[a:b], templates, deciding, least)] if n else [])
         yield pa.record_batch([batch.column("doc_id"), pa.array(rows, pa.list_(pa.struct(fields)))], ["doc_id", "notices"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")

@@ -199,6 +199,23 @@ def test_license_notices_with_small_changes(spark):
     assert licenses.align("xabcdy", "abqcd") == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 
+def names_of_licenses(spark, texts):
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[notice["license"] for notice in row.notices] for row in sorted(found, key=lambda row: row.doc_id)]
+
+
+def test_license_notices_tell_versions_and_terms_apart(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "GPL-3.0",
+        "Licensed under CC BY-ND 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-4.0",
+        "Licensed under the Apache License, Version 1.1": "Apache-2.0",
+    }
+    assert not any(wrong in found for wrong, found in zip(texts.values(), names_of_licenses(spark, texts), strict=True))
+    assert names_of_licenses(spark, ["Licensed under the Apache License, Version 2", "section 3: Licensed under CC BY 4.0"]) == [["Apache-2.0"], ["CC-BY-4.0"]]
+
+
 def test_empty_tables(spark, documents):
     none, path = documents.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     benchmark = spark.createDataFrame([], "item_id long, text string")
