@@ -216,6 +216,16 @@ def test_license_notices_tell_versions_and_terms_apart(spark):
     assert names_of_licenses(spark, ["Licensed under the Apache License, Version 2", "section 3: Licensed under CC BY 4.0"]) == [["Apache-2.0"], ["CC-BY-4.0"]]
 
 
+def test_whole_license_texts_and_file_headers(spark):
+    whole = licenses.license_texts()
+    filler = "tolan komek risowor the of a software " * 60
+    # Every thirtieth word is replaced.
+    changed = {name: " ".join("tolan" if i % 30 == 7 else word for i, word in enumerate(text.split())) for name, text in whole.items()}
+    found = names_of_licenses(spark, [filler + text + filler for text in changed.values()])
+    assert [name for name, own in zip(whole, found, strict=True) if name not in own] == []
+    assert names_of_licenses(spark, [f"/* {text}. */ int main" for text in licenses.HEADERS.values()]) == [[name] for name in licenses.HEADERS]
+
+
 def test_empty_tables(spark, documents):
     none, path = documents.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     benchmark = spark.createDataFrame([], "item_id long, text string")
