@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packline.llm import decontamination, interleave, mixing, near_copies, toxicity
 from packline.llm.frames import read
@@ -30,7 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that hold a passage of ``benchmark``."""
     found = decontamination.benchmark_hits(docs, read(spark, folder, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    hit = found.filter("contaminated").select(F.col("doc_id").alias("id"), "text_hash").distinct()
+    return docs.join(hit, docs["doc_id"].cast("long").eqNullSafe(hit["id"]) & (F.xxhash64(docs["text"]) == hit["text_hash"]), "left_anti")
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -148,8 +148,8 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
     """What each document holds of the benchmark's texts.
 
     Words are lower-cased runs of letters, digits and non-ASCII characters.
-    Returns a row for each row of ``documents``: ``doc_id``, ``n_words``,
-    ``n_hit`` (words inside an occurrence of a window), ``items`` (sorted ids,
+    Returns a row for each row of ``documents``: ``doc_id``, ``text_hash``
+    (xxhash64, which tells rows of one id apart), ``n_words``, ``n_hit`` (words inside an occurrence of a window), ``items`` (sorted ids,
     as text, of items with an occurring window) and ``contaminated``. Null and
     empty texts, of documents or items, have no words. Items without an id
     count as hits but are not listed. Other columns are not read.
@@ -166,7 +166,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = WIN
         joined = F.array_distinct(F.flatten(F.collect_set("hits"))).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
         grouped = rows.groupBy("doc_id", "tie", "n_words").agg(*joined, (F.count("*") / parts).cast("int").alias("copies"))
         rows = grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return rows.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), "items", (F.size("hits") > 0).alias("contaminated"))
+    return rows.select("doc_id", F.col("tie").alias("text_hash"), "n_words", F.size("hits").cast("long").alias("n_hit"), "items", (F.size("hits") > 0).alias("contaminated"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

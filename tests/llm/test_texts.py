@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from packline.llm import decontamination, interleave, language_model, licenses, mixing, near_copies, quality, token_files, toxicity
 from packline.llm.storage import new_folder
 
@@ -86,6 +87,14 @@ def test_benchmark_hits_equal_a_window_search(spark, documents):
         assert Counter((row.doc_id, row.n_words, row.n_hit, ",".join(row["items"])) for row in found) == expected
 
 
+def test_benchmark_passages_leave_by_id_and_text(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {passage}"), (None, "clean"), (7, f"{passage} end"), (7, "clean too"), (8, None), (None, None)]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, "clean"), (7, "clean too"), (8, None), (None, None)])
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
