@@ -49,6 +49,9 @@ LINE_PLANT_ORDER = ("P1", "P2", "P3")
 QUEUE_STATUS_LABELS = {0: "EN COLA", 1: "ACTIVO", 2: "CONSUMIENDO", 3: "FINALIZADA"}
 QUEUE_STATUS_OTHER = "S/E"
 
+# Entity type of a dump queue entry that is a pallet with a serial.
+ENTITY_SERIAL = 3
+
 # Forecast version labels; any other number is shown as text.
 FORECAST_VERSION_LABELS = {1: "Proyeccion", 2: "Confirmacion", 3: "Actualizacion"}
 

@@ -77,3 +77,49 @@ def reachable_from(seeds: DataFrame, edges: DataFrame, node: str = "node", src:
         frontier = step.join(_found(parts).select("n"), "n", "left_anti").withColumn("hops", F.lit(rounds)).checkpoint(eager=True)
         parts.append(frontier)
     return _found(parts).select(F.col("n").alias(node), F.col("hops").cast("int"))
+
+
+def _through(edges: DataFrame, made: DataFrame, end: str) -> DataFrame:
+    """What ``edges`` bring to their nodes when each ``via`` is made up as ``made`` says."""
+    of_via = made.select(F.col("node").alias("via"), F.col(end).alias("_end"), F.col("share").alias("_share"))
+    return edges.join(of_via, "via").select("node", F.col("_end").alias(end), (F.col("share") * F.col("_share")).alias("share"))
+
+
+def _summed(parts: DataFrame, end: str) -> DataFrame:
+    return parts.groupBy("node", end).agg(F.sum("share").alias("share")).checkpoint(eager=True)
+
+
+def source_shares(direct: DataFrame, edges: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The final make-up of every node of a mixing graph: (node, source, share).
+
+    ``direct`` (node, source, share) is what a node got straight from a
+    source, ``edges`` (node, via, share) what it got from other nodes, mixed
+    as those are; the shares of a node add up to 1, and every ``via`` is a
+    node. What only circles among nodes and comes from no source has a NULL
+    source; what a circle still holds below ``tolerance`` is left out.
+
+    Each round doubles the number of steps that the edges stand for, so a
+    chain of n steps takes log2(n) rounds, and a circle that lets out a little
+    at a time ends after a few dozen. Rounds are written to the shared folder.
+    """
+    work_dir(direct.sparkSession)
+    edges = _summed(edges.select("node", "via", "share"), "via")
+    inner = edges.select("node").distinct().checkpoint(eager=True)
+    outer = direct.select("node", "source", "share").join(inner, "node", "left_anti")
+    as_via = inner.select(F.col("node").alias("via"))
+    held = direct.select("node", "source", "share").join(inner, "node", "left_semi")
+    made = _summed(held.unionByName(_through(edges.join(as_via, "via", "left_anti"), outer, "source")), "source")
+    rest = edges.join(as_via, "via", "left_semi").select("node", "via", "share").checkpoint(eager=True)
+    reached, circles_known = -1, False
+    while not rest.groupBy("node").agg(F.sum("share").alias("share")).filter(F.col("share") > tolerance).isEmpty():
+        if not circles_known:
+            nodes = made.select("node").distinct()
+            reached, before = nodes.count(), reached
+        if not circles_known and reached == before:
+            # No source reached a further node although the steps doubled: none reaches the others.
+            circling = inner.join(nodes, "node", "left_anti").checkpoint(eager=True)
+            made = made.unionByName(circling.select("node", F.lit(None).cast(made.schema["source"].dataType).alias("source"), F.lit(1.0).alias("share")))
+            rest = rest.join(circling, "node", "left_anti")
+            circles_known = True
+        made, rest = _summed(made.unionByName(_through(rest, made, "source")), "source"), _summed(_through(rest, rest, "via"), "via")
+    return outer.unionByName(made)

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packline.config import ATTR_GUIDE_NO, ATTR_HARVEST_DATE
-from packline.functions import parse_harvest_date, text_after
+from packline.config import ATTR_GUIDE_NO, ATTR_HARVEST_DATE, SEASON_NAME_CROPS
+from packline.functions import contains_ci, parse_harvest_date, text_after
 
 
 # Largest estimated size of a reference table that is broadcast to every join.
@@ -126,6 +126,14 @@ def crop_articles(articles: DataFrame, families: DataFrame, crop: str) -> DataFr
     return article_crops(articles, families).filter(F.col("crop_code") == F.lit(crop)).select("article_id")
 
 
+def season_crops(seasons: DataFrame, name_col: str = "name") -> DataFrame:
+    """Adds ``crop_code`` to a season list from the first crop word found in the season name (NULL if none)."""
+    expr = None
+    for word, code in SEASON_NAME_CROPS:
+        expr = (F.when if expr is None else expr.when)(contains_ci(name_col, word), F.lit(code))
+    return seasons.withColumn("crop_code", expr)
+
+
 def _largest_value(attr_id: int) -> Column:
     """The largest text that the batch's attribute list holds for one attribute."""
     return F.array_max(F.transform(F.filter("attrs", lambda a: a["attr_id"] == attr_id), lambda a: a["value"]))

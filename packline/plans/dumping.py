@@ -8,16 +8,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packline.config import (
+    ARTICLE_PRODUCT,
     DEFAULT_CROP,
     DEFAULT_END,
     DEFAULT_START,
+    DIRECTION_OUT,
+    DOC_PRODUCTION,
+    ENTITY_SERIAL,
     LINE_PLANT_ORDER,
     QUEUE_STATUS_LABELS,
     QUEUE_STATUS_OTHER,
 )
-from packline.functions import minutes_between, plant_of
+from packline.functions import minutes_between, plant_of, round_to
+from packline.operators import latest_before
 from packline.operators.rows import join_null_safe
 from packline.plans.common import at_midnight, crop_articles, dim, period
+from packline.plans.ledger import distinct_lines
+from packline.plans.reception import line_factor
 from packline.plans.throughput import hourly_throughput
 from packline.session import materialize
 from packline.sources import Tables
@@ -203,3 +210,40 @@ def duration_quantiles(dump_queue: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_dump_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of tipping duration per plant."""
     return duration_quantiles(Tables(spark, root).dump_queue)
+
+
+def tipping_events(stock_moves: DataFrame, dump_queue: DataFrame, batches: DataFrame, articles: DataFrame) -> DataFrame:
+    """Product taken from stock for tipping (CONSUMO) and returned from the queue (DEVOLUCION), with its stock unit.
+
+    Events without a time, or stamped exactly at midnight, are left out.
+    """
+    units = dim(articles.select("article_id", (F.upper(F.trim("stock_unit")) == "KG").alias("in_kilos"), "article_type"))
+    products = units.filter(F.col("article_type") == ARTICLE_PRODUCT).drop("article_type")
+    taken = distinct_lines(stock_moves.filter((F.col("doc_type") == DOC_PRODUCTION) & (F.col("direction") == DIRECTION_OUT)))
+    returned = dump_queue.filter((F.col("entity_type") == ENTITY_SERIAL) & (F.col("quantity") < 0)).dropDuplicates()
+    columns = ["batch_id", "pallet_id", "quantity", "in_kilos"]
+    events = taken.join(products, "article_id").select(
+        F.lit("CONSUMO").alias("kind"), F.col("move_line_id").alias("event_id"), F.col("moved_at").alias("event_at"), *columns
+    ).unionByName(
+        returned.join(batches.select("batch_id", "article_id"), "batch_id", "left")
+        .join(units.drop("article_type"), "article_id", "left")
+        .select(F.lit("DEVOLUCION").alias("kind"), F.col("queue_id").alias("event_id"), F.col("started_at").alias("event_at"), *columns)
+    )
+    return events.filter(F.col("event_at").isNotNull() & ~at_midnight("event_at"))
+
+
+def weighed_events(events: DataFrame, receptions: DataFrame) -> DataFrame:
+    """Each event weighed once: kilos as they are, other units by the factor of the batch's latest reception before it."""
+    lines = receptions.filter(F.col("net_kg").isNotNull()).select("batch_id", "created_at", "reception_line_id", line_factor().alias("factor"))
+    found = latest_before(events, lines, "batch_id", "event_at", "created_at", "reception_line_id", "factor")
+    factor = F.when(F.coalesce("in_kilos", F.lit(False)) | F.col("factor").isNull(), F.lit(1)).otherwise(F.col("factor")).cast("decimal(20,6)")
+    return found.select(
+        "kind", "event_id", "event_at", "batch_id", "pallet_id", "quantity", factor.alias("factor"),
+        round_to(F.col("quantity") * factor, 3, 23).alias("weight_kg"),
+    )
+
+
+def dump_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Fruit taken from stock for tipping, and returns, weighed with the factor in force at that moment."""
+    t = Tables(spark, root)
+    return weighed_events(tipping_events(t.stock_moves, t.dump_queue, t.batches, t.articles), t.receptions)

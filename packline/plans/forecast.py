@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from packline.config import DEFAULT_END, DEFAULT_START, FORECAST_TEMPLATE, FORECAST_VERSION_LABELS, SEASON_END, SEASON_START
 from packline.functions import parse_form_date, round_to
 from packline.operators.rows import join_null_safe
-from packline.plans.common import batch_attributes_of, date_period, dim
+from packline.plans.common import batch_attributes_of, date_period, dim, season_crops
 from packline.sources import Tables
 
 SLOTS = 10
@@ -140,11 +140,14 @@ def forecast_lines(
     form_answers: DataFrame,
     plots: DataFrame,
     template: str = FORECAST_TEMPLATE,
-    season_start: dt.date = SEASON_START,
-    season_end: dt.date = SEASON_END,
+    season_start: dt.date | None = SEASON_START,
+    season_end: dt.date | None = SEASON_END,
     site: int | None = None,
 ) -> DataFrame:
-    """Forecast lines of a season with plant, variety, equivalent boxes, version label and latest flag."""
+    """Forecast lines of a season with plant, variety, equivalent boxes, version label and latest flag.
+
+    Without season dates, the lines of all forms.
+    """
     lines = records(answer_slots(newest_template_rows(form_answers, template))).withColumn("form_date", F.to_date("recorded_at"))
     lines = lines.filter(date_period("form_date", season_start, season_end))
     plot = dim(plots.select("plot_id", "lot_code", "plot_code", "estate_code", "variety", "box_factor", "site_id"))
@@ -239,3 +242,41 @@ def forecast_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Confirmed harvest forecast against fruit actually received, per harvest day and variety."""
     t = Tables(spark, root)
     return forecast_against_receptions(t.form_answers, t.plots, t.receptions, t.batches)
+
+
+def crates_by_plot_and_harvest(receptions: DataFrame, batches: DataFrame) -> DataFrame:
+    """Crates received per plot and harvest date of the batch, each reception line once."""
+    harvest = batch_attributes_of(batches.select("batch_id", "attrs")).filter(F.col("harvest_date").isNotNull())
+    return (
+        receptions.dropDuplicates()
+        .join(harvest.select("batch_id", "harvest_date"), "batch_id")
+        .groupBy("plot_id", "harvest_date")
+        .agg(F.sum("boxes").alias("received"))
+    )
+
+
+def revisions(lines: DataFrame, seasons: DataFrame, plots: DataFrame, received: DataFrame) -> DataFrame:
+    """Crates per season, plot and harvest day in each version of the forecast, against crates received.
+
+    A line belongs to every season of its plot's crop whose days hold the
+    form's date, so overlapping seasons each get it. Lines meet the season list
+    by crop, and the list is small.
+    """
+    crops = dim(plots.select("plot_id", "crop_code"))
+    listed = dim(season_crops(seasons).select("season_id", "crop_code", "start_date", "end_date"))
+    dated = lines.filter(F.col("harvest_date").isNotNull() & F.col("version_label").isin(*FORECAST_VERSION_LABELS.values()))
+    of_season = dated.join(crops, "plot_id").join(listed, "crop_code").filter(F.col("form_date").between(F.col("start_date"), F.col("end_date")))
+    crates = [
+        F.sum(F.when(F.col("version_label") == label, F.col("crates"))).alias(name)
+        for label, name in zip(FORECAST_VERSION_LABELS.values(), ("projected", "confirmed", "updated"))
+    ]
+    return of_season.groupBy("season_id", "plot_id", "harvest_date").agg(*crates).join(received, ["plot_id", "harvest_date"], "left").select(
+        "season_id", "plot_id", "harvest_date", "projected", "confirmed", "updated", "received"
+    )
+
+
+def season_forecast_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each season's harvest forecast moved from projection to confirmation to update, against crates received."""
+    t = Tables(spark, root)
+    lines = forecast_lines(t.form_answers, t.plots, season_start=None, season_end=None)
+    return revisions(lines, t.seasons, t.plots, crates_by_plot_and_harvest(t.receptions, t.batches))

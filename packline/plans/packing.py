@@ -18,10 +18,11 @@ from packline.config import (
     LINE_PLANT_ORDER,
     RESERVATION_SALE,
 )
-from packline.functions import plant_of, process_day, round_to
+from packline.functions import plant_of, process_day, ratio, round_to
 from packline.operators import latest_per_key
 from packline.operators.rows import join_null_safe
 from packline.plans.common import built_for_days, crop_articles, date_period, dim, period
+from packline.plans.sales import packed_boxes
 from packline.plans.throughput import hourly_throughput
 from packline.plans.traceability import lot_labels_for
 from packline.sources import Tables
@@ -291,3 +292,43 @@ def palletizer_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Pallets and kilos built per palletizer, plant and process day, with kilos per active hour."""
     t = Tables(spark, root)
     return palletizer_output(t.pallet_items, t.articles)
+
+
+def giveaway(pallet_items: DataFrame, articles: DataFrame, standard_weights: DataFrame) -> DataFrame:
+    """Packed kilos against the standard weight of the boxes, per packing line, process day, product and box.
+
+    Items without a box count are left out. A product and box without a
+    standard weight keep their packed kilos, with nothing to compare them to.
+    """
+    key = ["pallet_id", "batch_id", "article_id"]
+    products = dim(articles.filter(F.col("article_type") == ARTICLE_PRODUCT).select("article_id"))
+    items = pallet_items.select(*key, "item_id", "line_code", "built_at", "quantity", "boxes").join(products, "article_id", "left_semi")
+    latest = latest_per_key(items, key, ["item_id"]).filter(F.col("boxes").isNotNull())
+    box = packed_boxes(pallet_items, articles).select("pallet_id", "batch_id", F.col("box_article_id").alias("box_id"))
+    sums = (
+        latest.join(box, ["pallet_id", "batch_id"], "left")
+        .groupBy(F.upper(F.trim("line_code")).alias("line_code"), process_day("built_at").alias("process_day"), F.col("article_id").alias("product_id"), "box_id")
+        .agg(F.sum("quantity").cast("decimal(23,3)").alias("packed_kg"), F.sum("boxes").cast("decimal(23,3)").alias("boxes"))
+    )
+    return (
+        sums.join(dim(standard_weights), ["product_id", "box_id"], "left")
+        .withColumn("standard_kg", (F.col("boxes") * F.col("kg")).cast("decimal(34,6)"))
+        .withColumn("giveaway_kg", (F.col("packed_kg") - F.col("standard_kg")).cast("decimal(35,6)"))
+        .select(
+            "line_code",
+            "process_day",
+            "product_id",
+            "box_id",
+            "packed_kg",
+            "boxes",
+            "standard_kg",
+            "giveaway_kg",
+            round_to(ratio(F.col("giveaway_kg") * 100, "standard_kg"), 2, 18).alias("giveaway_pct"),
+        )
+    )
+
+
+def packing_giveaway(spark: SparkSession, root: str) -> DataFrame:
+    """Fruit given away above the standard weight of a box, or missing from it, per line, day, product and box."""
+    t = Tables(spark, root)
+    return giveaway(t.pallet_items, t.articles, t.product_box_standard_weights)

@@ -123,13 +123,17 @@ def reception_detail(
     return reception_lines_detail(t.receptions, t.locations, t.plots, t.batches, t.articles, t.families, start, end, crop)
 
 
+def line_factor():
+    """Kilos per stock unit of a reception line, 1 when it has no quantity."""
+    return F.when(F.col("quantity") == 0, F.lit(1)).otherwise(F.round(F.col("net_kg") / F.col("quantity"), 6)).cast("decimal(20,6)")
+
+
 def batch_weight_factors(receptions: DataFrame, start: dt.date, end: dt.date, lookback_days: int = 2) -> DataFrame:
     """Distinct (batch, kilos per stock unit) of lines received from two days before start to end."""
     lines = receptions.filter(period("doc_date", start - dt.timedelta(days=lookback_days), end)).dropDuplicates()
-    factor = F.when(F.col("quantity") == 0, F.lit(1)).otherwise(F.round(F.col("net_kg") / F.col("quantity"), 6))
     return (
         lines.filter(F.col("net_kg").isNotNull())
-        .select("batch_id", factor.cast("decimal(20,6)").alias("factor"))
+        .select("batch_id", line_factor().alias("factor"))
         .distinct()
     )
 

@@ -1,28 +1,34 @@
 """Keeping a keyed table current by merging daily arrivals (upserts).
 
-The table is stored as snapshot versions
-``<table_dir>/day=<yyyy-mm-dd>.<version>.<run>``, each the full table after a
-merge (a new folder per run, so nothing stored is ever overwritten or
-removed). A version is named after the latest arrival day merged so far, from
-which a caller can resume; every delivered row is merged, whatever its day, so
-the second part of a day and late days count, and a repeated day changes
-nothing. Each stored row keeps its arrival day, which decides between rows
-that the caller's order columns leave equal.
+The table is stored in parts, ranges of its integer key. Each merge writes a
+folder ``<table_dir>/run=<number>.<yyyy-mm-dd>.<id>`` that holds, in full, only
+the parts it touched; the current table is the newest copy of every part.
+Nothing stored is ever overwritten or removed, a merge that broke off leaves no
+trace in the table, and parts without arrivals are neither read nor written.
+Since ids grow with time, the arrivals of a day touch few parts.
+
+A run is named after the latest arrival day merged so far, from which a caller
+can resume; every delivered row is merged, whatever its day, so the second part
+of a day and late days count, and a repeated delivery changes nothing. Each
+stored row keeps its arrival day and the number of the run that delivered it,
+which decide between rows that the caller's order columns leave equal.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.operators import latest_per_key
 
-# The stored column that holds each row's arrival day.
-ARRIVED = "_arrived_on"
+# The stored columns that hold each row's arrival day and the run it came with.
+ARRIVED, DELIVERY = "_arrived_on", "_delivery"
+# Ids per part of a merged table.
+PART_IDS = 10_000_000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -31,27 +37,32 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def merged_days(spark: SparkSession, table_dir: str) -> list[tuple[dt.date, str]]:
-    """(arrival day, folder) of every complete snapshot version, oldest first."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            days.append((dt.date.fromisoformat(name[4:14]), status.getPath().toString()))
-    return sorted(days)
+def _folders(spark: SparkSession, path: str, prefix: str) -> list[tuple[str, str]]:
+    """(name after the prefix, path) of the sub-folders whose name starts with ``prefix``, sorted."""
+    fs, root = _fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+    return sorted((p.getName()[len(prefix):], p.toString()) for p in found if p.getName().startswith(prefix))
+
+
+def finished_runs(spark: SparkSession, table_dir: str) -> list[tuple[str, str]]:
+    """(name, folder) of every completely written ``run=`` folder, oldest first."""
+    fs, _ = _fs(spark, table_dir)
+    return [(name, path) for name, path in _folders(spark, table_dir, "run=") if fs.exists(_fs(spark, f"{path}/_SUCCESS")[1])]
+
+
+def _current_parts(spark: SparkSession, runs: Iterable[tuple[str, str]]) -> dict[int, str]:
+    """The folder with the newest copy of each part."""
+    return {int(part): path for _, run in runs for part, path in _folders(spark, run, "part=")}
 
 
 def last_merged_day(spark: SparkSession, table_dir: str) -> dt.date | None:
-    days = merged_days(spark, table_dir)
-    return days[-1][0] if days else None
+    runs = finished_runs(spark, table_dir)
+    return max((dt.date.fromisoformat(name.split(".")[1]) for name, _ in runs), default=None)
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    days = merged_days(spark, table_dir)
-    return spark.read.parquet(days[-1][1]).drop(ARRIVED) if days else None
+    parts = _current_parts(spark, finished_runs(spark, table_dir))
+    return spark.read.parquet(*parts.values()).drop(ARRIVED, DELIVERY) if parts else None
 
 
 def merge_arrivals(
@@ -62,31 +73,36 @@ def merge_arrivals(
     day_col: str,
     order: Sequence[str] = (),
     through: dt.date | None = None,
+    part_ids: int = PART_IDS,
 ) -> DataFrame:
     """Upserts all ``arrivals`` (up to the day ``through``) and returns the table.
 
-    ``arrivals`` holds every arriving row with its arrival day in ``day_col``.
-    Within the merge, a row replaces the stored row of its key when it is
-    larger in ``order`` (for example a later ``logged_at``), or equal there
-    and arrived on the same or a later day; with no ``order`` the latest
+    ``arrivals`` holds every arriving row with its arrival day in ``day_col``;
+    the first column of ``key`` is an integer id. Within the merge, a row
+    replaces the stored row of its key when it is larger in ``order`` (for
+    example a later ``logged_at``), or equal there and arrived on a later day,
+    or on the same day with a later delivery; with no ``order`` the latest
     arrival wins. ``last_merged_day`` tells from which day on a caller has to
-    deliver again after a restart.
-    The new snapshot is written before it becomes the current version.
+    deliver again after a restart. ``part_ids`` must stay the same for a table.
     """
     columns = [c for c in arrivals.columns if c != day_col]
-    versions = merged_days(spark, table_dir)
+    runs = finished_runs(spark, table_dir)
+    stored = _current_parts(spark, runs)
     pending = arrivals if through is None else arrivals.filter(F.col(day_col) <= F.lit(through))
-    newest = pending.agg(F.max(day_col)).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], arrivals.select(*columns).schema) if not versions else current_table(spark, table_dir)
-    both = pending.select(*columns, F.col(day_col).cast("date").alias(ARRIVED))
-    if versions:
-        both = spark.read.parquet(versions[-1][1]).select(*columns, ARRIVED).unionByName(both)
-        newest = max(newest, versions[-1][0])
+    part = F.coalesce(F.floor(F.col(key[0]) / part_ids), F.lit(-1)).cast("bigint")
+    touched = pending.groupBy(part.alias("part")).agg(F.max(F.col(day_col).cast("date")).alias("day")).collect()
+    if not touched:
+        return current_table(spark, table_dir) if stored else spark.createDataFrame([], arrivals.select(*columns).schema)
+    both = pending.select(*columns, F.col(day_col).cast("date").alias(ARRIVED), F.lit(len(runs)).alias(DELIVERY))
+    before = [stored[row["part"]] for row in touched if row["part"] in stored]
+    if before:
+        both = spark.read.parquet(*before).select(*columns, ARRIVED, DELIVERY).unionByName(both)
     rest = [c for c in columns if c not in key and c not in order]
-    merged = latest_per_key(both, list(key), [*order, ARRIVED, *rest]).select(*columns, ARRIVED)
-    target = f"{table_dir.rstrip('/')}/day={newest.isoformat()}.{len(versions):06d}.{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(target)
+    merged = latest_per_key(both, list(key), [*order, ARRIVED, DELIVERY, *rest]).select(*columns, ARRIVED, DELIVERY, part.alias("part"))
+    days = [*(row["day"] for row in touched), last_merged_day(spark, table_dir)]
+    newest = max(day for day in days if day is not None)
+    target = f"{table_dir.rstrip('/')}/run={len(runs):06d}.{newest.isoformat()}.{uuid.uuid4().hex[:12]}"
+    merged.hint("rebalance", "part").write.partitionBy("part").parquet(target)
     return current_table(spark, table_dir)
 
 
@@ -106,7 +122,7 @@ def merge_reservation_days(
 ) -> DataFrame:
     """Merges daily reservation changes into the reservation table, keyed by reservation id.
 
-    A change that arrives on a later day replaces the stored row: a
-    reservation is made on one day and gets its shipment on a later one.
+    A change that arrives later replaces the stored row, also on the same day:
+    a reservation is made, corrected, and gets its shipment on a later day.
     """
     return merge_arrivals(spark, arrivals, table_dir, ["reservation_id"], day_col, through=through)

@@ -206,6 +206,7 @@ TABLES: dict[str, T.StructType] = {
 # Lists that other systems keep; the loader of the packhouse's own exports leaves them as they are.
 LISTS: dict[str, T.StructType] = {
     "seasons": _schema(("season_id", T.LongType()), ("name", T.StringType()), ("start_date", T.DateType()), ("end_date", T.DateType())),
+    "product_box_standard_weights": _schema(("product_id", T.LongType()), ("box_id", T.LongType()), ("kg", T.DecimalType(10, 3))),
 }
 
 
