@@ -132,6 +132,7 @@ def mentions(texts: list[str | None]) -> Mentions:
                 last = max(last, stop)
                 (start, stop), label = next(marks)
             a, b = max(a, last), min(b, start)
+            b = a + len(text[a:b].rstrip(" .-("))
             if a < b:
                 spans.append((0, a, b))
                 last = b
@@ -289,5 +290,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def number_of(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number_of, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from hashlib import sha256
 
 import numpy as np
 
@@ -101,3 +102,15 @@ def test_odd_rows(spark, documents):
     clash = spark.createDataFrame([(1, "m@h.org and m@h", "x", 2)], "doc_id long, text string, spans string, base int")
     assert pii.personal_data(clash, field).first().spans[0][:3] == ("email", 0, 7)
     assert pii.personal_data(clash.limit(0), pii.fit(clash.limit(0))).count() == 0
+
+
+def test_counts_and_places_of_a_whole_table(spark, documents, tmp_path):
+    # Made-up personal data in a table with nulls, empty texts and repeated rows.
+    more = spark.createDataFrame([(500, "é m@h.org 1.2.3.4, 4111 1111 1111 1111, +49 30 1234567, n@h.org")], "doc_id long, text string")
+    documents.select("doc_id", "text").unionByName(more).write.parquet(f"{tmp_path}/documents.parquet")
+    got = pii.document_personal_data(spark, str(tmp_path)).collect()
+    assert len(got) == documents.count() + 1
+    row = next(r for r in got if r.doc_id == 500)
+    listed = "email:2:9,email:57:64,ip:10:17,card:19:38,phone:40:55"
+    assert tuple(row)[1:] == (2, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed)
+    assert {tuple(r)[1:] for r in got if r.doc_id != 500} == {(0, 0, 0, 0, sha256(b"").hexdigest(), "")}
