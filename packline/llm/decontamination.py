@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packline.llm.frames import Shared, map_batches, read
-from packline.llm.wordhash import ALNUM, words_of
+from packline.llm.wordhash import ALNUM, Words, runs, words_of
 
 WINDOW = 10
 # The benchmark is searched for in parts of about this many characters, one
@@ -56,16 +56,21 @@ class Windows(NamedTuple):
 
 
 def windows_of(items: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, lengths and item rows of all windows; an item of fewer words is one window."""
-    rows, lengths, owners = [], [], []
+    """Word hashes, lengths and item rows of all windows, equal ones of an item once; an item of fewer words is one window."""
+    rows, lengths, owners = [np.zeros((0, window), np.uint64)], [], []
     for words in words_of(items.column("text"), ALNUM):
         for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
-            for start in range(a, max(b - window, a if b > a else a - 1) + 1):
-                found = words.hashes[start : min(start + window, b)]
-                rows.append(np.pad(found, (0, window - len(found))))
-                lengths.append(len(found))
-                owners.append(words.first + i)
-    return np.array(rows, np.uint64).reshape(-1, window), np.array(lengths, np.int64), np.array(owners, np.int64)
+            found = words.hashes[a:b]
+            if 0 < len(found) < window:
+                rows.append(np.pad(found, (0, window - len(found)))[None])
+            elif len(found):
+                places = np.unique(runs(Words(0, found, np.array([0, len(found)])), window)[0], return_index=True)[1]
+                rows.append(np.lib.stride_tricks.sliding_window_view(found, window)[places])
+            else:
+                continue
+            lengths += [min(len(found), window)] * len(rows[-1])
+            owners += [words.first + i] * len(rows[-1])
+    return np.concatenate(rows), np.array(lengths, np.int64), np.array(owners, np.int64)
 
 
 def index_windows(rows: np.ndarray, lengths: np.ndarray, owners: np.ndarray, known: np.ndarray, counts: np.ndarray) -> Windows:

@@ -8,7 +8,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import packline
@@ -47,4 +48,17 @@ def map_batches(df: DataFrame, task: Callable[[pa.RecordBatch], Iterator[pa.Reco
     return df.mapInArrow(run, schema)
 
 
-__all__ = ["Shared", "map_batches", "materialize", "read"]
+def map_column(column: Column | str, task: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A new column of type ``kind`` from one other, batch by batch.
+
+    Only that column goes to Python and only the new one comes back; the rest
+    of each row stays where it is.
+    """
+
+    def run(values: pa.Array) -> pa.Array:
+        return task(values)
+
+    return F.arrow_udf(run, kind).asNondeterministic()(column)
+
+
+__all__ = ["Shared", "map_batches", "map_column", "materialize", "read"]

@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from packline.llm.frames import map_batches, materialize, read
+from packline.llm.frames import map_batches, map_column, materialize, read
 from packline.llm.quality import BUCKETS, ngram_buckets
 from packline.llm.toxicity import labelled_sample
 from packline.llm.wordhash import SPACED, words_of
@@ -82,16 +81,14 @@ def memberships(text: str | None, classifier: Classifier) -> list[int]:
 
 def with_memberships(documents: DataFrame, classifier: Classifier) -> DataFrame:
     """Adds ``n_tokens`` (words) and ``memberships``; columns of these names are replaced."""
-    columns = [c for c in documents.columns if c not in ("n_tokens", "memberships")]
-    kept = documents.select(*columns)
 
-    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = np.concatenate([np.diff(words.bounds) for words in words_of(batch.column("text"), SPACED)])
-        parts = [memberships(text, classifier) for text in batch.column("text").to_pylist()]
-        yield pa.record_batch([*batch.columns, tokens, pa.array(parts, pa.list_(pa.int64()))], [*columns, "n_tokens", "memberships"])
+    def task(texts: pa.Array) -> pa.Array:
+        tokens = np.concatenate([np.zeros(0, np.int64), *(np.diff(words.bounds) for words in words_of(texts, SPACED))])
+        parts = [memberships(text.as_py(), classifier) for text in texts]
+        return pa.StructArray.from_arrays([pa.array(tokens), pa.array(parts, pa.list_(pa.int64()))], ["n_tokens", "memberships"])
 
-    added = [StructField("n_tokens", LongType()), StructField("memberships", ArrayType(LongType()))]
-    return map_batches(kept, task, StructType([*kept.schema.fields, *added]))
+    found = documents.drop("n_tokens", "memberships").withColumn("found", map_column("text", task, "struct<n_tokens: bigint, memberships: array<bigint>>"))
+    return found.select(*(c for c in found.columns if c != "found"), "found.*")
 
 
 class Steps(NamedTuple):
@@ -164,24 +161,23 @@ def with_rates(member: DataFrame, domains: list[str], targets: dict[str, float],
     and empty texts have no tokens and belong to all domains alike.
     """
     steps = fit_rates(member.select("n_tokens", "memberships"), domains, targets, least)
-    rows = member.drop("rate", "copies")
-    columns = rows.columns
 
-    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rates = steps.rates(np.array(batch.column("memberships").to_pylist()))[0]
-        yield pa.record_batch([*batch.columns, rates], [*columns, "rate"])
+    def task(parts: pa.Array) -> pa.Array:
+        return pa.array(steps.rates(np.array(parts.to_pylist()).reshape(-1, len(domains)))[0])
 
-    rated = map_batches(rows, task, StructType([*rows.schema.fields, StructField("rate", DoubleType())]))
+    rated = member.drop("copies").withColumn("rate", map_column("memberships", task, "double"))
     draw = F.xxhash64(F.lit("copies"), "doc_id", "n_tokens", "memberships") / 2.0**64 + 0.5
     return rated.withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")).cast("int"))
 
 
 def mixed_documents(documents: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
     """The documents repeated so that their languages come to ``targets``, each at least once; same columns."""
-    own = F.struct(*documents.columns).alias("document")
     classifier = classifier_of(labelled_sample(documents, documents, "lang", SAMPLE), "lang")
-    rated = with_rates(with_memberships(documents.select("doc_id", "text", own), classifier), classifier.domains, targets, least=1.0)
-    return rated.withColumn("again", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("document.*")
+    # The input's own columns travel in one, so that none is replaced.
+    whole = documents.select("doc_id", F.col("text"), F.struct(*(c for c in documents.columns if c != "text")).alias("document"))
+    rated = with_rates(with_memberships(whole, classifier), classifier.domains, targets, least=1.0)
+    again = rated.withColumn("again", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return again.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in documents.columns))
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:

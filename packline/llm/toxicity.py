@@ -20,11 +20,10 @@ from typing import NamedTuple
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from packline.llm.frames import map_batches, materialize, read
+from packline.llm.frames import map_batches, map_column, materialize, read
 
 # Labelled texts of each class that the lexicon is learnt from, about.
 SAMPLE = 5000
@@ -193,21 +192,19 @@ def _cut(weights: np.ndarray, labels: np.ndarray) -> float:
     return float(below + (weights[k] - below) / 3) if k < len(weights) else float(below + 1)
 
 
-def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Adds ``toxicity``, from 0 to 1, to each row; a column of that name is replaced.
-
-    Null and empty texts score 0. Only ``text`` is read for the score.
-    """
-    columns = [c for c in documents.columns if c != "toxicity"]
-    kept = documents.select(*columns)
+def toxicity_of(text: Column | str, lexicon: Lexicon) -> Column:
+    """The score of each text, from 0 to 1; null and empty texts score 0."""
 
-    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def task(texts: pa.Array) -> pa.Array:
         scorer = Scorer(lexicon)
-        scores = pa.array([scorer.score(text) for text in batch.column("text").to_pylist()], pa.float64())
-        yield pa.record_batch([*batch.columns, scores], [*columns, "toxicity"])
+        return pa.array([scorer.score(text.as_py()) for text in texts], pa.float64())
 
-    schema = StructType([*kept.schema.fields, StructField("toxicity", DoubleType())])
-    return map_batches(kept, task, schema)
+    return map_column(text, task, "double")
+
+
+def toxicity_scores(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Adds ``toxicity`` to each row, the score of its ``text`` alone; a column of that name is replaced."""
+    return documents.withColumn("toxicity", toxicity_of("text", lexicon))
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int = SAMPLE) -> DataFrame:

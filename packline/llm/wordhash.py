@@ -13,9 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-# Texts are worked on in groups of about this many bytes, which bounds the
-# memory of the intermediate arrays (about ten times as much).
+# Texts are worked on in groups of about this many bytes.
 CHUNK_BYTES = 4 << 20
+# Words are hashed in slices of this many bytes, however long a text is, which
+# bounds the memory of the intermediate arrays (about fifty times as much).
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -67,7 +69,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            steps = np.full(max(n, CHUNK_BYTES + 1), _BASE, np.uint64)
+            steps = np.full(max(n, SLICE_BYTES + 1), _BASE, np.uint64)
             steps[0] = 1
             self.up = np.multiply.accumulate(steps)
             steps[1:] = _BASE_INVERSE
@@ -78,9 +80,8 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _hash_chunk(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` and the word bounds of texts ending at ``ends`` (each followed by a space)."""
-    raw = np.frombuffer(data, np.uint8)
+def _hash_slice(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the words in ``raw``, which ends with a space."""
     inside = np.empty(len(raw) + 1, bool)
     inside[0] = False
     np.not_equal(raw, _SPACE, out=inside[1:])
@@ -89,8 +90,20 @@ def _hash_chunk(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _POWERS.upto(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(raw * up[:-1], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, np.concatenate(([0], ends)))
+    return starts, mix((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+
+
+def _hash_chunk(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data`` and the word bounds of texts ending at ``ends`` (each followed by a space)."""
+    raw, at, starts, hashes = np.frombuffer(data, np.uint8), 0, [], []
+    while at < len(data):
+        # A slice ends with the last space in it, or the first one after it.
+        stop = (data.rfind(b" ", at, at + SLICE_BYTES) + 1) or (data.find(b" ", at + SLICE_BYTES) + 1)
+        some, found = _hash_slice(raw[at:stop])
+        starts.append(some + at)
+        hashes.append(found)
+        at = stop
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), np.concatenate(([0], ends)))
 
 
 def words_of(texts: pa.Array | pa.ChunkedArray, table: bytes = SPACED) -> Iterator[Words]:

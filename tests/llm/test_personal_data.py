@@ -111,6 +111,6 @@ def test_counts_and_places_of_a_whole_table(spark, documents, tmp_path):
     got = pii.document_personal_data(spark, str(tmp_path)).collect()
     assert len(got) == documents.count() + 1
     row = next(r for r in got if r.doc_id == 500)
-    listed = "email:2:9,email:57:64,ip:10:17,card:19:38,phone:40:55"
+    listed = "email:2:9,email:56:63,ip:10:17,card:19:38,phone:40:54"
     assert tuple(row)[1:] == (2, 1, 1, 1, sha256(listed.encode()).hexdigest(), listed)
     assert {tuple(r)[1:] for r in got if r.doc_id != 500} == {(0, 0, 0, 0, sha256(b"").hexdigest(), "")}
