@@ -20,7 +20,7 @@ from packline.llm.storage import new_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that the lexicon learnt from ``labels`` scores as toxic."""
     lexicon = toxicity.fit(toxicity.labelled_sample(docs, read(spark, folder, "labels"), "toxic"))
-    return toxicity.toxicity_scores(docs, lexicon).filter("toxicity < 0.5").select(*docs.columns)
+    return docs.filter(toxicity.toxicity_of("text", lexicon) < 0.5)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
