@@ -15,18 +15,22 @@ from packline.catalog import JOBS
 from packline.session import build_session
 
 
-def _convert(text: str, default):
-    if isinstance(default, dt.datetime):
+def _convert(text: str, parameter: inspect.Parameter | None):
+    """``text`` as the type of the parameter's default, or as its annotation says where that is None."""
+    if parameter is None or (parameter.default is None and text.lower() == "none"):
+        return None if text.lower() == "none" else text
+    default, kind = parameter.default, str(parameter.annotation)
+    if isinstance(default, dt.datetime) or (default is None and "datetime" in kind):
         return dt.datetime.fromisoformat(text)
-    if isinstance(default, dt.date):
+    if isinstance(default, dt.date) or (default is None and "dt.date" in kind):
         return dt.date.fromisoformat(text)
     if isinstance(default, bool):
         return text.lower() in ("1", "true", "yes")
-    if isinstance(default, int):
+    if isinstance(default, int) or (default is None and "int" in kind):
         return int(text)
     if isinstance(default, float):
         return float(text)
-    return None if text.lower() == "none" else text
+    return text
 
 
 def main(argv: list[str]) -> int:
@@ -36,11 +40,11 @@ def main(argv: list[str]) -> int:
         return 2
     job, root, rest = JOBS[argv[0]], argv[1], argv[2:]
     out = rest.pop(0) if rest and "=" not in rest[0] else None
-    defaults = {n: p.default for n, p in inspect.signature(job).parameters.items()}
+    known = inspect.signature(job).parameters
     params = {}
     for item in rest:
         name, _, value = item.partition("=")
-        params[name] = _convert(value, defaults.get(name))
+        params[name] = _convert(value, known.get(name))
     spark = build_session()
     df = job(spark, root, **params)
     if out:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import inspect
 
-from packline.plans import audits, catalogue, dumping, forecast, forecast_model, growers, ledger, loading, origins, packing, pallets, production, reception, sales, snapshots, stock, traceability
+from packline.plans import audits, catalogue, dumping, forecast, forecast_model, growers, ledger, loading, origins, packing, pallets, production, reception, rotation, sales, snapshots, stock, traceability
 from packline.sources import load
 
 _MODULES = (
     audits, catalogue, dumping, forecast, forecast_model, growers, ledger, load, loading, origins, packing, pallets, production,
-    reception, sales, snapshots, stock, traceability,
+    reception, rotation, sales, snapshots, stock, traceability,
 )
 
 

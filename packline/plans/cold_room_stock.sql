@@ -179,8 +179,8 @@ SELECT k.order_id, coalesce(ol.order_series, '') || '/' || coalesce(CAST(ol.orde
        k.reservation_id, ol.order_date, ol.ship_date, ol.delivery_date, k.customer_name, ol.ship_address, k.country, oa.external_code, oa.exit_plant,
        oa.container_no, oa.container_status, oa.port, k.pack_spec_code, k.pack_spec_name,
        k.pallet_id, k.serial, k.batch_id, k.article_id, k.source_pallet_id, k.origin_kind, k.product_name, k.family_name,
-       k.level4_code, k.category, k.size, k.brand, k.plant, k.line_code, k.palletizer, k.built_at, k.process_day,
-       k.warehouse_id, k.location_id, k.location_name, k.zone, k.capacity, en.entry_warehouse, bx.box_article_id, k.boxes, k.quantity, k.on_hand,
+       k.level2_code, k.level3_code, k.level4_code, k.category, k.size, k.brand, k.base_article_id, k.plant, k.line_code, k.palletizer, k.built_at, k.process_day,
+       k.warehouse_id, k.location_id, k.location_name, k.zone, k.capacity, en.entry_warehouse, bx.box_article_id, k.boxes, k.quantity, k.net_kg, k.gross_kg, k.on_hand,
        k.boxes_per_pallet,
        CASE WHEN k.boxes_per_pallet > 0 THEN CAST(k.boxes AS DOUBLE) / k.boxes_per_pallet END AS pallets,
        CASE WHEN k.boxes_per_pallet > 0 THEN CAST(k.boxes AS DOUBLE) / k.boxes_per_pallet / 20 END AS containers,

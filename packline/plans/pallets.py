@@ -27,6 +27,7 @@ from packline.plans.common import crop_articles, dim, period
 from packline.plans.ledger import on_hand
 from packline.plans.packing import ITEM_KEY, items_of_pallets_built, latest_items, pallet_base_rows, typed
 from packline.plans.traceability import matched_transfers
+from packline.session import materialize
 from packline.sources import Tables
 
 LAYOUT = [
@@ -202,15 +203,22 @@ def ledger(
     ``include_transfers`` adds the rows of goods moved onto other pallets. The on-hand
     quantity belongs to the (pallet, batch, article) key, so rows that share
     that key through several source pallets each show it; ``quantity`` is
-    the row's own packed or moved kilos.
+    the row's own packed or moved kilos. With a period, movements and
+    reservations of other pallets are left out before anything is summed.
     """
+    bounded = start is not None or end is not None
     latest = latest_products(items_of_pallets_built(pallet_items, start, end), articles)
     rows = made_rows(latest)
     if include_transfers:
-        rows = rows.unionByName(moved_rows(stock_moves, pallet_items, latest))
+        moves = stock_moves.join(latest.select("batch_id").distinct(), "batch_id", "left_semi") if bounded else stock_moves
+        rows = rows.unionByName(moved_rows(moves, pallet_items, latest))
     rows = rows.filter(period("built_at", start, end))
     if crop is not None:
         rows = rows.join(dim(crop_articles(articles, families, crop)), "article_id", "left_semi")
+    if bounded:
+        rows = materialize(rows)
+        wanted = rows.select("pallet_id").distinct()
+        stock_moves, reservations = (lines.join(wanted, "pallet_id", "left_semi") for lines in (stock_moves, reservations))
     stock = on_hand(stock_moves).select(*ITEM_KEY, "on_hand", "warehouse_id", "location_id")
     brands = batches.select("batch_id", "brand")
     return (

@@ -228,6 +228,12 @@ class Tables:
         self.root = root
         self._frames: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with some of them replaced."""
+        other = Tables(self.spark, self.root)
+        other._frames = self._frames | frames
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES | LISTS:
             raise AttributeError(name)

@@ -52,3 +52,18 @@ def test_process_day_reports_bound_the_item_scan(spark, tiny):
     plan = _plan(stage_time_windows(spark, tiny))
     scans = [line for line in plan.splitlines() if "pallet_items.parquet" in line and "PushedFilters" in line]
     assert scans and all("GreaterThanOrEqual(built_at" in line and "LessThan(built_at" in line for line in scans)
+
+
+def test_a_bounded_ledger_sums_movements_of_its_pallets_only(spark, tiny):
+    import datetime as dt
+
+    from packline.plans.pallets import pallet_ledger
+
+    day = dt.date(2026, 1, 21)
+    plan = pallet_ledger(spark, tiny, start=day, end=day)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    sums = [i for i, line in enumerate(plan) if "Aggregate" in line and "on_hand" in line]
+    assert sums
+    for i in sums:
+        below = next((j for j in range(i + 1, len(plan)) if depth(plan[j]) <= depth(plan[i])), len(plan))
+        assert any("Join LeftSemi" in line for line in plan[i:below])
