@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +17,6 @@ from packline.session import materialize
 from packline.sources import Tables
 
 PLACE = ["article_id", "warehouse_id"]
-RESULT = "move_line_id bigint, older_pallets bigint, oldest_day date"
 
 
 def stays(lines: DataFrame, entered: DataFrame) -> DataFrame:
@@ -42,25 +41,22 @@ def stays(lines: DataFrame, entered: DataFrame) -> DataFrame:
     )
 
 
-def _left_behind(rows: pd.DataFrame) -> pd.DataFrame:
-    """Goes through one article, warehouse and day in time order, with the number of pallets of each entry day."""
-    rows = rows.sort_values(["at", "asked"], na_position="first", kind="stable")
-    days = np.unique(rows["day"].dropna().to_numpy("datetime64[D]"))
-    pallets = np.zeros(len(days) + 1, np.int64)
-    places = np.searchsorted(days, rows["day"].to_numpy("datetime64[D]"))
-    own = np.searchsorted(days, rows["own"].to_numpy("datetime64[D]"))
-    found = []
-    for place, change, asked, mine, held in zip(places, rows["change"], rows["asked"], own, rows["own"].notna(), strict=True):
-        if not asked:
-            pallets[place] += change
-            continue
-        older = pallets[:place].copy()
-        if held and mine < place:
-            older[mine] -= 1
-        some = np.flatnonzero(older)
-        found.append((int(older.sum()), days[some[0]].astype(object) if len(some) else None))
-    asked = rows.loc[rows["asked"], ["move_line_id"]]
-    return asked.assign(older_pallets=[n for n, _ in found], oldest_day=[day for _, day in found])
+def _left_behind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Goes through each article, warehouse and day in time order, with the number of pallets of each entry day."""
+    group, pallets = None, {}
+    for batch in batches:
+        found = []
+        for *of, day, change, own, line in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if of != group:
+                group, pallets = of, {}
+            if line is None:
+                pallets[day] = pallets.get(day, 0) + change
+                continue
+            older = {d: n - (d == own) for d, n in pallets.items() if d < day and n > (d == own)}
+            found.append((line, sum(older.values()), min(older, default=None)))
+        if found:
+            lines, counts, oldest = zip(*found, strict=True)
+            yield pa.record_batch([pa.array(lines, pa.int64()), pa.array(counts, pa.int64()), pa.array(oldest, pa.int32())], ["move_line_id", "older_pallets", "oldest"])
 
 
 def rotation(stock_moves: DataFrame, articles: DataFrame) -> DataFrame:
@@ -91,7 +87,7 @@ def rotation(stock_moves: DataFrame, articles: DataFrame) -> DataFrame:
     changes = changes.groupBy(*PLACE, "at", "day").agg(F.sum("change").alias("change")).withColumn("on", F.to_date("at"))
     by_day = changes.groupBy(*PLACE, "day", "on").agg(F.sum("change").alias("change"))
     of_day = Window.partitionBy(*PLACE, "day").orderBy("on")
-    last = lines.agg(F.to_date(F.max("moved_at"))).first()[0] or dt.date.min
+    last = lines.agg(F.to_date(F.max("moved_at"))).first()[0] or dt.date(1970, 1, 1)
     # From the day after a change to the day of the next one, a day starts with the same number.
     opening = (
         by_day.select(*PLACE, "day", F.sum("change").over(of_day).alias("change"), F.date_add("on", 1).alias("from"), F.coalesce(F.lead("on").over(of_day), F.lit(last)).alias("to"))
@@ -101,8 +97,12 @@ def rotation(stock_moves: DataFrame, articles: DataFrame) -> DataFrame:
     wanted = asked.select(*PLACE, "on").distinct()
     stock = join_null_safe(opening.unionByName(changes.select(*opening.columns)), wanted, [*PLACE, "on"], "left_semi")
     none = {"own": F.lit(None).cast("date"), "move_line_id": F.lit(None).cast("long")}
-    rows = stock.withColumns(none).withColumn("asked", F.lit(False)).unionByName(asked.withColumn("asked", F.lit(True)))
-    found = materialize(rows.groupBy(*PLACE, "on").applyInPandas(_left_behind, RESULT))
+    rows = stock.withColumns(none).unionByName(asked).repartition(*PLACE, "on")
+    # A day's opening numbers come first, and changes come before dispatches of the same time.
+    ordered = rows.sortWithinPartitions(*PLACE, "on", "at", F.col("move_line_id").isNotNull())
+    numbers = ordered.select(*PLACE, "on", F.unix_date("day").alias("day"), "change", F.unix_date("own").alias("own"), "move_line_id")
+    found = materialize(numbers.mapInArrow(_left_behind, "move_line_id long, older_pallets long, oldest int"))
+    found = found.select("move_line_id", "older_pallets", F.date_from_unix_date("oldest").alias("oldest_day"))
 
     skipped = F.when(F.col("entry_day").isNotNull(), F.coalesce(F.datediff("entry_day", "oldest_day"), F.lit(0)))
     return dispatches.join(found, "move_line_id", "left").select(
