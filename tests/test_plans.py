@@ -1,7 +1,6 @@
 """Plan checks: no Python in the hot path, no cartesian products, pruned scans, checked broadcasts."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from packline.catalog import JOBS
 from packline.plans.common import dim
