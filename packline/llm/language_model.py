@@ -1,17 +1,26 @@
 """A hierarchical Pitman-Yor language model of words, and its text scores.
 
-A token's context is the last context word before it: one of the ``CONTEXTS``
-most frequent words, which tell a text's language and style. Each context has a
-restaurant whose dishes are the frequent words and one dish for all rare ones;
-all of them share a parent. What a rare word is comes from a restaurant of its
-own, whose parent takes all words as equally likely. A word that training never
-saw is one more word there.
-
-Spark counts words and pairs over the whole corpus. The numbers of frequent
-words and contexts are bounded by their shares of the corpus, so the table that
-the chains sample does not grow with it. Each chain seats the customers by the
-Chinese-restaurant rule, given all other tables, sweep after sweep (a blocked
-Gibbs sampler); predictive probabilities are averaged over sweeps and chains.
+Every word of the training texts has a restaurant for the words that follow it,
+and all of these share a parent, whose own parent takes all words as equally
+likely. A text begins after an end. A word that training never saw is one more
+word of the parent's.
+
+Spark counts all pairs of neighbouring words. Frequent words, whose number is
+bounded by their share of the corpus, are known to every task; other words meet
+their pairs in one part of the pair table:
+
+- pairs of two frequent words are dealt by the pair,
+- pairs after a rare word by that word, which has its whole restaurant there,
+- pairs that end with a rare word by that word, whose place in the parent is there.
+
+A pair of two rare words is in both of the last. Its probability is a factor
+from each; where training saw the pair, the parent's share of it, less than a
+millionth, is left out.
+
+Each Gibbs sweep seats the customers of all parts at once by the
+Chinese-restaurant rule, given the tables of the sweep before; the sums of
+tables by word and by context then seat the parent. Predictive probabilities are
+averaged over the last sweeps.
 """
 
 from __future__ import annotations
@@ -24,26 +33,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.llm.frames import Shared, materialize, read
-from packline.llm.wordhash import SPACED, Words, words_of
+from packline.llm.frames import Shared, map_batches, materialize, read
+from packline.llm.storage import new_folder
+from packline.llm.wordhash import SPACED, Words, mix, words_of
 
-CONTEXTS = 64
-# Words with at least this share of all tokens are dishes in every context; there are at most 100,000.
-DISH_SHARE = 1e-5
-# Words with at least this share are known to every task; there are at most 1,000,000.
+# Words, and pairs, with at least this share of all tokens are known to every task; there are at most 1,000,000.
 KNOWN_SHARE = 1e-6
-CHAINS, BURN_IN, SWEEPS = 3, 4, 6
+# Training tokens for each part of the pair table, about.
+PART_TOKENS = 1 << 21
+BURN_IN, SWEEPS = 3, 3
+SEED = 11
+TOP_DISCOUNT = 0.5
 END = np.uint64(0)
 
+# A pair's code has the word that it is dealt by in the upper bits and the other one in the lower.
+LOW = np.uint64(21)
+# In the lower bits, marks a piece of a rare word's hash; without it they are a frequent word's place.
+RARE = np.uint64(1 << 20)
+OTHER = np.uint64((1 << 21) - 1)
+FREQUENT, AFTER_RARE, RARE_WORD = range(3)
+
 
 class Vocabulary(NamedTuple):
-    known: np.ndarray  # sorted hashes of the known words
+    known: np.ndarray  # sorted hashes of the frequent words
     counts: np.ndarray
-    dish: np.ndarray  # of each known word; rare words share the last one
-    context: np.ndarray  # of each known word, or -1
-    rare_dish: int
     tokens: int  # in training
     types: int
+    parts: int  # of each kind of pairs
+
+
+class State(NamedTuple):
+    """What one sweep leaves for the next one and for predictions."""
+
+    strength: float
+    top_strength: float
+    word: np.ndarray  # the parent's probability of each frequent word
+    tables: np.ndarray  # in the restaurant of each frequent word
+    new: float  # the parent's customers that a word has without any, so to say
+    total: float  # the parent's customers and strength
+
+
+class Model(NamedTuple):
+    vocabulary: Vocabulary
+    pairs: DataFrame  # ``part``, packed ``codes`` and counts ``n`` of all pairs
+    discount: float
+    states: list[State]
+    frequent: np.ndarray  # sorted codes of the pairs that every task knows
+    frequent_scores: np.ndarray
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -51,68 +87,86 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
 
 
-def places_of(tokens: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its place among the known words (or -1), its context and its dish."""
-    at = np.minimum(np.searchsorted(vocabulary.known, tokens), len(vocabulary.known) - 1)
-    at = np.where(vocabulary.known[at] == tokens, at, -1)
-    own = np.where(at >= 0, vocabulary.context[at], -1)
-    last = np.maximum.accumulate(np.where(own >= 0, np.arange(len(tokens)), -1))
-    before = np.concatenate(([-1], last[:-1]))
-    starts = np.repeat(bounds[:-1], np.diff(bounds))
-    context = np.where(before >= starts, own[before], CONTEXTS)
-    return at, context, np.where(at >= 0, vocabulary.dish[at], vocabulary.rare_dish)
+def pack(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second ones and so on; sorted values compress well so."""
+    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack(data: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The values of all rows of packed ones."""
+    rows = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in data if len(x.as_buffer())]
+    return np.concatenate(rows) if rows else np.zeros(0, np.uint64)
+
+
+def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token with the one before it: part, code and the token's index, ordered by part and code."""
+    place = np.minimum(np.searchsorted(vocabulary.known, tokens), len(vocabulary.known) - 1)
+    frequent = vocabulary.known[place] == tokens
+    own = np.where(frequent, place.astype(np.uint64), RARE | (tokens & (RARE - np.uint64(1))))
+    # What stands before a text's first token is the end of another text.
+    before, after_frequent, previous = np.roll(tokens, 1), np.roll(frequent, 1), np.roll(own, 1)
+    kinds = [np.flatnonzero(frequent & after_frequent), np.flatnonzero(~after_frequent), np.flatnonzero(~frequent)]
+    codes = [
+        (previous[kinds[0]] << LOW) | own[kinds[0]],
+        (before[kinds[1]] >> LOW << LOW) | own[kinds[1]],
+        (tokens[kinds[2]] >> LOW << LOW) | previous[kinds[2]],
+    ]
+    parts = np.uint64(vocabulary.parts)
+    dealt = [mix(codes[0]) % parts, (codes[1] >> LOW) % parts + parts, (codes[2] >> LOW) % parts + parts + parts]
+    part, code, index = np.concatenate(dealt).astype(np.int32), np.concatenate(codes), np.concatenate(kinds)
+    order = np.lexsort((code, part))
+    return part[order], code[order], index[order]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and ``n`` over all of ``text``, ends included."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with np.errstate(over="ignore"):
-            for batch in batches:
-                parts = [tokens_of(words)[0] for words in words_of(batch.column("text"), SPACED)]
-                found, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-                yield pa.record_batch([found.view(np.int64), n], ["word", "n"])
+    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found, n = np.unique(np.concatenate([tokens_of(words)[0] for words in words_of(batch.column("text"), SPACED)]), return_counts=True)
+        yield pa.record_batch([found.view(np.int64), n], ["word", "n"])
 
-    return texts.select("text").mapInArrow(task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(texts.select("text"), task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def vocabulary_of(counts: DataFrame) -> Vocabulary:
-    """The frequent words of a word count."""
+def vocabulary_of(texts: DataFrame, known_share: float) -> Vocabulary:
+    """The frequent words of the texts."""
+    counts = materialize(word_counts(texts))
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counts.filter(F.col("n") >= max(1, tokens * KNOWN_SHARE)).toArrow()
+    rows = counts.filter(F.col("n") >= max(1, tokens * known_share)).toArrow()
     known, n = rows.column("word").to_numpy().view(np.uint64), rows.column("n").to_numpy()
-    order = np.argsort(known)
-    known, n = known[order], n[order]
-    frequent = n >= max(2, tokens * DISH_SHARE)
-    dish = np.where(frequent, np.cumsum(frequent) - 1, frequent.sum())
-    context = np.full(len(known), -1)
-    ranked = np.lexsort((known, -n))[:CONTEXTS]
-    context[ranked] = np.arange(len(ranked))
-    context[~frequent] = -1
     if not len(known):  # a word that no text holds keeps look-ups simple
-        known, n, dish, context = np.array([~END]), np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1)
-    return Vocabulary(known, n, dish, context, int(frequent.sum()), tokens, types)
+        known, n = np.array([~END]), np.zeros(1, np.int64)
+    order = np.argsort(known)
+    return Vocabulary(known[order], n[order], tokens, types, max(1, tokens // PART_TOKENS))
+
+
+def summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Equal codes once, in order, with their summed numbers."""
+    order = np.argsort(codes, kind="stable")
+    codes, n = codes[order], n[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)])
+    return codes[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each context (a row; the last is for none) is followed by each dish."""
-    dishes = vocabulary.rare_dish + 1
+def pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """All pairs of neighbouring tokens: a row for each part, with its sorted codes and their counts."""
     shared = Shared(texts.sparkSession, vocabulary)
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((CONTEXTS + 1) * dishes, np.int64)
-        with np.errstate(over="ignore"):
-            for batch in batches:
-                for words in words_of(batch.column("text"), SPACED):
-                    _, context, dish = places_of(*tokens_of(words), shared.value)
-                    total += np.bincount(context * dishes + dish, minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.record_batch([some, total[some]], ["pair", "n"])
+    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for words in words_of(batch.column("text"), SPACED):
+            part, code, _ = coded(tokens_of(words)[0], shared.value)
+            first = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (part[1:] != part[:-1])))
+            part, code, n = part[first], code[first], np.diff(np.append(first, len(part)))
+            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+            ends = np.append(cuts[1:], len(part))
+            yield pa.record_batch([part[cuts], [pack(code[a:b]) for a, b in zip(cuts, ends, strict=True)], [pack(n[a:b]) for a, b in zip(cuts, ends, strict=True)]], ["part", "codes", "n"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        codes, n = summed(unpack(table.column("codes")), unpack(table.column("n")))
+        return pa.table({"part": table.column("part")[:1], "codes": [pack(codes)], "n": [pack(n)], "once": [int((n == 1).sum())], "twice": [int((n == 2).sum())]})
 
-    rows = texts.select("text").mapInArrow(task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros((CONTEXTS + 1) * dishes, np.int64)
-    total[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
-    return total.reshape(CONTEXTS + 1, dishes)
+    blocks = map_batches(texts.select("text"), task, "part int, codes binary, n binary")
+    return blocks.groupBy("part").applyInArrow(merge, "part int, codes binary, n binary, once long, twice long")
 
 
 def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -120,22 +174,20 @@ def seat(counts: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.G
 
     ``pull`` is the weight of a new table against the customers seated so far.
     The first customer opens a table; from the sixteenth on, an eighth more
-    arrive at a time. ``counts`` must fall.
+    arrive at a time.
     """
-    tables, seated = np.ones(len(counts)), 1
+    all_tables = (counts > 0).astype(np.int64)
+    order = np.flatnonzero((counts > 1) & (pull > 0))
+    order = order[np.argsort(-counts[order], kind="stable")]
+    counts, pull, tables, seated = counts[order], pull[order], np.ones(len(order), np.int64), 1
     while len(counts) and seated < counts[0]:
         active = np.searchsorted(-counts, -seated)
         come = np.minimum(max(1, seated // 8), counts[:active] - seated)
         chance = pull[:active] / (seated - discount * tables[:active] + pull[:active])
         tables[:active] += rng.binomial(come, chance) if seated >= 16 else rng.random(active) < chance
         seated += max(1, seated // 8)
-    return tables
-
-
-def discount_of(counts: np.ndarray, weights: np.ndarray | None = None) -> float:
-    """The discount that suits how many counts are 1 and 2."""
-    once, twice = (float((counts == k).sum() if weights is None else weights[counts == k].sum()) for k in (1, 2))
-    return min(max(once / (once + 2 * twice + 1), 0.05), 0.95)
+    all_tables[order] = tables
+    return all_tables
 
 
 def concentration(old: float, discount: float, customers: np.ndarray, tables: np.ndarray, rng: np.random.Generator) -> float:
@@ -145,85 +197,139 @@ def concentration(old: float, discount: float, customers: np.ndarray, tables: np
     return float(rng.gamma(1 + opened.sum(), 1 / (0.001 - np.log(rng.beta(old + 1, customers[used] - 1)).sum())))
 
 
-def sample_contexts(pairs: np.ndarray, seed: int) -> np.ndarray:
-    """Averaged probabilities of each dish in each context, from one chain."""
+class Seated(NamedTuple):
+    """The customers of one part at their tables."""
+
+    tables: np.ndarray  # of each pair
+    owners: np.ndarray  # sorted upper bits of the codes: rare words
+    customers: np.ndarray  # of each owner
+    owned: np.ndarray  # tables of each owner
+    top_tables: np.ndarray  # of each owner in the parent
+    word: np.ndarray  # the parent's probability of each owner
+
+
+def seat_part(kind: int, codes: np.ndarray, n: np.ndarray, discount: float, state: State, rng: np.random.Generator) -> Seated:
+    """Seats the customers of a part's pairs, given the sweep before."""
+    other, none = codes & OTHER, np.zeros(0)
+    if kind == FREQUENT:
+        pull = (state.strength + discount * state.tables[codes >> LOW]) * state.word[other]
+        return Seated(seat(n, pull, discount, rng), none, none, none, none, none)
+    owners, first, which = np.unique(codes >> LOW, return_index=True, return_inverse=True)
+    if not len(owners):
+        return Seated(np.zeros(0, np.int64), owners, none, none, none, none)
+    owned, frequent = np.diff(np.append(first, len(codes))), other < RARE
+    place = np.where(frequent, other, 0).astype(np.int64)
+    if kind == AFTER_RARE:
+        pull = (state.strength + discount * owned[which]) * state.word[place]
+    else:
+        top = seat(owned, np.full(len(owned), state.new), TOP_DISCOUNT, rng)
+        word = (owned - TOP_DISCOUNT * top + state.new) / state.total
+        pull = (state.strength + discount * state.tables[place]) * word[which]
+    tables = seat(n, np.where(frequent, pull, 0), discount, rng)
+    owned = np.add.reduceat(tables, first)
+    top = seat(owned, np.full(len(owned), state.new), TOP_DISCOUNT, rng)
+    return Seated(tables, owners, np.add.reduceat(n, first), owned, top, (owned - TOP_DISCOUNT * top + state.new) / state.total)
+
+
+def sweep(pairs: DataFrame, vocabulary: Vocabulary, discount: float, state: State, seed: int) -> State:
+    """Seats all customers anew, then those of the parent."""
+    size = len(vocabulary.known)
+    shared = Shared(pairs.sparkSession, state)
+    parts = vocabulary.parts
+
+    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        # Tables by word, tables by context, and those of all rare words, here and in the parent.
+        total = np.zeros(2 * size + 2, np.int64)
+        for i, part in enumerate(batch.column("part").to_pylist()):
+            codes, n = unpack(batch.column("codes")[i : i + 1]), unpack(batch.column("n")[i : i + 1]).astype(np.int64)
+            found = seat_part(part // parts, codes, n, discount, shared.value, np.random.default_rng((seed, part)))
+            other = (codes & OTHER).astype(np.int64)
+            frequent = other < int(RARE)
+            sums = np.bincount(other[frequent], found.tables[frequent], size).astype(np.int64)
+            if part // parts == RARE_WORD:
+                total[size:-2] += sums
+                total[-2:] += np.array([found.owned.sum(), found.top_tables.sum()], np.int64)
+            else:
+                total[:size] += sums
+            if part // parts == FREQUENT:
+                total[size:-2] += np.bincount((codes >> LOW).astype(np.int64), found.tables, size).astype(np.int64)
+        some = np.flatnonzero(total)
+        yield pa.record_batch([some, total[some]], ["at", "n"])
+
+    rows = map_batches(pairs.select("part", "codes", "n"), task, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(2 * size + 2, np.int64)
+    total[rows.column("at").to_numpy()] = rows.column("n").to_numpy()
+    sent, tables, (rare, rare_top) = total[:size], total[size:-2], total[-2:]
     rng = np.random.default_rng(seed)
-    context, dish = np.nonzero(pairs)
-    order = np.argsort(-pairs[context, dish], kind="stable")
-    context, dish = context[order], dish[order]
-    counts, customers = pairs[context, dish], pairs.sum(axis=1)
-    discount, strength, top_strength, top_discount = discount_of(counts), 100.0, 100.0, 0.5
-    parent = (pairs.sum(axis=0) + 1) / (pairs.sum() + pairs.shape[1])
-    tables_in, total = np.bincount(context, minlength=len(pairs)).astype(float), np.zeros(pairs.shape)
-    for sweep in range(BURN_IN + SWEEPS):
-        tables = seat(counts, (strength + discount * tables_in[context]) * parent[dish], discount, rng)
-        tables_in = np.bincount(context, tables, len(pairs))
-        strength = concentration(strength, discount, customers, tables_in, rng)
-        sent = np.bincount(dish, tables, pairs.shape[1]).astype(np.int64)  # the parent's customers
-        held = np.argsort(-sent, kind="stable")[: (sent > 0).sum()]
-        opened = np.zeros(len(sent))
-        pull = np.full(len(held), (top_strength + top_discount * len(held)) / len(sent))
-        opened[held] = seat(sent[held], pull, top_discount, rng)
-        top_strength = concentration(top_strength, top_discount, np.array([sent.sum()]), np.array([opened.sum()]), rng)
-        parent = (sent - top_discount * opened + (top_strength + top_discount * opened.sum()) / len(sent)) / (top_strength + sent.sum())
-        if sweep >= BURN_IN:
-            left = np.zeros(pairs.shape)
-            left[context, dish] = counts - discount * tables
-            total += (left + (strength + discount * tables_in)[:, None] * parent) / (strength + customers)[:, None]
-    return total / SWEEPS
-
-
-def sample_rare(counts: np.ndarray, words: np.ndarray, types: int, seed: int) -> np.ndarray:
-    """Averaged probabilities of a rare word by its count; the last is for an unseen one.
-
-    ``words`` says how many rare words have each of the falling ``counts``. As
-    the parent takes all words alike, words of one count have one distribution
-    of tables, which eight of them stand for.
-    """
-    rng, copies = np.random.default_rng(seed), 8
-    discount, strength, customers = discount_of(counts, words), 1.0, float((counts * words).sum())
-    tables_in, total = float(words.sum()), np.zeros(len(counts) + 1)
-    for sweep in range(BURN_IN + SWEEPS):
-        pull = np.full(len(counts) * copies, (strength + discount * tables_in) / (types + 1))
-        tables = seat(np.repeat(counts, copies), pull, discount, rng).reshape(-1, copies).mean(axis=1)
-        tables_in = float((tables * words).sum())
-        if customers > 1:
-            strength = concentration(strength, discount, np.array([customers]), np.array([tables_in]), rng)
-        if sweep >= BURN_IN:
-            new = (strength + discount * tables_in) / (types + 1)
-            total += np.append(counts - discount * tables + new, new) / (strength + customers)
-    return total / SWEEPS
+    top = seat(sent, np.full(size, state.new), TOP_DISCOUNT, rng)
+    customers, top_tables = sent.sum() + rare, top.sum() + rare_top
+    strength = concentration(state.strength, discount, vocabulary.counts, tables, rng)
+    top_strength = concentration(state.top_strength, TOP_DISCOUNT, np.array([customers]), np.array([top_tables]), rng)
+    new = (top_strength + TOP_DISCOUNT * top_tables) / (vocabulary.types + 1)
+    return State(strength, top_strength, (sent - TOP_DISCOUNT * top + new) / (top_strength + customers), tables, new, top_strength + customers)
 
 
-class Model(NamedTuple):
-    vocabulary: Vocabulary
-    counts: DataFrame  # all words of the training texts
-    contexts: np.ndarray  # log10 probability of each dish in each context
-    rare_counts: np.ndarray  # rising
-    rare: np.ndarray  # log10 probability of a rare word with each count
-    unseen: float
-
+def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, model: Model, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each asked pair: log10 of its probability, and how often training has its word.
 
-def fit(texts: DataFrame) -> Model:
+    Of a pair of rare words, each of its two parts gives one factor.
+    """
+    counts, discount = model.vocabulary.counts, model.discount
+    at = np.minimum(np.searchsorted(codes, asked), max(len(codes) - 1, 0))
+    seen = codes[at] == asked if len(codes) else np.zeros(len(asked), bool)
+    other = asked & OTHER
+    frequent = other < RARE
+    place = np.where(frequent, other, 0).astype(np.int64)
+    total, held = np.zeros(len(asked)), counts[place]
+    for i, state in enumerate(model.states):
+        found = seat_part(kind, codes, n, discount, state, np.random.default_rng((seed, i)))
+        left = np.zeros(len(asked))
+        left[seen] = (n - discount * found.tables)[at[seen]]
+        if kind == FREQUENT:
+            context = (asked >> LOW).astype(np.int64)
+            total += (left + (state.strength + discount * state.tables[context]) * state.word[place]) / (state.strength + counts[context])
+            continue
+        owner = np.searchsorted(found.owners, asked >> LOW)
+        known = np.append(found.owners, ~END)[owner] == asked >> LOW
+        customers, owned = (np.where(known, np.append(x, 0)[owner], 0) for x in (found.customers, found.owned))
+        if kind == AFTER_RARE:
+            back = state.strength + discount * owned
+            total += np.where(frequent, left + back * state.word[place], np.where(seen, left, back)) / (state.strength + customers)
+        else:
+            held = customers
+            word = np.where(known, np.append(found.word, 0)[owner], state.new / state.total)
+            whole = (left + (state.strength + discount * state.tables[place]) * word) / (state.strength + counts[place])
+            total += np.where(frequent, whole, np.where(seen, 1.0, word))
+    return np.log10(total / len(model.states)), held
+
+
+def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
     """Learns a model from all of ``text``; null and empty texts are an end each."""
     spark = texts.sparkSession
-    counts = materialize(word_counts(texts))
-    vocabulary = vocabulary_of(counts)
-    pairs = pair_counts(texts, vocabulary)
-    classes = counts.filter(F.col("n") < max(2, vocabulary.tokens * DISH_SHARE)).groupBy("n").count().orderBy(F.desc("n")).toArrow()
-    rare_counts, words = classes.column("n").to_numpy(), classes.column("count").to_numpy()
-    shared = Shared(spark, (pairs, rare_counts, words, vocabulary.types))
+    vocabulary = vocabulary_of(texts, known_share)
+    folder = f"{new_folder(spark, 'pairs')}/counts"
+    pair_counts(texts, vocabulary).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+    once, twice = pairs.filter(F.col("part") < 2 * vocabulary.parts).agg(F.coalesce(F.sum("once"), F.lit(0)), F.coalesce(F.sum("twice"), F.lit(0))).first()
+    discount = min(max(once / (once + 2 * twice + 1), 0.05), 0.95)
+    size = vocabulary.tokens + vocabulary.types + 1
+    state, states = State(100.0, 100.0, (vocabulary.counts + 1) / size, vocabulary.counts / 2, 1.0, size), []
+    for i in range(BURN_IN + SWEEPS):
+        state = sweep(pairs, vocabulary, discount, state, SEED + i)
+        states.append(state)
+    least = max(2, vocabulary.tokens * known_share)
 
-    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for seed in batch.column("id").to_pylist():
-                pairs, counts, words, types = shared.value
-                yield pa.record_batch([[sample_contexts(pairs, seed).tobytes()], [sample_rare(counts, words, types, seed).tobytes()]], ["contexts", "rare"])
+    def often(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        codes, n = unpack(batch.column("codes")), unpack(batch.column("n"))
+        yield pa.record_batch([codes[n >= least].view(np.int64), n[n >= least].view(np.int64)], ["code", "n"])
 
-    chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(chain, "contexts binary, rare binary").collect()
-    contexts = np.log10(np.mean([np.frombuffer(row["contexts"]) for row in chains], axis=0)).reshape(pairs.shape)
-    rare = np.log10(np.mean([np.frombuffer(row["rare"]) for row in chains], axis=0))
-    return Model(vocabulary, counts, contexts.astype(np.float32), rare_counts[::-1], rare[:-1][::-1], float(rare[-1]))
+    rows = map_batches(pairs.filter(F.col("part") < vocabulary.parts).select("codes", "n"), often, "code long, n long").toArrow()
+    codes, n = summed(rows.column("code").to_numpy().view(np.uint64), rows.column("n").to_numpy())
+    model = Model(vocabulary, pairs, discount, states[BURN_IN:], codes, np.zeros(0))
+    return model._replace(frequent_scores=predict(FREQUENT, codes, codes, n, model, SEED)[0])
+
+
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
 def text_scores(documents: DataFrame, model: Model) -> DataFrame:
@@ -234,47 +340,65 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
     word frequencies) and ``score`` (the same under the model). Null and empty
     texts are an end alone. Perplexity is ``10 ** (-score / n_tokens)``. Other
     columns are not read.
+
+    Pairs that every task knows are scored where the text is; the others go to
+    their part of the pair table, and each text's sums come back.
     """
-    spark, vocabulary = documents.sparkSession, model.vocabulary
-    norm = float(np.log10(vocabulary.tokens + vocabulary.types + 1))
-    shared = Shared(spark, (vocabulary, model.contexts, model.rare_counts, model.rare))
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, contexts, rare_counts, rare = shared.value
-        base = np.log10(held.counts + 1) - norm
-        # A known word that is no dish of its own adds which rare word it is.
-        which = np.zeros(len(held.counts))
-        is_rare = held.dish == held.rare_dish
-        if len(rare):
-            which[is_rare] = rare[np.minimum(np.searchsorted(rare_counts, held.counts[is_rare]), len(rare) - 1)]
+    shared = Shared(documents.sparkSession, model._replace(pairs=None))
+    parts, norm = model.vocabulary.parts, float(np.log10(model.vocabulary.tokens + model.vocabulary.types + 1))
+
+    def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        rows = batch.column("row").to_numpy()
+        for words in words_of(batch.column("text"), SPACED):
+            tokens, bounds = tokens_of(words)
+            part, code, index = coded(tokens, held.vocabulary)
+            text = np.searchsorted(bounds, index, "right") - 1
+            place = np.minimum(np.searchsorted(held.frequent, code), max(len(held.frequent) - 1, 0))
+            done = (part < parts) & (held.frequent[place] == code) if len(held.frequent) else np.zeros(len(code), bool)
+            base = np.log10(held.vocabulary.counts[(code[done] & OTHER).astype(np.int64)] + 1) - norm
+            n = np.bincount(text[done], minlength=len(bounds) - 1)
+            sums = np.array([n, n, *(np.bincount(text[done], x, len(n)) for x in (base, held.frequent_scores[place[done]]))], float)
+            own = rows[words.first : words.first + len(n)]
+            some = [(int(own[0] % (3 * parts)), b"", b"", own.tobytes(), sums.tobytes())]
+            part, code, text = part[~done], code[~done], text[~done]
+            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+            for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
+                present, at = np.unique(text[a:b], return_inverse=True)
+                some.append((int(part[a]), pack(code[a:b]), pack(at), own[present].tobytes(), b""))
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)], ["part", "codes", "at", "rows", "sums"])
+
+    def answer(pairs: pa.Table, asked: pa.Table) -> pa.Table:
         with np.errstate(over="ignore"):
-            for batch in batches:
-                for words in words_of(batch.column("text"), SPACED):
-                    tokens, bounds = tokens_of(words)
-                    at, context, dish = places_of(tokens, bounds, held)
-                    known = at >= 0
-                    sums = [np.add.reduceat(x, bounds[:-1]) for x in (np.where(known, base[at], 0), contexts[context, dish] + np.where(known, which[at], 0.0), known.astype(np.int64))]
-                    other = np.flatnonzero(~known)
-                    cuts = np.searchsorted(other, bounds).astype(np.int32)
-                    some = batch.slice(words.first, len(bounds) - 1)
-                    yield pa.record_batch(
-                        [some.column("doc_id"), some.column("row"), np.diff(bounds), sums[2], sums[0], sums[1].astype(np.float64), pa.ListArray.from_arrays(cuts, tokens[other].view(np.int64))],
-                        ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "others"],
-                    )
-
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    scored = materialize(rows.mapInArrow(task, "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, others array<long>"))
-    classes = spark.createDataFrame([(int(n), float(p)) for n, p in zip(model.rare_counts, model.rare, strict=True)], "n long, which double")
-    rare = model.counts.filter(F.col("n") < max(1, vocabulary.tokens * KNOWN_SHARE)).join(F.broadcast(classes), "n")
-    others = scored.dropDuplicates(["row"]).select("row", F.explode("others").alias("word")).join(rare, "word", "left")
-    seen = F.col("n").isNotNull()
-    added = others.groupBy("row").agg(
-        F.count("n").alias("more_known"),
-        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1) - norm).alias("more_base"),
-        F.sum(F.when(seen, F.col("which")).otherwise(model.unseen)).alias("more_score"),
-    )
-    plus = {name: F.col(name) + F.coalesce(more, F.lit(0)) for name, more in (("n_known", "more_known"), ("base_score", "more_base"), ("score", "more_score"))}
-    return scored.join(added, "row", "left").select("doc_id", "n_tokens", *(value.alias(name) for name, value in plus.items()))
+            rows, sums, texts, codes = [np.zeros(0, np.int64)], [np.zeros((4, 0))], [np.zeros(0, np.int64)], unpack(asked.column("codes"))
+            for own, done, at in zip(asked.column("rows"), asked.column("sums"), asked.column("at"), strict=True):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                if len(done.as_buffer()):
+                    rows.append(own)
+                    sums.append(np.frombuffer(done.as_buffer()).reshape(4, -1))
+                else:
+                    texts.append(own[unpack([at]).astype(np.int64)])
+            if len(codes):
+                part = asked.column("part")[0].as_py()
+                kind = part // parts
+                score, held = predict(kind, codes, unpack(pairs.column("codes")), unpack(pairs.column("n")).astype(np.int64), shared.value, part)
+                # A pair of rare words counts as a token in the part of its second word.
+                own = ((codes & OTHER) < RARE) | (kind != AFTER_RARE)
+                rows.append(np.concatenate(texts))
+                sums.append(np.array([own, own & (held > 0), np.where(own, np.log10(held + 1) - norm, 0), score], float))
+            found, which = np.unique(np.concatenate(rows), return_inverse=True)
+            whole = [np.bincount(which, x, len(found)) for x in np.concatenate(sums, axis=1)]
+            return pa.table([found, whole[0].astype(np.int64), whole[1].astype(np.int64), *whole[2:]], ["row", *SUMS])
+
+    row = F.xxhash64("doc_id", "text").alias("row")
+    asked = map_batches(documents.select(row, "text"), ask, "part int, codes binary, at binary, rows binary, sums binary")
+    kinds = "n_tokens long, n_known long, base_score double, score double"
+    sums = model.pairs.select("part", "codes", "n").groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, f"row long, {kinds}")
+    # Repeated rows have added up and are parted again.
+    ids = documents.select(row, F.col("doc_id").cast("long"), F.lit(1).alias("copies"))
+    whole = ids.unionByName(sums, allowMissingColumns=True).groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("copies").cast("int").alias("copies"), *(F.sum(x).alias(x) for x in SUMS))
+    each = [(F.col(x) / F.col("copies")).cast("long" if x.startswith("n_") else "double").alias(x) for x in SUMS]
+    return whole.select("doc_id", *each, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
