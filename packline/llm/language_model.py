@@ -73,11 +73,19 @@ class State(NamedTuple):
     total: float  # the parent's customers and strength
 
 
+class Sweep(NamedTuple):
+    """What it takes to seat the customers of a sweep again, which is cheaper than to store their tables."""
+
+    before: State
+    seed: int
+    after: State
+
+
 class Model(NamedTuple):
     vocabulary: Vocabulary
     pairs: DataFrame  # ``part``, packed ``codes`` and counts ``n`` of all pairs
     discount: float
-    states: list[State]
+    sweeps: list[Sweep]
     frequent: np.ndarray  # sorted codes of the pairs that every task knows
     frequent_scores: np.ndarray
 
@@ -98,6 +106,12 @@ def unpack(data: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.concatenate(rows) if rows else np.zeros(0, np.uint64)
 
 
+def stretches(parts: np.ndarray) -> list[tuple[int, int]]:
+    """Starts and ends of the runs of equal values."""
+    edges = (np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist()
+    return list(zip([0, *edges], [*edges, len(parts)], strict=True)) if len(parts) else []
+
+
 def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token with the one before it: part, code and the token's index, ordered by part and code."""
     place = np.minimum(np.searchsorted(vocabulary.known, tokens), len(vocabulary.known) - 1)
@@ -157,9 +171,8 @@ def pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             part, code, _ = coded(tokens_of(words)[0], shared.value)
             first = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (part[1:] != part[:-1])))
             part, code, n = part[first], code[first], np.diff(np.append(first, len(part)))
-            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            ends = np.append(cuts[1:], len(part))
-            yield pa.record_batch([part[cuts], [pack(code[a:b]) for a, b in zip(cuts, ends, strict=True)], [pack(n[a:b]) for a, b in zip(cuts, ends, strict=True)]], ["part", "codes", "n"])
+            cuts = stretches(part)
+            yield pa.record_batch([part[[a for a, _ in cuts]], [pack(code[a:b]) for a, b in cuts], [pack(n[a:b]) for a, b in cuts]], ["part", "codes", "n"])
 
     def merge(table: pa.Table) -> pa.Table:
         codes, n = summed(unpack(table.column("codes")), unpack(table.column("n")))
@@ -205,7 +218,6 @@ class Seated(NamedTuple):
     customers: np.ndarray  # of each owner
     owned: np.ndarray  # tables of each owner
     top_tables: np.ndarray  # of each owner in the parent
-    word: np.ndarray  # the parent's probability of each owner
 
 
 def seat_part(kind: int, codes: np.ndarray, n: np.ndarray, discount: float, state: State, rng: np.random.Generator) -> Seated:
@@ -213,10 +225,10 @@ def seat_part(kind: int, codes: np.ndarray, n: np.ndarray, discount: float, stat
     other, none = codes & OTHER, np.zeros(0)
     if kind == FREQUENT:
         pull = (state.strength + discount * state.tables[codes >> LOW]) * state.word[other]
-        return Seated(seat(n, pull, discount, rng), none, none, none, none, none)
+        return Seated(seat(n, pull, discount, rng), none, none, none, none)
     owners, first, which = np.unique(codes >> LOW, return_index=True, return_inverse=True)
     if not len(owners):
-        return Seated(np.zeros(0, np.int64), owners, none, none, none, none)
+        return Seated(np.zeros(0, np.int64), owners, none, none, none)
     owned, frequent = np.diff(np.append(first, len(codes))), other < RARE
     place = np.where(frequent, other, 0).astype(np.int64)
     if kind == AFTER_RARE:
@@ -227,8 +239,7 @@ def seat_part(kind: int, codes: np.ndarray, n: np.ndarray, discount: float, stat
         pull = (state.strength + discount * state.tables[place]) * word[which]
     tables = seat(n, np.where(frequent, pull, 0), discount, rng)
     owned = np.add.reduceat(tables, first)
-    top = seat(owned, np.full(len(owned), state.new), TOP_DISCOUNT, rng)
-    return Seated(tables, owners, np.add.reduceat(n, first), owned, top, (owned - TOP_DISCOUNT * top + state.new) / state.total)
+    return Seated(tables, owners, np.add.reduceat(n, first), owned, seat(owned, np.full(len(owned), state.new), TOP_DISCOUNT, rng))
 
 
 def sweep(pairs: DataFrame, vocabulary: Vocabulary, discount: float, state: State, seed: int) -> State:
@@ -269,10 +280,11 @@ def sweep(pairs: DataFrame, vocabulary: Vocabulary, discount: float, state: Stat
     return State(strength, top_strength, (sent - TOP_DISCOUNT * top + new) / (top_strength + customers), tables, new, top_strength + customers)
 
 
-def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, model: Model, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, model: Model, part: int) -> tuple[np.ndarray, np.ndarray]:
     """For each asked pair: log10 of its probability, and how often training has its word.
 
-    Of a pair of rare words, each of its two parts gives one factor.
+    ``codes`` and ``n`` are all pairs of the ``part``. Of a pair of rare words,
+    each of its two parts gives one factor.
     """
     counts, discount = model.vocabulary.counts, model.discount
     at = np.minimum(np.searchsorted(codes, asked), max(len(codes) - 1, 0))
@@ -281,8 +293,8 @@ def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, mode
     frequent = other < RARE
     place = np.where(frequent, other, 0).astype(np.int64)
     total, held = np.zeros(len(asked)), counts[place]
-    for i, state in enumerate(model.states):
-        found = seat_part(kind, codes, n, discount, state, np.random.default_rng((seed, i)))
+    for before, seed, state in model.sweeps:
+        found = seat_part(kind, codes, n, discount, before, np.random.default_rng((seed, part)))
         left = np.zeros(len(asked))
         left[seen] = (n - discount * found.tables)[at[seen]]
         if kind == FREQUENT:
@@ -297,10 +309,11 @@ def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, mode
             total += np.where(frequent, left + back * state.word[place], np.where(seen, left, back)) / (state.strength + customers)
         else:
             held = customers
-            word = np.where(known, np.append(found.word, 0)[owner], state.new / state.total)
+            top = np.where(known, np.append(found.top_tables, 0)[owner], 0)
+            word = (owned - TOP_DISCOUNT * top + state.new) / state.total
             whole = (left + (state.strength + discount * state.tables[place]) * word) / (state.strength + counts[place])
             total += np.where(frequent, whole, np.where(seen, 1.0, word))
-    return np.log10(total / len(model.states)), held
+    return np.log10(total / len(model.sweeps)), held
 
 
 def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
@@ -313,20 +326,24 @@ def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
     once, twice = pairs.filter(F.col("part") < 2 * vocabulary.parts).agg(F.coalesce(F.sum("once"), F.lit(0)), F.coalesce(F.sum("twice"), F.lit(0))).first()
     discount = min(max(once / (once + 2 * twice + 1), 0.05), 0.95)
     size = vocabulary.tokens + vocabulary.types + 1
-    state, states = State(100.0, 100.0, (vocabulary.counts + 1) / size, vocabulary.counts / 2, 1.0, size), []
-    for i in range(BURN_IN + SWEEPS):
-        state = sweep(pairs, vocabulary, discount, state, SEED + i)
-        states.append(state)
+    state, sweeps = State(100.0, 100.0, (vocabulary.counts + 1) / size, vocabulary.counts / 2, 1.0, size), []
+    for seed in range(SEED, SEED + BURN_IN + SWEEPS):
+        sweeps.append(Sweep(state, seed, sweep(pairs, vocabulary, discount, state, seed)))
+        state = sweeps[-1].after
+    model = Model(vocabulary, pairs, discount, sweeps[BURN_IN:], np.zeros(0, np.uint64), np.zeros(0))
+    shared = Shared(spark, model._replace(pairs=None))
     least = max(2, vocabulary.tokens * known_share)
 
     def often(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        codes, n = unpack(batch.column("codes")), unpack(batch.column("n"))
-        yield pa.record_batch([codes[n >= least].view(np.int64), n[n >= least].view(np.int64)], ["code", "n"])
+        for i, part in enumerate(batch.column("part").to_pylist()):
+            codes, n = unpack(batch.column("codes")[i : i + 1]), unpack(batch.column("n")[i : i + 1]).astype(np.int64)
+            found = codes[n >= least]
+            yield pa.record_batch([found.view(np.int64), predict(FREQUENT, found, codes, n, shared.value, part)[0]], ["code", "score"])
 
-    rows = map_batches(pairs.filter(F.col("part") < vocabulary.parts).select("codes", "n"), often, "code long, n long").toArrow()
-    codes, n = summed(rows.column("code").to_numpy().view(np.uint64), rows.column("n").to_numpy())
-    model = Model(vocabulary, pairs, discount, states[BURN_IN:], codes, np.zeros(0))
-    return model._replace(frequent_scores=predict(FREQUENT, codes, codes, n, model, SEED)[0])
+    rows = map_batches(pairs.filter(F.col("part") < vocabulary.parts).select("part", "codes", "n"), often, "code long, score double").toArrow()
+    codes = rows.column("code").to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return model._replace(frequent=codes[order], frequent_scores=rows.column("score").to_numpy()[order])
 
 
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
@@ -362,8 +379,7 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
             own = rows[words.first : words.first + len(n)]
             some = [(int(own[0] % (3 * parts)), b"", b"", own.tobytes(), sums.tobytes())]
             part, code, text = part[~done], code[~done], text[~done]
-            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-            for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
+            for a, b in stretches(part):
                 present, at = np.unique(text[a:b], return_inverse=True)
                 some.append((int(part[a]), pack(code[a:b]), pack(at), own[present].tobytes(), b""))
             yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)], ["part", "codes", "at", "rows", "sums"])

@@ -6,6 +6,8 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -172,23 +174,53 @@ def test_toxicity_learns_few_and_short_insults(spark):
     assert scorer.score("gixen walks home") == 0
 
 
-def test_language_model_beats_word_frequencies_on_new_texts(spark, documents):
-    # Made-up languages: texts of two kinds that share no words.
-    rows = [(i, " ".join(f"{'ab'[i % 2]}{(i * i + k * k * (i + 3)) % 97}" for k in range(80))) for i in range(300)]
-    known, new = (spark.createDataFrame(part, "doc_id long, text string") for part in (rows[:250], [*rows[250:], (900, None), (901, "")]))
-    model = language_model.fit(known)
+# With the larger share, most words are rare and meet their pairs in other parts of the table.
+@pytest.mark.parametrize("known_share", [language_model.KNOWN_SHARE, 0.006])
+def test_language_model_beats_word_frequencies_on_new_texts(spark, documents, known_share):
+    # Made-up languages: texts of two kinds that share no words, each word with a few likely successors.
+    rows = [(i, " ".join(f"{'ab'[i % 2]}{(i % 7 + k * k * (i % 5 + 3)) % 97}" for k in range(80))) for i in range(300)]
+    new_rows = [*rows[250:], (900, None), (901, ""), (902, "never seen a1"), (902, "never seen a1"), (None, "a1 a2")]
+    known, new = (spark.createDataFrame(part, "doc_id long, text string") for part in (rows[:250], new_rows))
+    model = language_model.fit(known, known_share)
     counts = Counter(word for _, text in rows[:250] for word in [*text.split(), None])
     total, types = sum(counts.values()), len(counts)
-    found = {row.doc_id: row for row in language_model.text_scores(new, model).collect()}
-    for doc, text in [*rows[250:], (900, ""), (901, "")]:
-        tokens = [*text.split(), None]
-        assert found[doc].n_tokens == len(tokens) and found[doc].n_known == sum(t in counts for t in tokens)
-        assert found[doc].base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in tokens))
-    assert sum(found[doc].score for doc, _ in rows[250:]) > sum(found[doc].base_score for doc, _ in rows[250:])
-    assert (10.0**model.contexts).sum(axis=1) == pytest.approx(1, abs=1e-3)
+    found = language_model.text_scores(new, model).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc for doc, _ in new_rows)
+    by_id = {row.doc_id: row for row in found}
+    for doc, text in new_rows:
+        tokens = [*(text or "").split(), None]
+        assert by_id[doc].n_tokens == len(tokens) and by_id[doc].n_known == sum(t in counts for t in tokens)
+        assert by_id[doc].base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + types + 1)) for t in tokens))
+    # A plain model in which every pair has one table.
+    pairs = Counter(pair for _, text in rows[:250] for pair in zip([None, *text.split()], [*text.split(), None], strict=True))
+    after, before = Counter(u for u, _ in pairs), Counter(w for _, w in pairs)
+    discount, strength = model.discount, model.sweeps[-1].after.strength
+
+    def plain(u, w):
+        parent = (before[w] + 0.5) / (len(pairs) + 0.5 * (types + 1))
+        return math.log10((max(pairs[u, w] - discount, 0) + (strength + discount * after[u]) * parent) / (strength + counts[u]))
+
+    for doc, text in rows[250:]:
+        assert by_id[doc].score == pytest.approx(sum(map(plain, [None, *text.split()], [*text.split(), None])), rel=0.05)
+    assert sum(by_id[doc].score for doc, _ in rows[250:]) > sum(by_id[doc].base_score for doc, _ in rows[250:])
     assert language_model.text_scores(documents, model).count() == documents.count()
 
 
+def test_pair_table_and_probabilities_of_a_small_corpus(spark):
+    texts = ["a b a b c", "a b d", "", None, "c a b"]
+    model = language_model.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    table = {row.part: row for row in model.pairs.collect()}
+    codes, n = (language_model.unpack(pa.array([table[0][name]], pa.binary())) for name in ("codes", "n"))
+    tokens = [[None, *(t or "").split(), None] for t in texts]
+    assert sorted(n) == sorted(Counter(pair for t in tokens for pair in zip(t, t[1:], strict=False)).values())
+    # After each word, all known words and a new one share the whole probability.
+    size = len(model.vocabulary.known)
+    for context in range(size):
+        known = language_model.predict(language_model.FREQUENT, np.arange(size, dtype=np.uint64) | np.uint64(context << 21), codes, n.astype(int), model, 0)[0]
+        new = language_model.predict(language_model.RARE_WORD, np.array([(5 << 21) | context], np.uint64), codes[:0], n[:0].astype(int), model, 1)[0]
+        assert (10**known).sum() + 10 ** new[0] == pytest.approx(1)
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(i, " ".join(("der die und" if i % 4 == 0 else "the of and").split()[(i + k) % 3] for k in range(50)), "de" if i % 4 == 0 else "en") for i in range(200)]
     documents = spark.createDataFrame([*rows, (900, None, None), (901, "", "en")], "doc_id long, text string, lang string")
