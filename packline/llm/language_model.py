@@ -41,6 +41,8 @@ from packline.llm.wordhash import SPACED, Words, mix, words_of
 KNOWN_SHARE = 1e-6
 # Training tokens for each part of the pair table, about.
 PART_TOKENS = 1 << 21
+# Pairs whose probabilities a task works out at a time.
+SLICE = 1 << 17
 BURN_IN, SWEEPS = 3, 3
 SEED = 11
 TOP_DISCOUNT = 0.5
@@ -112,8 +114,8 @@ def stretches(parts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip([0, *edges], [*edges, len(parts)], strict=True)) if len(parts) else []
 
 
-def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token with the one before it: part, code and the token's index, ordered by part and code."""
+def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token with the one before it: part, code and the token's index, ordered by part and code; and the tokens' places."""
     place = np.minimum(np.searchsorted(vocabulary.known, tokens), len(vocabulary.known) - 1)
     frequent = vocabulary.known[place] == tokens
     own = np.where(frequent, place.astype(np.uint64), RARE | (tokens & (RARE - np.uint64(1))))
@@ -129,7 +131,7 @@ def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
     dealt = [mix(codes[0]) % parts, (codes[1] >> LOW) % parts + parts, (codes[2] >> LOW) % parts + parts + parts]
     part, code, index = np.concatenate(dealt).astype(np.int32), np.concatenate(codes), np.concatenate(kinds)
     order = np.lexsort((code, part))
-    return part[order], code[order], index[order]
+    return part[order], code[order], index[order], own
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -168,7 +170,7 @@ def pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in words_of(batch.column("text"), SPACED):
-            part, code, _ = coded(tokens_of(words)[0], shared.value)
+            part, code, _, _ = coded(tokens_of(words)[0], shared.value)
             first = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (part[1:] != part[:-1])))
             part, code, n = part[first], code[first], np.diff(np.append(first, len(part)))
             cuts = stretches(part)
@@ -280,40 +282,45 @@ def sweep(pairs: DataFrame, vocabulary: Vocabulary, discount: float, state: Stat
     return State(strength, top_strength, (sent - TOP_DISCOUNT * top + new) / (top_strength + customers), tables, new, top_strength + customers)
 
 
-def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, model: Model, part: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each asked pair: log10 of its probability, and how often training has its word.
+def look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The value of each asked key, 0 for unknown ones; ``keys`` are sorted."""
+    if not len(keys):
+        return np.zeros(len(asked), values.dtype)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], 0)
+
+
+def chances(kind: int, asked: np.ndarray, codes: np.ndarray, left: np.ndarray, found: Seated, state: State, model: Model) -> np.ndarray:
+    """The probability of each asked pair after one sweep, which has ``left`` customers of each pair beyond the discounts."""
+    counts, discount, other = model.vocabulary.counts, model.discount, asked & OTHER
+    frequent, own = other < RARE, look_up(codes, left, asked)
+    place = np.where(frequent, other, 0).astype(np.int64)
+    if kind == FREQUENT:
+        context = (asked >> LOW).astype(np.int64)
+        return (own + (state.strength + discount * state.tables[context]) * state.word[place]) / (state.strength + counts[context])
+    owned = look_up(found.owners, found.owned, asked >> LOW)
+    if kind == AFTER_RARE:
+        back = state.strength + discount * owned
+        customers = look_up(found.owners, found.customers, asked >> LOW)
+        return np.where(frequent, own + back * state.word[place], np.where(own > 0, own, back)) / (state.strength + customers)
+    word = (owned - TOP_DISCOUNT * look_up(found.owners, found.top_tables, asked >> LOW) + state.new) / state.total
+    whole = (own + (state.strength + discount * state.tables[place]) * word) / (state.strength + counts[place])
+    return np.where(frequent, whole, np.where(own > 0, 1.0, word))
+
+
+def predict(kind: int, asked: np.ndarray, codes: np.ndarray, n: np.ndarray, model: Model, part: int) -> np.ndarray:
+    """For each asked pair, log10 of its probability.
 
     ``codes`` and ``n`` are all pairs of the ``part``. Of a pair of rare words,
     each of its two parts gives one factor.
     """
-    counts, discount = model.vocabulary.counts, model.discount
-    at = np.minimum(np.searchsorted(codes, asked), max(len(codes) - 1, 0))
-    seen = codes[at] == asked if len(codes) else np.zeros(len(asked), bool)
-    other = asked & OTHER
-    frequent = other < RARE
-    place = np.where(frequent, other, 0).astype(np.int64)
-    total, held = np.zeros(len(asked)), counts[place]
+    total = np.zeros(len(asked))
     for before, seed, state in model.sweeps:
-        found = seat_part(kind, codes, n, discount, before, np.random.default_rng((seed, part)))
-        left = np.zeros(len(asked))
-        left[seen] = (n - discount * found.tables)[at[seen]]
-        if kind == FREQUENT:
-            context = (asked >> LOW).astype(np.int64)
-            total += (left + (state.strength + discount * state.tables[context]) * state.word[place]) / (state.strength + counts[context])
-            continue
-        owner = np.searchsorted(found.owners, asked >> LOW)
-        known = np.append(found.owners, ~END)[owner] == asked >> LOW
-        customers, owned = (np.where(known, np.append(x, 0)[owner], 0) for x in (found.customers, found.owned))
-        if kind == AFTER_RARE:
-            back = state.strength + discount * owned
-            total += np.where(frequent, left + back * state.word[place], np.where(seen, left, back)) / (state.strength + customers)
-        else:
-            held = customers
-            top = np.where(known, np.append(found.top_tables, 0)[owner], 0)
-            word = (owned - TOP_DISCOUNT * top + state.new) / state.total
-            whole = (left + (state.strength + discount * state.tables[place]) * word) / (state.strength + counts[place])
-            total += np.where(frequent, whole, np.where(seen, 1.0, word))
-    return np.log10(total / len(model.sweeps)), held
+        found = seat_part(kind, codes, n, model.discount, before, np.random.default_rng((seed, part)))
+        left = n - model.discount * found.tables
+        for a in range(0, len(asked), SLICE):
+            total[a : a + SLICE] += chances(kind, asked[a : a + SLICE], codes, left, found, state, model)
+    return np.log10(total / len(model.sweeps))
 
 
 def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
@@ -338,7 +345,7 @@ def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
         for i, part in enumerate(batch.column("part").to_pylist()):
             codes, n = unpack(batch.column("codes")[i : i + 1]), unpack(batch.column("n")[i : i + 1]).astype(np.int64)
             found = codes[n >= least]
-            yield pa.record_batch([found.view(np.int64), predict(FREQUENT, found, codes, n, shared.value, part)[0]], ["code", "score"])
+            yield pa.record_batch([found.view(np.int64), predict(FREQUENT, found, codes, n, shared.value, part)], ["code", "score"])
 
     rows = map_batches(pairs.filter(F.col("part") < vocabulary.parts).select("part", "codes", "n"), often, "code long, score double").toArrow()
     codes = rows.column("code").to_numpy().view(np.uint64)
@@ -346,6 +353,12 @@ def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
     return model._replace(frequent=codes[order], frequent_scores=rows.column("score").to_numpy()[order])
 
 
+def by_row(rows: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's key once, with its summed columns."""
+    found, which = np.unique(rows, return_inverse=True)
+    return found, np.array([np.bincount(which, x, len(found)) for x in sums])
+
+
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
@@ -362,21 +375,24 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
     their part of the pair table, and each text's sums come back.
     """
     shared = Shared(documents.sparkSession, model._replace(pairs=None))
-    parts, norm = model.vocabulary.parts, float(np.log10(model.vocabulary.tokens + model.vocabulary.types + 1))
+    parts, buckets, norm = model.vocabulary.parts, model.vocabulary.parts, float(np.log10(model.vocabulary.tokens + model.vocabulary.types + 1))
 
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         held = shared.value
         rows = batch.column("row").to_numpy()
         for words in words_of(batch.column("text"), SPACED):
             tokens, bounds = tokens_of(words)
-            part, code, index = coded(tokens, held.vocabulary)
+            part, code, index, place = coded(tokens, held.vocabulary)
             text = np.searchsorted(bounds, index, "right") - 1
-            place = np.minimum(np.searchsorted(held.frequent, code), max(len(held.frequent) - 1, 0))
-            done = (part < parts) & (held.frequent[place] == code) if len(held.frequent) else np.zeros(len(code), bool)
-            base = np.log10(held.vocabulary.counts[(code[done] & OTHER).astype(np.int64)] + 1) - norm
-            n = np.bincount(text[done], minlength=len(bounds) - 1)
-            sums = np.array([n, n, *(np.bincount(text[done], x, len(n)) for x in (base, held.frequent_scores[place[done]]))], float)
-            own = rows[words.first : words.first + len(n)]
+            done = np.zeros(len(code), bool)
+            if len(held.frequent):
+                at = np.minimum(np.searchsorted(held.frequent, code), len(held.frequent) - 1)
+                done = (part < parts) & (held.frequent[at] == code)
+            score = np.bincount(text[done], held.frequent_scores[at[done]], len(bounds) - 1) if done.any() else np.zeros(len(bounds) - 1)
+            known = place < RARE
+            base = np.where(known, np.log10(held.vocabulary.counts[np.where(known, place, 0).astype(np.int64)] + 1) - norm, 0)
+            sums = np.array([np.diff(bounds), np.add.reduceat(known.astype(float), bounds[:-1]), np.add.reduceat(base, bounds[:-1]), score], float)
+            own = rows[words.first : words.first + len(score)]
             some = [(int(own[0] % (3 * parts)), b"", b"", own.tobytes(), sums.tobytes())]
             part, code, text = part[~done], code[~done], text[~done]
             for a, b in stretches(part):
@@ -396,20 +412,32 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
                     texts.append(own[unpack([at]).astype(np.int64)])
             if len(codes):
                 part = asked.column("part")[0].as_py()
-                kind = part // parts
-                score, held = predict(kind, codes, unpack(pairs.column("codes")), unpack(pairs.column("n")).astype(np.int64), shared.value, part)
-                # A pair of rare words counts as a token in the part of its second word.
-                own = ((codes & OTHER) < RARE) | (kind != AFTER_RARE)
+                known, n = unpack(pairs.column("codes")), unpack(pairs.column("n")).astype(np.int64)
+                more = np.zeros((4, len(codes)))
+                more[3] = predict(part // parts, codes, known, n, shared.value, part)
+                if part // parts == RARE_WORD:
+                    held = look_up(*summed(known >> LOW, n), codes >> LOW)
+                    more[1], more[2] = held > 0, np.log10(held + 1) - norm
                 rows.append(np.concatenate(texts))
-                sums.append(np.array([own, own & (held > 0), np.where(own, np.log10(held + 1) - norm, 0), score], float))
-            found, which = np.unique(np.concatenate(rows), return_inverse=True)
-            whole = [np.bincount(which, x, len(found)) for x in np.concatenate(sums, axis=1)]
-            return pa.table([found, whole[0].astype(np.int64), whole[1].astype(np.int64), *whole[2:]], ["row", *SUMS])
+                sums.append(more)
+            found, whole = by_row(np.concatenate(rows), np.concatenate(sums, axis=1))
+            order = np.argsort(found % buckets, kind="stable")
+            found, whole = found[order], whole[:, order]
+            cuts = stretches(found % buckets)
+            return pa.table(
+                [pa.array([int(found[a] % buckets) for a, _ in cuts], pa.int32()), pa.array([pack(found[a:b]) for a, b in cuts], pa.binary()), pa.array([pack(whole[:, a:b].ravel().view(np.uint64)) for a, b in cuts], pa.binary())],
+                ["bucket", "rows", "sums"],
+            )
+
+    def total(answers: pa.Table) -> pa.Table:
+        sums = [unpack([x]).view(np.float64).reshape(4, -1) for x in answers.column("sums")]
+        found, whole = by_row(unpack(answers.column("rows")).view(np.int64), np.concatenate(sums, axis=1))
+        return pa.table([found, *(x.astype(np.int64) for x in whole[:2]), *whole[2:]], ["row", *SUMS])
 
     row = F.xxhash64("doc_id", "text").alias("row")
     asked = map_batches(documents.select(row, "text"), ask, "part int, codes binary, at binary, rows binary, sums binary")
-    kinds = "n_tokens long, n_known long, base_score double, score double"
-    sums = model.pairs.select("part", "codes", "n").groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, f"row long, {kinds}")
+    answers = model.pairs.select("part", "codes", "n").groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "bucket int, rows binary, sums binary")
+    sums = answers.groupBy("bucket").applyInArrow(total, "row long, n_tokens long, n_known long, base_score double, score double")
     # Repeated rows have added up and are parted again.
     ids = documents.select(row, F.col("doc_id").cast("long"), F.lit(1).alias("copies"))
     whole = ids.unionByName(sums, allowMissingColumns=True).groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("copies").cast("int").alias("copies"), *(F.sum(x).alias(x) for x in SUMS))

@@ -216,8 +216,8 @@ def test_pair_table_and_probabilities_of_a_small_corpus(spark):
     # After each word, all known words and a new one share the whole probability.
     size = len(model.vocabulary.known)
     for context in range(size):
-        known = language_model.predict(language_model.FREQUENT, np.arange(size, dtype=np.uint64) | np.uint64(context << 21), codes, n.astype(int), model, 0)[0]
-        new = language_model.predict(language_model.RARE_WORD, np.array([(5 << 21) | context], np.uint64), codes[:0], n[:0].astype(int), model, 1)[0]
+        known = language_model.predict(language_model.FREQUENT, np.arange(size, dtype=np.uint64) | np.uint64(context << 21), codes, n.astype(int), model, 0)
+        new = language_model.predict(language_model.RARE_WORD, np.array([(5 << 21) | context], np.uint64), codes[:0], n[:0].astype(int), model, 1)
         assert (10**known).sum() + 10 ** new[0] == pytest.approx(1)
 
 
