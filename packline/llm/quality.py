@@ -14,19 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packline.llm.frames import map_batches, read
-from packline.llm.toxicity import labelled_sample
+from packline.llm.frames import map_batches, map_column, read
 from packline.llm.wordhash import SPACED_CASED, mix, runs, words_of
 
 NGRAM = 3  # bytes
 BUCKETS = 1 << 14
+# A task's counts are added up in this many packed slices, not bucket by bucket.
+SLICES = 16
 # Texts of this many n-grams count their score at half; short texts say little.
 HALF_NGRAMS = 60
-# The threshold keeps this share of the trusted sample at least.
+# The threshold keeps this share of the trusted texts at least.
 TRUSTED_KEPT = 0.999
+# Thresholds are multiples of this, so that scores can be counted instead of sorted.
+STEP = 2.0**-14
 # Words in a window that must not repeat within a text.
 WINDOW = 8
 MIN_WORDS = 20
@@ -41,6 +44,9 @@ class Model(NamedTuple):
     threshold: float
 
 
+ANY_TEXT = Model(np.zeros(BUCKETS), -math.inf)
+
+
 def ngram_buckets(text: str | None) -> np.ndarray:
     """The bucket of each byte n-gram of ``text``."""
     data = np.frombuffer((text or "").encode(), np.uint8)
@@ -67,34 +73,63 @@ def ngram_counts(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch.column("text").to_pylist():
                 total += np.bincount(ngram_buckets(text), minlength=BUCKETS)
-        some = np.flatnonzero(total)
-        yield pa.record_batch([some, total[some]], ["bucket", "n"])
+        yield pa.record_batch([range(SLICES), [part.tobytes() for part in np.split(total, SLICES)]], ["slice", "counts"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in parts.column("counts"))
+        return pa.table([parts.column("slice")[:1], [total.tobytes()]], ["slice", "counts"])
+
+    schema = "slice long, counts binary"
+    slices = texts.select("text").mapInArrow(task, schema).groupBy("slice").applyInArrow(add, schema).orderBy("slice").collect()
+    return np.frombuffer(b"".join(row["counts"] for row in slices), np.int64) if slices else np.zeros(BUCKETS, np.int64)
+
+
+def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray | None:
+    """For each bucket the log of its share in all ``trusted`` texts over that in all ``documents``; None without trusted n-grams."""
+    corpus, target = ngram_counts(documents) + 1.0, ngram_counts(trusted)
+    if not target.any():
+        return None
+    # The trusted texts are smoothed with the corpus, so n-grams rare in both stay near 0.
+    share = corpus / corpus.sum()
+    return np.log((target + BUCKETS * share) / (target.sum() + BUCKETS) / share)
 
-    rows = texts.select("text").mapInArrow(task, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.int64)
-    counts[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
-    return counts
+
+def score_of(text: Column | str, ratios: np.ndarray) -> Column:
+    """The score of each text."""
+    return map_column(text, lambda texts: pa.array([score(text.as_py(), ratios) for text in texts], pa.float64()), "double")
+
+
+def threshold_of(scores: DataFrame, kept: float = TRUSTED_KEPT) -> float:
+    """The largest multiple of ``STEP`` that at least the share ``kept`` of all rows' ``score`` reach."""
+    steps = scores.groupBy(F.floor(F.col("score") / STEP).alias("step")).count().orderBy("step").toArrow()
+    counts = steps.column("count").to_numpy()
+    below = np.cumsum(counts) - counts
+    return float(steps.column("step").to_numpy()[below <= (1 - kept) * counts.sum()][-1] * STEP)
 
 
 def fit(documents: DataFrame, trusted: DataFrame, kept: float = TRUSTED_KEPT) -> Model:
-    """Compares ``trusted`` texts with all ``documents``.
+    """Compares all ``trusted`` texts with all ``documents``.
 
-    All trusted rows are read, and their scores sent to one place, so the caller
-    bounds their number. Without trusted texts every text scores 0 and passes.
+    ``trusted`` is read twice. Without trusted texts every text scores 0 and passes.
     """
-    corpus, target = ngram_counts(documents) + 1.0, ngram_counts(trusted) + 1.0
-    if target.sum() == BUCKETS:
-        return Model(np.zeros(BUCKETS), -math.inf)
-    # The trusted sample is smoothed with the corpus, so n-grams rare in both stay near 0.
-    share = corpus / corpus.sum()
-    target = (target - 1 + BUCKETS * share) / (target.sum())
-    ratios = np.log(target / share)
+    ratios = log_ratios(documents, trusted)
+    if ratios is None:
+        return ANY_TEXT
+    return Model(ratios, threshold_of(trusted.select(score_of("text", ratios).alias("score")), kept))
 
-    def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch([pa.array([score(t, ratios) for t in batch.column("text").to_pylist()], pa.float64())], ["score"])
 
-    scores = map_batches(trusted.select("text"), task, "score double").toArrow().column("score").to_numpy()
-    return Model(ratios, float(np.quantile(scores, 1 - kept, method="lower")))
+def fit_labelled(documents: DataFrame, labels: DataFrame, kept: float = TRUSTED_KEPT) -> Model:
+    """Like ``fit``; the trusted texts are all ``documents`` whose ``doc_id`` is in ``labels``.
+
+    Texts are shuffled once, to count n-grams; the threshold needs only scores to meet their labels.
+    """
+    # Only ids are hashed on the labels' side, so texts need no sorting.
+    labelled = labels.select("doc_id").hint("shuffle_hash")
+    ratios = log_ratios(documents, documents.join(labelled, "doc_id", "left_semi"))
+    if ratios is None:
+        return ANY_TEXT
+    scores = documents.select("doc_id", score_of("text", ratios).alias("score"))
+    return Model(ratios, threshold_of(scores.join(labelled, "doc_id", "left_semi"), kept))
 
 
 def _repeated_words(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -143,7 +178,7 @@ def quality_rules(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality rules over the whole ``documents`` table; texts labelled as good are the trusted ones."""
+    """Quality rules over the whole ``documents`` table; all texts labelled as good are the trusted ones."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    good = labelled_sample(documents, read(spark, folder, "labels").filter("quality = 1"), "quality")
-    return quality_rules(documents, fit(documents, good))
+    good = read(spark, folder, "labels").filter("quality = 1")
+    return quality_rules(documents, fit_labelled(documents, good))

@@ -144,6 +144,25 @@ def test_quality_statistics_equal_plain_counts(spark, documents):
     assert not any(row.kept for row in found if row.n_words < 20)
 
 
+def test_quality_learns_from_every_trusted_text(spark):
+    # Made-up texts: 6000 good ones, of which three have signs that no other has, and as many bad ones.
+    plain, rare, bad = "plain words of a good text " * 3, "~^~ `^` " * 12, "zzxq kkqj wwvx " * 6
+    texts = [rare if i in (1, 2500, 5999) else plain for i in range(6000)] + [bad] * 6000
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i,) for i in [*range(6000), 1, None]], "doc_id long")
+    model = quality.fit_labelled(rows, labels)
+    good = rows.filter("doc_id < 6000")
+    counts = sum(np.bincount(quality.ngram_buckets(text), minlength=quality.BUCKETS) for text in texts[:6000])
+    corpus = counts + 6000 * np.bincount(quality.ngram_buckets(bad), minlength=quality.BUCKETS) + 1.0
+    share = corpus / corpus.sum()
+    assert np.allclose(model.ratios, np.log((counts + quality.BUCKETS * share) / (counts.sum() + quality.BUCKETS) / share))
+    scores = sorted(quality.score(text, model.ratios) for text in texts[:6000])
+    assert scores[6] - quality.STEP < model.threshold <= scores[6]
+    other = quality.fit(rows, good)
+    assert np.array_equal(other.ratios, model.ratios) and other.threshold == model.threshold
+    assert quality.score(bad, model.ratios) < model.threshold
+
+
 def test_toxicity_finds_disguised_and_inflected_words(spark):
     # Made-up insults stand for toxic words; "grumble" is harmless although it begins like one.
     clean = [(f"plain words number {i} about a grumble weather person", 0) for i in range(200)]
