@@ -3,6 +3,7 @@
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 from packline.streaming import (
     compact_dump_hourly,
@@ -88,3 +89,12 @@ def test_pallets_received_over_a_restart_count_once(spark):
     row = read_reception_plant_day(spark, log).first()
     assert (row.plant, row.net_kg, row.boxes, row.lines, row.pallets) == ("P1", Decimal("40.000"), 8, 4, 2)
     assert (row.first_at.hour, row.last_at.hour) == (7, 10)
+
+
+def test_each_batch_saves_only_its_changes_of_the_state(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    landing, ckpt, log = (os.path.join(base, p) for p in ("in", "ckpt", "log"))
+    # Made-up queue entry.
+    _queue(spark, [_entry(1, ts("2026-01-21 08:10:00"), 100.0)]).write.parquet(landing)
+    start_dump_hourly(spark, landing, ckpt, log).awaitTermination()
+    assert list(Path(ckpt, "state").rglob("1*.changelog"))
