@@ -18,6 +18,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,13 @@ class TokenFile:
         return np.concatenate(parts)[start - first * BLOCK : stop - first * BLOCK]
 
 
+def _gather(ids: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joins the stretches of ``ids`` at ``places``; ``bounds`` divides the stretches. Also returns the bounds of the result."""
+    sizes = bounds[places + 1] - bounds[places]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[np.arange(ends[-1]) + np.repeat(bounds[places] - ends[:-1], sizes)], ends
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
@@ -111,7 +119,8 @@ class WordEncoder:
     through the tokenizer's own steps (normalizer, pre-tokenizer, model), and
     the ids of the pieces are remembered, too. Most words are Latin letters
     with a full stop or comma; if the tokenizer takes such letters one by one
-    into a single piece, which is tried out first, their pieces are looked up.
+    into a single piece, which is tried out first, the letters are looked up
+    apart from the stop, and in lower case if case makes no difference.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -120,15 +129,19 @@ class WordEncoder:
         self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         letters = [chr(i) for i in range(0x250) if chr(i).isalpha() and len(self._pieces(chr(i))) == 1]
         self.letters = str.maketrans({c: self._pieces(c)[0] for c in letters})
-        if self._pieces("".join(letters) + STOPS) != ["".join(letters).translate(self.letters), STOPS]:
+        marked = any(set(letters).union(STOPS).issuperset(mark) for mark in self.marks)
+        if marked or self._pieces("".join(letters) + STOPS) != ["".join(letters).translate(self.letters), STOPS]:
             self.letters = {}
         self.latin = {chr(i) for i in self.letters}
+        self.latin_word = f"^[{''.join(self.latin)}]+[{STOPS}]?$" if self.latin else "^$"
+        self.caseless = all(self.letters.get(ord(c)) == self.letters.get(ord(c.lower())) for c in ascii_uppercase)
         self.clear()
 
     def clear(self) -> None:
         self.pieces: dict[str, list[int]] = {}
         self.known: dict[str, int] = {}
         self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self._places(["", *STOPS])
 
     def _pieces(self, word: str) -> list[str]:
         normalize, split, _ = self.steps
@@ -136,37 +149,43 @@ class WordEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word."""
+        if word and self.latin.issuperset(word):
+            return [token.id for token in self.steps[2](word.translate(self.letters))]
         if any(mark in word for mark in self.marks):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
-        bare = word.rstrip(STOPS)
-        if bare and self.latin.issuperset(bare):
-            pieces = [bare.translate(self.letters), word[len(bare) :]]
-        else:
-            pieces = self._pieces(word)
         ids: list[int] = []
-        for piece in pieces:
+        for piece in self._pieces(word):
             found = self.pieces.get(piece)
             if found is None:
                 found = self.pieces[piece] = [token.id for token in self.steps[2](piece)]
             ids += found
         return ids
 
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each of some distinct words are."""
+        if fresh := [w for w in words if w not in self.known]:
+            found = [self.encode_word(w) for w in fresh]
+            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's end; a null text has none."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = pc.list_flatten(split).dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary
         if len(self.known) > REMEMBERED:
             self.clear()
-        if fresh := [w for w in words if w not in self.known]:
-            found = [self.encode_word(w) for w in fresh]
-            self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.fromiter(map(len, found), np.int64))])
-        places = np.fromiter(map(self.known.__getitem__, words), np.int64)[coded.indices.to_numpy()]
-        sizes = self.bounds[places + 1] - self.bounds[places]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.bounds[places] - ends[:-1], sizes)]
+        latin = pc.match_substring_regex(words, self.latin_word)
+        bare = pc.ascii_rtrim(words, STOPS)
+        parts = pc.if_else(latin, pc.ascii_lower(bare) if self.caseless else bare, words).dictionary_encode()
+        stops = np.zeros(len(words), np.int64)
+        for place, stop in enumerate(STOPS, 1):
+            stops[pc.and_(latin, pc.ends_with(words, stop)).to_numpy(zero_copy_only=False)] = place
+        places = self._places(parts.dictionary.to_numpy(zero_copy_only=False).tolist())[parts.indices.to_numpy()]
+        ids, bounds = _gather(self.ids, self.bounds, np.column_stack([places, stops]).ravel())
+        ids, ends = _gather(ids, bounds[::2], coded.indices.to_numpy())
         offsets = split.offsets.to_numpy()
         return ids, ends[offsets[1:] - offsets[0]]
 

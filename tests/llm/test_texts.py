@@ -116,6 +116,18 @@ def test_token_files_hold_the_tokenizers_ids(spark, documents):
     assert named == sorted(named)
 
 
+def test_encoder_remembers_a_word_once_in_all_its_forms():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    encoder, tokenizer = token_files.WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    texts = ["packhouse", "Packhouse, PACKHOUSE. packhouse", None, "packhouse.,", "Señal señal."]
+    before = len(encoder.known)
+    ids, ends = encoder.encode(pa.array(texts[:2]))
+    assert len(encoder.known) == before + 1
+    ids, ends = encoder.encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_shards_hold_the_same_mixture(documents):
     found = interleave.interleaved(documents, shards=4).collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows_of(documents))
