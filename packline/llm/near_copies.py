@@ -42,8 +42,8 @@ CHANCE = 0.025
 LEAST_ESTIMATE = 0.64
 # Nodes that share a key with at most this many are compared with all of them.
 FEW = 32
-# Nodes of one side in a block-wise comparison.
-BLOCK = 256
+# Shingles of one side in a block-wise comparison, about.
+BLOCK = 1 << 18
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _STARTS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS)
@@ -146,12 +146,19 @@ def _texts(documents: DataFrame, nodes: DataFrame, named: DataFrame) -> DataFram
     return found.groupBy("node").agg(F.min("text").alias("text"))
 
 
+def _apart(placed: DataFrame) -> DataFrame:
+    """The nodes (``key``, ``node``, ``root``, ``n``) under keys with several components, with the key's ``main`` one and its ``shingles``."""
+    held = placed.groupBy("key", "root").agg(F.count("*").alias("members"), F.sum("n").alias("n"))
+    split = held.groupBy("key").agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.sum("n").alias("shingles"), F.count("*").alias("roots"))
+    return placed.join(split.filter("roots > 1").drop("roots"), "key")
+
+
 def _apart_links(apart: DataFrame, texts: DataFrame, length: int, similarity: int) -> DataFrame:
     """Links between different components (``root``) under one key.
 
     The nodes outside a key's ``main`` component are compared with all nodes
     of the key on the full sets, block by block, so that a task holds two
-    blocks at most. Gives one link for each node and component it reaches.
+    blocks at most. Each set is sent once for each block that it meets. Gives one link for each node and component it reaches.
     """
 
     def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -173,11 +180,13 @@ def _apart_links(apart: DataFrame, texts: DataFrame, length: int, similarity: in
             links += [(nodes[i], node) for node in reached.values()]
         return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
-    blocks = F.ceil(F.col("members") / BLOCK)
+    blocks = F.ceil(F.col("shingles") / BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks)
     every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     seekers = apart.filter("root <> main").select("key", "node", "root", own.alias("i"), every.alias("j"), F.lit(True).alias("seeks"))
-    others = apart.select("key", "node", "root", every.alias("i"), own.alias("j"), F.lit(False).alias("seeks"))
+    others = apart.select("key", "node", "root", "main", every.alias("i"), own.alias("j"), F.lit(False).alias("seeks"))
+    # Within a block, those that seek are there already.
+    others = others.filter("i <> j or root = main").drop("main")
     others = others.join(seekers.select("key", "i").distinct(), ["key", "i"])
     rows = seekers.unionByName(others).join(map_batches(texts, sets, "node binary, found binary"), "node")
     return rows.groupBy("key", "i", "j").applyInArrow(compare, "a binary, b binary")
@@ -202,11 +211,11 @@ def near_copy_groups(documents: DataFrame, length: int = SHINGLE_WORDS, similari
 
     per_long = 8 // BAND
     keys = [F.xxhash64(F.lit(i), F.shiftrightunsigned(F.col("registers")[i // per_long], 8 * BAND * (i % per_long)).bitwiseAND(F.lit((1 << 8 * BAND) - 1))) for i in range(REGISTERS // BAND)]
-    banded = nodes.select("node", F.explode(F.array(*keys)).alias("key"))
+    banded = nodes.select("node", "n", F.explode(F.array(*keys)).alias("key"))
     hubs = banded.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("hub"), F.count("*").alias("members")).filter("members > 1")
     met = materialize(banded.join(hubs, "key"))
 
-    few = met.filter(F.col("members") <= FEW).join(marks, "node")
+    few = met.filter(F.col("members") <= FEW).select("key", "node").join(marks, "node")
     near = few.alias("a").join(few.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & _may_link(similarity))
     to_hub = met.filter(F.col("members") > FEW).select(F.least("node", "hub").alias("x"), F.greatest("node", "hub").alias("y")).filter("x <> y").distinct()
     to_hub = to_hub.join(marks.alias("a"), F.col("x") == F.col("a.node")).join(marks.alias("b"), F.col("y") == F.col("b.node")).filter(_may_link(similarity))
@@ -215,9 +224,8 @@ def near_copy_groups(documents: DataFrame, length: int = SHINGLE_WORDS, similari
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = components(_confirmed(pairs, _texts(documents, nodes, named), length, similarity))
 
-    placed = met.filter(F.col("members") > FEW).join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main"), F.count("*").alias("members")).filter("low <> high")
-    apart = materialize(placed.join(split.select("key", "main", "members"), "key"))
+    placed = met.filter(F.col("members") > FEW).join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"), "n")
+    apart = materialize(_apart(placed))
     late = _apart_links(apart, _texts(documents, nodes, apart.select("node").distinct()), length, similarity)
     groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(late))
 

@@ -63,6 +63,17 @@ def test_large_group_is_linked_through_any_member(spark):
     test_near_copies_equal_all_pairs(documents)
 
 
+def test_large_group_is_linked_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 2000)
+    test_large_group_is_linked_through_any_member(spark)
+
+
+def test_all_but_the_largest_component_of_a_key_seek_links(spark):
+    rows = [(1, bytes([i]), b"large" if i % 3 else bytes([i]), 10) for i in range(60)] + [(2, bytes([i]), b"whole", 10) for i in range(40)]
+    found = near_copies._apart(spark.createDataFrame(rows, "key long, node binary, root binary, n long")).collect()
+    assert len(found) == 60 and {(row.key, bytes(row.main), row.shingles) for row in found} == {(1, b"large", 600)}
+
+
 def test_benchmark_hits_equal_a_window_search(spark, documents):
     texts = dict(rows_of(documents))
     passage = texts[4].split()
