@@ -26,6 +26,7 @@ averaged over the last sweeps.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -35,12 +36,14 @@ from pyspark.sql import functions as F
 
 from packline.llm.frames import Shared, map_batches, materialize, read
 from packline.llm.storage import new_folder
-from packline.llm.wordhash import SPACED, Words, mix, words_of
+from packline.llm.wordhash import CHUNK_BYTES, SPACED, Words, mix, words_of
 
 # Words, and pairs, with at least this share of all tokens are known to every task; there are at most 1,000,000.
 KNOWN_SHARE = 1e-6
 # Training tokens for each part of the pair table, about.
 PART_TOKENS = 1 << 21
+# The pairs of so many pieces of text are found one after the other, which takes less memory, and sent together, which takes less room.
+PIECES = 8
 # Pairs whose probabilities a task works out at a time.
 SLICE = 1 << 17
 BURN_IN, SWEEPS = 3, 3
@@ -134,11 +137,27 @@ def coded(tokens: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.nd
     return part[order], code[order], index[order], own
 
 
+def pieces_of(texts: pa.Array) -> Iterator[tuple[Words, ...]]:
+    """The words of ``texts`` in ``PIECES`` pieces at a time."""
+    words = words_of(texts, SPACED, CHUNK_BYTES // PIECES)
+    while pieces := tuple(islice(words, PIECES)):
+        yield pieces
+
+
+def joined(pieces: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    """The pieces' columns, of which the first two are part and code, ordered by these."""
+    columns = [np.concatenate(x) for x in zip(*pieces, strict=True)]
+    pieces.clear()
+    order = np.lexsort((columns[1], columns[0]))
+    return [x[order] for x in columns]
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and ``n`` over all of ``text``, ends included."""
 
     def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        found, n = np.unique(np.concatenate([tokens_of(words)[0] for words in words_of(batch.column("text"), SPACED)]), return_counts=True)
+        counts = [np.unique(tokens_of(words)[0], return_counts=True) for words in words_of(batch.column("text"), SPACED)]
+        found, n = summed(*(np.concatenate(x) for x in zip(*counts, strict=True)))
         yield pa.record_batch([found.view(np.int64), n], ["word", "n"])
 
     return map_batches(texts.select("text"), task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -169,8 +188,8 @@ def pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = Shared(texts.sparkSession, vocabulary)
 
     def task(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in words_of(batch.column("text"), SPACED):
-            part, code, _, _ = coded(tokens_of(words)[0], shared.value)
+        for pieces in pieces_of(batch.column("text")):
+            part, code = joined([coded(tokens_of(words)[0], shared.value)[:2] for words in pieces])
             first = np.flatnonzero(np.append(True, (code[1:] != code[:-1]) | (part[1:] != part[:-1])))
             part, code, n = part[first], code[first], np.diff(np.append(first, len(part)))
             cuts = stretches(part)
@@ -380,24 +399,27 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
     def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         held = shared.value
         rows = batch.column("row").to_numpy()
-        for words in words_of(batch.column("text"), SPACED):
-            tokens, bounds = tokens_of(words)
-            part, code, index, place = coded(tokens, held.vocabulary)
-            text = np.searchsorted(bounds, index, "right") - 1
-            done = np.zeros(len(code), bool)
-            if len(held.frequent):
-                at = np.minimum(np.searchsorted(held.frequent, code), len(held.frequent) - 1)
-                done = (part < parts) & (held.frequent[at] == code)
-            score = np.bincount(text[done], held.frequent_scores[at[done]], len(bounds) - 1) if done.any() else np.zeros(len(bounds) - 1)
-            known = place < RARE
-            base = np.where(known, np.log10(held.vocabulary.counts[np.where(known, place, 0).astype(np.int64)] + 1) - norm, 0)
-            sums = np.array([np.diff(bounds), np.add.reduceat(known.astype(float), bounds[:-1]), np.add.reduceat(base, bounds[:-1]), score], float)
-            own = rows[words.first : words.first + len(score)]
-            some = [(int(own[0] % (3 * parts)), b"", b"", own.tobytes(), sums.tobytes())]
-            part, code, text = part[~done], code[~done], text[~done]
+        for pieces in pieces_of(batch.column("text")):
+            some, left, first = [], [], pieces[0].first
+            for words in pieces:
+                tokens, bounds = tokens_of(words)
+                part, code, index, place = coded(tokens, held.vocabulary)
+                text = np.searchsorted(bounds, index, "right") - 1
+                done = np.zeros(len(code), bool)
+                if len(held.frequent):
+                    at = np.minimum(np.searchsorted(held.frequent, code), len(held.frequent) - 1)
+                    done = (part < parts) & (held.frequent[at] == code)
+                score = np.bincount(text[done], held.frequent_scores[at[done]], len(bounds) - 1) if done.any() else np.zeros(len(bounds) - 1)
+                known = place < RARE
+                base = np.where(known, np.log10(held.vocabulary.counts[np.where(known, place, 0).astype(np.int64)] + 1) - norm, 0)
+                sums = np.array([np.diff(bounds), np.add.reduceat(known.astype(float), bounds[:-1]), np.add.reduceat(base, bounds[:-1]), score], float)
+                own = rows[words.first : words.first + len(score)]
+                some.append((int(own[0] % (3 * parts)), b"", b"", own.tobytes(), sums.tobytes()))
+                left.append((part[~done], code[~done], (text[~done] + words.first - first).astype(np.int32)))
+            part, code, text = joined(left)
             for a, b in stretches(part):
                 present, at = np.unique(text[a:b], return_inverse=True)
-                some.append((int(part[a]), pack(code[a:b]), pack(at), own[present].tobytes(), b""))
+                some.append((int(part[a]), pack(code[a:b]), pack(at), rows[first + present].tobytes(), b""))
             yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*some, strict=True), [pa.int32(), *[pa.binary()] * 4], strict=True)], ["part", "codes", "at", "rows", "sums"])
 
     def answer(pairs: pa.Table, asked: pa.Table) -> pa.Table:

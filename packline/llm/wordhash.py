@@ -106,8 +106,8 @@ def _hash_chunk(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), np.concatenate(([0], ends)))
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, table: bytes = SPACED) -> Iterator[Words]:
-    """The words of ``texts`` in groups of whole texts; a null text has none."""
+def words_of(texts: pa.Array | pa.ChunkedArray, table: bytes = SPACED, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+    """The words of ``texts`` in groups of whole texts, of about ``chunk_bytes``; a null text has none."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_binary())
@@ -116,7 +116,7 @@ def words_of(texts: pa.Array | pa.ChunkedArray, table: bytes = SPACED) -> Iterat
         data = value.as_buffer()
         parts.append(b"" if data is None else data.to_pybytes())
         size += len(parts[-1]) + 1
-        if size >= CHUNK_BYTES or i == len(texts) - 1:
+        if size >= chunk_bytes or i == len(texts) - 1:
             ends = np.cumsum([len(p) + 1 for p in parts])
             yield Words(first, *_hash_chunk((b" ".join(parts) + b" ").translate(table), ends))
             first, size, parts = i + 1, 0, []

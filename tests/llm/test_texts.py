@@ -3,8 +3,11 @@
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from packline.llm import decontamination, interleave, language_model, licenses, mixing, near_copies, quality, token_files, toxicity
 from packline.llm.storage import new_folder
+from packline.llm.wordhash import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ALNUM_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -263,6 +267,21 @@ def test_pair_table_and_probabilities_of_a_small_corpus(spark):
         assert (10**known).sum() + 10 ** new[0] == pytest.approx(1)
 
 
+def test_pairs_of_much_text_take_little_memory(monkeypatch):
+    tasks = []
+    monkeypatch.setattr(language_model, "map_batches", lambda rows, task, schema: tasks.append(task) or MagicMock())
+    monkeypatch.setattr(language_model, "Shared", lambda spark, value: SimpleNamespace(value=value))
+    words = np.array([f"word{i}" for i in range(5000)])
+    texts = [" ".join(words[np.random.default_rng(i).integers(0, 5000, 500)]) for i in range(900)]
+    known = np.sort(np.unique(np.concatenate([x.hashes for x in words_of(pa.array(texts[:450]))])))
+    language_model.pair_counts(MagicMock(), language_model.Vocabulary(known, np.ones(len(known), np.int64), 450_000, 5001, 1))
+    tracemalloc.start()
+    held = sum(len(language_model.unpack(block.column("codes"))) for block in tasks[0](pa.record_batch([pa.array(texts)], ["text"])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held > 400_000 and peak < 40e6
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(i, " ".join(("der die und" if i % 4 == 0 else "the of and").split()[(i + k) % 3] for k in range(50)), "de" if i % 4 == 0 else "en") for i in range(200)]
     documents = spark.createDataFrame([*rows, (900, None, None), (901, "", "en")], "doc_id long, text string, lang string")
