@@ -25,7 +25,7 @@ averaged over the last sweeps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 from typing import NamedTuple
 
@@ -101,14 +101,24 @@ def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit values with their first bytes together, then their second ones and so on; sorted values compress well so."""
-    return np.ascontiguousarray(values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """The values' lowest bytes together, then their second ones and so on, as many as the largest value takes; that number stands first.
+
+    Sorted values compress well so, and small ones take little memory before they are compressed.
+    """
+    values = values.astype(np.uint64)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
 
 def unpack(data: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """The values of all rows of packed ones."""
-    rows = [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in data if len(x.as_buffer())]
-    return np.concatenate(rows) if rows else np.zeros(0, np.uint64)
+    packed = [np.frombuffer(x.as_buffer(), np.uint8) for x in data if len(x.as_buffer())]
+    rows = [x[1:].reshape(int(x[0]), -1).T for x in packed]
+    values, at = np.zeros((sum(map(len, rows)), 8), np.uint8), 0
+    for row in rows:
+        values[at : at + len(row), : row.shape[1]] = row
+        at += len(row)
+    return values.view(np.uint64).ravel()
 
 
 def stretches(parts: np.ndarray) -> list[tuple[int, int]]:
@@ -372,7 +382,7 @@ def fit(texts: DataFrame, known_share: float = KNOWN_SHARE) -> Model:
     return model._replace(frequent=codes[order], frequent_scores=rows.column("score").to_numpy()[order])
 
 
-def by_row(rows: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def by_row(rows: np.ndarray, sums: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each row's key once, with its summed columns."""
     found, which = np.unique(rows, return_inverse=True)
     return found, np.array([np.bincount(which, x, len(found)) for x in sums])
@@ -432,33 +442,30 @@ def text_scores(documents: DataFrame, model: Model) -> DataFrame:
                     sums.append(np.frombuffer(done.as_buffer()).reshape(4, -1))
                 else:
                     texts.append(own[unpack([at]).astype(np.int64)])
+            more = [np.zeros(len(codes))] * 4
             if len(codes):
                 part = asked.column("part")[0].as_py()
                 known, n = unpack(pairs.column("codes")), unpack(pairs.column("n")).astype(np.int64)
-                more = np.zeros((4, len(codes)))
                 more[3] = predict(part // parts, codes, known, n, shared.value, part)
                 if part // parts == RARE_WORD:
                     held = look_up(*summed(known >> LOW, n), codes >> LOW)
                     more[1], more[2] = held > 0, np.log10(held + 1) - norm
-                rows.append(np.concatenate(texts))
-                sums.append(more)
-            found, whole = by_row(np.concatenate(rows), np.concatenate(sums, axis=1))
+            # One column at a time, as these are long.
+            found, whole = by_row(np.concatenate([*rows, *texts]), map(np.append, np.concatenate(sums, axis=1), more))
             order = np.argsort(found % buckets, kind="stable")
             found, whole = found[order], whole[:, order]
             cuts = stretches(found % buckets)
-            return pa.table(
-                [pa.array([int(found[a] % buckets) for a, _ in cuts], pa.int32()), pa.array([pack(found[a:b]) for a, b in cuts], pa.binary()), pa.array([pack(whole[:, a:b].ravel().view(np.uint64)) for a, b in cuts], pa.binary())],
-                ["bucket", "rows", "sums"],
-            )
+            columns = [found, *whole[:2].astype(np.uint64), *whole[2:].view(np.uint64)]
+            return pa.table([pa.array([int(found[a] % buckets) for a, _ in cuts], pa.int32()), *(pa.array([pack(x[a:b]) for a, b in cuts], pa.binary()) for x in columns)], ["bucket", "rows", *SUMS])
 
     def total(answers: pa.Table) -> pa.Table:
-        sums = [unpack([x]).view(np.float64).reshape(4, -1) for x in answers.column("sums")]
-        found, whole = by_row(unpack(answers.column("rows")).view(np.int64), np.concatenate(sums, axis=1))
+        sums = [unpack(answers.column(x)) for x in SUMS]
+        found, whole = by_row(unpack(answers.column("rows")).view(np.int64), [*sums[:2], *(x.view(np.float64) for x in sums[2:])])
         return pa.table([found, *(x.astype(np.int64) for x in whole[:2]), *whole[2:]], ["row", *SUMS])
 
     row = F.xxhash64("doc_id", "text").alias("row")
     asked = map_batches(documents.select(row, "text"), ask, "part int, codes binary, at binary, rows binary, sums binary")
-    answers = model.pairs.select("part", "codes", "n").groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, "bucket int, rows binary, sums binary")
+    answers = model.pairs.select("part", "codes", "n").groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(answer, f"bucket int, rows binary, {' binary, '.join(SUMS)} binary")
     sums = answers.groupBy("bucket").applyInArrow(total, "row long, n_tokens long, n_known long, base_score double, score double")
     # Repeated rows have added up and are parted again.
     ids = documents.select(row, F.col("doc_id").cast("long"), F.lit(1).alias("copies"))

@@ -267,6 +267,14 @@ def test_pair_table_and_probabilities_of_a_small_corpus(spark):
         assert (10**known).sum() + 10 ** new[0] == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("largest", "width"), [(0, 1), (255, 1), (256, 2), ((1 << 42) - 1, 6), ((1 << 64) - 1, 8)])
+def test_values_are_packed_in_as_few_bytes_as_they_take(largest, width):
+    values = np.append(np.arange(1000, dtype=np.uint64) % np.uint64(min(largest, 200) + 1), np.uint64(largest))
+    packed = [language_model.pack(x) for x in (values, values[:0], values[:7])]
+    assert len(packed[0]) == 1 + width * len(values)
+    assert language_model.unpack(pa.array([b"", *packed], pa.binary())).tolist() == [*values.tolist(), *values[:7].tolist()]
+
+
 def test_pairs_of_much_text_take_little_memory(monkeypatch):
     tasks = []
     monkeypatch.setattr(language_model, "map_batches", lambda rows, task, schema: tasks.append(task) or MagicMock())
